@@ -11,6 +11,12 @@ SATURDAY = 5  # ``weekday`` counts Monday = 0, like pandas
 SUNDAY = 6
 
 
+def ntz_micros(col: Column | str) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp (the session zone is UTC)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.unix_micros(c.cast("timestamp"))
+
+
 def packed_year_month(col: Column | str) -> Column:
     """Integer ``YYYYM`` or ``YYYYMM`` (20151, 201510) to the month's first day."""
     s = F.col(col).cast("string") if isinstance(col, str) else col.cast("string")

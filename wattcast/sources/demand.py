@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattcast.functions.dates import ntz_micros
+
 SERIES_KEYS = ["area_code", "sector"]
 
 
@@ -42,7 +44,7 @@ def valid_demand_rows(area_demand: DataFrame) -> DataFrame:
 def _latest_order() -> Column:
     # min_by ordering: latest received_at, then larger value, then smaller source_file.
     return F.struct(
-        (-F.unix_micros(F.col("received_at"))).alias("r"),
+        (-ntz_micros("received_at")).alias("r"),
         (-F.col("consumption_gwh")).alias("v"),
         F.col("source_file").alias("f"),
     )
@@ -132,11 +134,11 @@ def demand_revision_audit(area_demand: DataFrame) -> DataFrame:
     v = valid_demand_rows(area_demand)
     first = F.min_by(
         F.struct("consumption_gwh", "received_at"),
-        F.struct(F.unix_micros("received_at").alias("r"), F.col("consumption_gwh").alias("v")),
+        F.struct(ntz_micros("received_at").alias("r"), F.col("consumption_gwh").alias("v")),
     )
     last = F.min_by(
         F.struct("consumption_gwh", "received_at"),
-        F.struct((-F.unix_micros("received_at")).alias("r"), (-F.col("consumption_gwh")).alias("v")),
+        F.struct((-ntz_micros("received_at")).alias("r"), (-F.col("consumption_gwh")).alias("v")),
     )
     agg = v.groupBy("date", "area_code", "sector").agg(
         first.alias("f"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcast.functions.dates import SATURDAY, SUNDAY
+from wattcast.functions.dates import SATURDAY, SUNDAY, ntz_micros
 
 FAULT_TEMPERATURE = -99.9
 NATIONAL_AREA = "GB"
@@ -165,7 +165,7 @@ def station_coverage(weather_obs: DataFrame, stations: DataFrame) -> DataFrame:
     )
     j = stations.select("station_id", "area_code").join(v, "station_id", "left")
     expected = F.coalesce(
-        ((F.unix_micros("last_hour") - F.unix_micros("first_hour")) / F.lit(3_600_000_000)).cast("long") + 1,
+        ((ntz_micros("last_hour") - ntz_micros("first_hour")) / F.lit(3_600_000_000)).cast("long") + 1,
         F.lit(0).cast("long"),
     )
     return j.select(

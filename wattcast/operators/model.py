@@ -317,8 +317,12 @@ def fit_models(
     rows = design.unionByName(ys)
     defaults = F.create_map(*[x for kv in spec.default_params().items() for x in (F.lit(kv[0]), F.lit(float(kv[1])))])
     if params is not None:
-        rows = rows.join(params.select(*group, "params"), group, "left").withColumn(
-            "params", F.map_concat(defaults, F.coalesce(F.col("params"), F.create_map().cast("map<string,double>")))
+        on = [g for g in group if g in params.columns]
+        rows = rows.join(params.select(*on, "params"), on, "left").withColumn(
+            "params", F.map_zip_with(
+                defaults, F.coalesce(F.col("params"), F.create_map().cast("map<string,double>")),
+                lambda _k, default, trial: F.coalesce(trial, default),
+            )
         )
     else:
         rows = rows.withColumn("params", defaults)

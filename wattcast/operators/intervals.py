@@ -9,6 +9,7 @@ partitioning or on other series.
 
 from __future__ import annotations
 
+import warnings
 import zlib
 
 import numpy as np
@@ -49,12 +50,15 @@ def simulate_bounds(rows: pd.DataFrame, model: pd.Series, width: float, n_sample
     noise = rng.normal(0.0, sigma, size=trend_draws.shape) * y_scale
     yhat_draws = trend_draws * (1.0 + mult[None, :]) + noise
     lo, hi = 100 * (1 - width) / 2, 100 * (1 + width) / 2
-    return pd.DataFrame({
-        "yhat_lower": np.nanpercentile(yhat_draws, lo, axis=0),
-        "yhat_upper": np.nanpercentile(yhat_draws, hi, axis=0),
-        "trend_lower": np.nanpercentile(trend_draws, lo, axis=0),
-        "trend_upper": np.nanpercentile(trend_draws, hi, axis=0),
-    })
+    with warnings.catch_warnings():
+        # Days without a prediction (a missing regressor) give all-NaN columns: null bounds.
+        warnings.simplefilter("ignore", RuntimeWarning)
+        return pd.DataFrame({
+            "yhat_lower": np.nanpercentile(yhat_draws, lo, axis=0),
+            "yhat_upper": np.nanpercentile(yhat_draws, hi, axis=0),
+            "trend_lower": np.nanpercentile(trend_draws, lo, axis=0),
+            "trend_upper": np.nanpercentile(trend_draws, hi, axis=0),
+        })
 
 
 def prediction_intervals(

@@ -110,3 +110,13 @@ ANNUAL_TOTALS_SQL_TEMPLATE = """
 SELECT area_code, sector, CAST(year(ds) AS INTEGER) AS year, sum(y) AS total, CAST(sum(n_days) AS BIGINT) AS n_days
 FROM ({monthly}) GROUP BY ALL
 """
+
+
+def demand_weather_sensitivity_sql(daily_frame_sql: str) -> str:
+    return f"""
+WITH d AS (SELECT * FROM ({daily_frame_sql}) WHERE y IS NOT NULL AND hdd IS NOT NULL),
+g AS (SELECT area_code, sector, regr_slope(y, hdd) AS slope, regr_intercept(y, hdd) AS intercept,
+             regr_r2(y, hdd) AS r2, count(DISTINCT hdd) AS nx, CAST(count(*) AS BIGINT) AS n FROM d GROUP BY ALL)
+SELECT area_code, sector, CASE WHEN nx >= 2 THEN slope END AS slope, CASE WHEN nx >= 2 THEN intercept END AS intercept,
+       CASE WHEN nx >= 2 THEN r2 END AS r2, n FROM g
+"""

@@ -23,7 +23,10 @@ from wattcast.operators.calendars import (
     regime_columns,
 )
 from wattcast.sources import weather as W
+from wattcast.sources.demand import DEMAND_DAILY_SQL, DEMAND_MONTHLY_SQL
+from wattcast.sources.macro import GDP_MONTHLY_SQL, POPULATION_MONTHLY_SQL, PRICE_CAP_MONTHLY_SQL
 from wattcast.sources.macro import gdp_monthly, population_monthly, price_cap_monthly
+from wattcast.sources.weather import DAYLIGHT_INDEX_SQL, WEATHER_SPLICE_SQL
 
 SERIES_KEYS = ["area_code", "sector"]
 DAILY_HORIZON_DAYS = 30
@@ -155,3 +158,104 @@ def future_frame_daily(
 
 
 FLAGS_BY_NAME = REGIME_COLUMNS
+
+
+# DuckDB statements over the raw tables stating what the frames above return.
+
+
+_REGIME_FLAGS_OF_DS = """
+  ds >= DATE '2020-03-21' AND ds < DATE '2021-03-21' AS weekly_covid_addition,
+  ds >= DATE '2020-03-21' AND ds < DATE '2022-02-20' AS yearly_covid_addition,
+  ds >= DATE '2021-03-21' AND ds < DATE '2022-02-20' AS weekly_post_covid_addition,
+  ds >= DATE '2022-02-20' AS weekly_new_normal,
+  ds >= DATE '2022-02-20' AS yearly_post_covid_addition"""
+
+MONTHLY_REGRESSORS_SQL = f"""
+WITH months AS (
+  SELECT CAST(unnest(generate_series(DATE '2015-01-01', DATE '2031-03-01', INTERVAL 1 MONTH)) AS DATE) AS ds
+), g AS (SELECT s.sector, m.ds FROM (VALUES ('Domestic'), ('Non-domestic')) s(sector) CROSS JOIN months m),
+gdp AS ({GDP_MONTHLY_SQL}), cap AS ({PRICE_CAP_MONTHLY_SQL}), pop AS ({POPULATION_MONTHLY_SQL}),
+j AS (
+  SELECT g.ds, g.sector, gdp.gdp, cap.energy_cap, pop.population, strftime(g.ds, '%Y-%m') AS ym
+  FROM g
+  LEFT JOIN gdp ON gdp.ds = g.ds AND g.sector = 'Non-domestic'
+  LEFT JOIN cap ON cap.ds = g.ds AND g.sector = 'Domestic'
+  LEFT JOIN pop ON pop.ds = g.ds AND g.sector = 'Domestic'
+)
+SELECT ds, sector, gdp, energy_cap, population,
+  CAST(sector = 'Non-domestic' AND ym IN ('2016-01', '2019-09') AS BIGINT) AS abnormal,
+  CAST((sector = 'Non-domestic' AND ym IN ('2021-03', '2021-04'))
+       OR (sector = 'Domestic' AND ym BETWEEN '2020-03' AND '2020-05') AS BIGINT) AS covid_1,
+  CAST((sector = 'Non-domestic' AND ym IN ('2020-09', '2020-10', '2021-12'))
+       OR (sector = 'Domestic' AND ym BETWEEN '2020-06' AND '2020-08') AS BIGINT) AS covid_2,
+  CAST((sector = 'Non-domestic' AND ym IN ('2020-12', '2021-11'))
+       OR (sector = 'Domestic' AND ym BETWEEN '2020-09' AND '2020-11') AS BIGINT) AS covid_3,
+  CAST(sector = 'Domestic' AND ym BETWEEN '2020-12' AND '2021-07' AS BIGINT) AS covid_4,
+  CAST(sector = 'Domestic' AND ym BETWEEN '2021-08' AND '2021-09' AS BIGINT) AS covid_5,
+  CAST(month(ds) = 1 AS BIGINT) AS is_jan, CAST(month(ds) = 2 AS BIGINT) AS is_feb,
+  CAST(month(ds) = 3 AS BIGINT) AS is_mar, CAST(month(ds) = 4 AS BIGINT) AS is_apr,
+  CAST(month(ds) = 5 AS BIGINT) AS is_may, CAST(month(ds) = 6 AS BIGINT) AS is_jun,
+  CAST(month(ds) = 7 AS BIGINT) AS is_jul, CAST(month(ds) = 8 AS BIGINT) AS is_aug,
+  CAST(month(ds) = 9 AS BIGINT) AS is_sep, CAST(month(ds) = 10 AS BIGINT) AS is_oct,
+  CAST(month(ds) = 11 AS BIGINT) AS is_nov, CAST(month(ds) = 12 AS BIGINT) AS is_dec,
+  CAST(month(ds) = 2 AND day(last_day(ds)) = 29 AS BIGINT) AS is_leap,
+  CAST((SELECT count(*) FROM generate_series(ds, last_day(ds), INTERVAL 1 DAY) t(d) WHERE isodow(d) <= 5) AS BIGINT)
+    AS weekdays
+FROM j
+"""
+
+_MONTHLY_COLS = """gdp, energy_cap, population, abnormal, covid_1, covid_2, covid_3, covid_4, covid_5,
+  is_jan, is_feb, is_mar, is_apr, is_may, is_jun, is_jul, is_aug, is_sep, is_oct, is_nov, is_dec, is_leap, weekdays"""
+
+MONTHLY_FEATURE_BUILD_SQL = f"""
+SELECT d.ds, d.area_code, d.sector, d.y, {_MONTHLY_COLS}
+FROM ({DEMAND_MONTHLY_SQL}) d LEFT JOIN ({MONTHLY_REGRESSORS_SQL}) r USING (sector, ds)
+"""
+
+_MONTHLY_SPINE_SQL = f"""
+SELECT area_code, sector, CAST(unnest(generate_series(date_trunc('month', min(ds)),
+       date_trunc('month', max(ds) + INTERVAL 365 DAY), INTERVAL 1 MONTH)) AS DATE) AS ds, max(ds) AS last_ds
+FROM ({DEMAND_MONTHLY_SQL}) GROUP BY area_code, sector
+"""
+
+FUTURE_FRAME_MONTHLY_SQL = f"""
+SELECT s.ds, s.area_code, s.sector, {_MONTHLY_COLS}
+FROM ({_MONTHLY_SPINE_SQL}) s LEFT JOIN ({MONTHLY_REGRESSORS_SQL}) r USING (sector, ds)
+"""
+
+_DAILY_SPINE_SQL = f"""
+SELECT area_code, sector, CAST(unnest(generate_series(min(ds), max(ds) + INTERVAL 30 DAY, INTERVAL 1 DAY)) AS DATE) AS ds,
+       max(ds) AS last_ds
+FROM ({DEMAND_DAILY_SQL}) GROUP BY area_code, sector
+"""
+
+DATE_SPINE_SQL = f"""
+SELECT 'D' AS grain, area_code, sector, ds, ds <= last_ds AS is_history FROM ({_DAILY_SPINE_SQL})
+UNION ALL
+SELECT 'M' AS grain, area_code, sector, ds, ds <= last_ds AS is_history FROM ({_MONTHLY_SPINE_SQL})
+"""
+
+_AREA_FEATURES_SQL = f"""
+WITH dd AS ({DEMAND_DAILY_SQL}), s AS ({WEATHER_SPLICE_SQL}), i AS ({DAYLIGHT_INDEX_SQL}),
+m AS (
+  SELECT a.area_code, CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.area_code = a.area_code)
+                           THEN a.area_code ELSE 'GB' END AS weather_area
+  FROM (SELECT DISTINCT area_code FROM dd) a
+)
+SELECT m.area_code, s.ds, s.source, s.temperature, s.hdd, s.cdd,
+       CASE WHEN isodow(s.ds) = 6 THEN i.daylight_index ELSE 0.0 END AS sat_reg,
+       CASE WHEN isodow(s.ds) = 7 THEN i.daylight_index ELSE 0.0 END AS sun_reg
+FROM m JOIN s ON s.area_code = m.weather_area
+LEFT JOIN i ON i.area_code = m.weather_area AND i.ds = s.ds
+"""
+
+DAILY_FEATURE_BUILD_SQL = f"""
+SELECT d.ds, d.area_code, d.sector, d.y, f.temperature, f.hdd, f.cdd, f.sat_reg, f.sun_reg, {_REGIME_FLAGS_OF_DS.replace('ds ', 'd.ds ')}
+FROM ({DEMAND_DAILY_SQL}) d JOIN ({_AREA_FEATURES_SQL}) f
+  ON f.area_code = d.area_code AND f.ds = d.ds AND f.source = 'observed'
+"""
+
+FUTURE_FRAME_DAILY_SQL = f"""
+SELECT s.ds, s.area_code, s.sector, f.temperature, f.hdd, f.cdd, f.sat_reg, f.sun_reg, {_REGIME_FLAGS_OF_DS.replace('ds ', 's.ds ')}
+FROM ({_DAILY_SPINE_SQL}) s LEFT JOIN ({_AREA_FEATURES_SQL}) f ON f.area_code = s.area_code AND f.ds = s.ds
+"""

@@ -122,3 +122,56 @@ def effect_regression(spark: SparkSession, root: str) -> DataFrame:
 def prediction_intervals(spark: SparkSession, root: str) -> DataFrame:
     return daily_full(spark, root).select(*KEYS, "ds", "yhat", "yhat_lower", "yhat_upper", "trend", "trend_lower",
                                           "trend_upper")
+
+
+def daily_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end daily job: features, fit, predict and reports written with a run record."""
+    from wattcast.operators import registry as RG
+    from wattcast.session import new_run_dir
+    from wattcast.sources import store as ST
+
+    run = new_run_dir(spark, "daily_forecast")
+    run_id = run.rsplit("-", 1)[-1]
+    features = ST.write_partitioned(model_jobs.daily_training_frame(spark, root), f"{run}/features", ["sector"])
+    ST.append_profile(spark, features, "daily_training", f"{run}/profile")
+    models = ST.write_models(
+        MD.fit_models(features, MD.DAILY_SPEC, KEYS, model_jobs.event_days(spark, root)), f"{run}/models"
+    )
+    full = ST.write_partitioned(daily_full(spark, root, models), f"{run}/full_forecast", ["sector"])
+    names = calendar_holiday_names(spark, root)
+    by_date = C.holidays_by_date(C.holiday_calendar(read_table(spark, root, "event_calendar")))
+    reduced = ST.write_partitioned(R.reduced_forecast_daily(full, KEYS, names, by_date), f"{run}/reduced_forecast",
+                                   ["sector"])
+    log = (
+        RG.log_params(spark, run_id, MD.DAILY_SPEC.default_params())
+        .unionByName(RG.log_model_metrics(run_id, models, KEYS))
+        .unionByName(RG.log_artifacts(spark, run_id, {"features": f"{run}/features", "models": f"{run}/models",
+                                                      "full_forecast": f"{run}/full_forecast",
+                                                      "reduced_forecast": f"{run}/reduced_forecast"}))
+    )
+    RG.append_run_log(log, f"{run}/run_log")
+    return reduced
+
+
+def monthly_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end monthly job: features, fit, predict and reports written with a run record."""
+    from wattcast.operators import registry as RG
+    from wattcast.session import new_run_dir
+    from wattcast.sources import store as ST
+
+    run = new_run_dir(spark, "monthly_forecast")
+    run_id = run.rsplit("-", 1)[-1]
+    features = ST.write_partitioned(model_jobs.monthly_training_frame(spark, root), f"{run}/features", ["sector"])
+    ST.append_profile(spark, features, "monthly_training", f"{run}/profile")
+    models = ST.write_models(MD.fit_models(features, MD.MONTHLY_SPEC, KEYS), f"{run}/models")
+    full = ST.write_partitioned(monthly_full(spark, root, models), f"{run}/full_forecast", ["sector"])
+    reduced = ST.write_partitioned(R.reduced_forecast_monthly(full), f"{run}/reduced_forecast", ["sector"])
+    log = (
+        RG.log_params(spark, run_id, MD.MONTHLY_SPEC.default_params())
+        .unionByName(RG.log_model_metrics(run_id, models, KEYS))
+        .unionByName(RG.log_artifacts(spark, run_id, {"features": f"{run}/features", "models": f"{run}/models",
+                                                      "full_forecast": f"{run}/full_forecast",
+                                                      "reduced_forecast": f"{run}/reduced_forecast"}))
+    )
+    RG.append_run_log(log, f"{run}/run_log")
+    return reduced

@@ -58,3 +58,10 @@ def hdd_from_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def cdd_from_temperature(spark: SparkSession, root: str) -> DataFrame:
     return R.cdd_from_temperature(weather_daily(spark, root))
+
+
+def demand_weather_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    from wattcast.operators import analytics as A
+    from wattcast.plans import calendar_jobs
+
+    return A.demand_weather_sensitivity(calendar_jobs.training_frame_daily(spark, root))

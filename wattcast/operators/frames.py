@@ -22,6 +22,7 @@ from wattcast.operators.calendars import (
     outlier_flag_columns,
     regime_columns,
 )
+from wattcast.session import materialize
 from wattcast.sources import weather as W
 from wattcast.sources.demand import DEMAND_DAILY_SQL, DEMAND_MONTHLY_SQL
 from wattcast.sources.macro import GDP_MONTHLY_SQL, POPULATION_MONTHLY_SQL, PRICE_CAP_MONTHLY_SQL
@@ -115,19 +116,19 @@ def future_frame_monthly(monthly: DataFrame, regressors: DataFrame, horizon_days
     )
 
 
-def area_weather_features(
-    demand: DataFrame, weather_obs: DataFrame, weather_normals: DataFrame, daylight: DataFrame
-) -> DataFrame:
-    """Per demand area and spliced day: weather area, weather, weekend daylight, source."""
-    spliced = W.weather_splice(weather_obs, weather_normals)
-    amap = W.weather_area_map(demand, spliced)
+def weather_features(weather_obs: DataFrame, weather_normals: DataFrame, daylight: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spliced daily weather with weekend daylight per weather area, and the spliced table itself.
+
+    The spliced weather is small (area x day) and read by two branches, so it is written
+    once and the large readings table is scanned once.
+    """
+    spliced = materialize(W.weather_splice(weather_obs, weather_normals))
     idx = W.daylight_index(daylight).withColumnRenamed("area_code", "weather_area")
-    sp = spliced.withColumnRenamed("area_code", "weather_area")
-    feats = sp.join(idx, ["weather_area", "ds"], "left").select(
+    feats = spliced.withColumnRenamed("area_code", "weather_area").join(idx, ["weather_area", "ds"], "left").select(
         "weather_area", "ds", "temperature", "hdd", "cdd", "source",
         *W.weekend_columns(F.col("ds"), F.col("daylight_index")),
     )
-    return amap.join(feats, "weather_area")
+    return feats, spliced
 
 
 def training_frame_daily(
@@ -135,10 +136,9 @@ def training_frame_daily(
     with_regimes: bool = True,
 ) -> DataFrame:
     """Daily demand inner-joined with observed weather of its area, weekend daylight, regimes."""
-    feats = area_weather_features(demand, weather_obs, weather_normals, daylight).where(
-        F.col("source") == "observed"
-    )
-    j = demand.select("ds", "area_code", "sector", "y").join(feats, ["area_code", "ds"])
+    feats, spliced = weather_features(weather_obs, weather_normals, daylight)
+    rows = W.with_weather_area(demand.select("ds", "area_code", "sector", "y"), spliced)
+    j = rows.join(feats.where(F.col("source") == "observed"), ["weather_area", "ds"])
     extra = regime_columns(F.col("ds")) if with_regimes else []
     return j.select("ds", "area_code", "sector", "y", *WEATHER_REGRESSORS, *extra)
 
@@ -148,16 +148,13 @@ def future_frame_daily(
     horizon_days: int = DAILY_HORIZON_DAYS, with_regimes: bool = True,
 ) -> DataFrame:
     """Daily spine over history and horizon with spliced weather, weekend daylight, regimes."""
-    spine = daily_spine(demand, horizon_days).select("ds", "area_code", "sector")
-    feats = area_weather_features(demand, weather_obs, weather_normals, daylight).select(
-        "area_code", "ds", *WEATHER_REGRESSORS
-    )
-    j = spine.join(feats, ["area_code", "ds"], "left")
+    feats, spliced = weather_features(weather_obs, weather_normals, daylight)
+    spine = W.with_weather_area(daily_spine(demand, horizon_days).select("ds", "area_code", "sector"), spliced)
+    j = spine.join(feats.drop("source"), ["weather_area", "ds"], "left")
     extra = regime_columns(F.col("ds")) if with_regimes else []
     return j.select("ds", "area_code", "sector", *WEATHER_REGRESSORS, *extra)
 
 
-FLAGS_BY_NAME = REGIME_COLUMNS
 
 
 # DuckDB statements over the raw tables stating what the frames above return.

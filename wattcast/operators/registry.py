@@ -120,3 +120,28 @@ def batch_score(models: DataFrame, inputs: DataFrame, expected: list[tuple[str,
     if problems:
         raise ValueError("input does not match the model signature: " + "; ".join(problems))
     return MD.predict_components(models, inputs, spec, keys, event_days)
+
+
+INFER_GRANULARITY_SQL = """
+WITH s AS (
+  SELECT 'weather_obs' AS table_name, CAST(station_id AS VARCHAR) AS series_key, CAST(date AS TIMESTAMP) AS ts
+  FROM weather_obs
+  UNION ALL SELECT 'weather_normals', area_code, CAST(date AS TIMESTAMP) FROM weather_normals
+  UNION ALL SELECT 'weather_members', area_code, CAST(date AS TIMESTAMP) FROM weather_members
+  UNION ALL SELECT 'gdp_members', 'all', CAST(date AS TIMESTAMP) FROM gdp_members
+), d AS (SELECT DISTINCT table_name, series_key, ts FROM s),
+st AS (
+  SELECT table_name, series_key,
+         epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY table_name, series_key ORDER BY ts) AS step
+  FROM d
+), g AS (SELECT table_name, series_key, count(DISTINCT step) AS n, min(step) AS mn FROM st GROUP BY ALL)
+SELECT table_name, series_key,
+       CASE WHEN n > 4 OR n = 0 THEN 'unknown'
+            WHEN mn / 3600000000.0 BETWEEN 600 AND 770 THEN 'month'
+            WHEN mn = 86400000000 THEN 'day'
+            WHEN mn = 3600000000 THEN 'hour'
+            WHEN mn < 3600000000 THEN 'minute'
+            ELSE 'unknown' END AS grain,
+       CAST(n AS BIGINT) AS n_distinct_steps
+FROM g
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattcast.operators import calendars as C
 from wattcast.operators import frames as FR
@@ -40,7 +41,9 @@ def regime_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def festive_days(spark: SparkSession, root: str) -> DataFrame:
-    return C.festive_days(spark)
+    """The festive part of the calendar job over the delivered event calendar."""
+    cal = C.holiday_calendar(read_table(spark, root, "event_calendar"), with_source=True)
+    return cal.where(F.col("source") == "festive").drop("source")
 
 
 def normalize_names(spark: SparkSession, root: str) -> DataFrame:
@@ -68,14 +71,15 @@ def event_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bank_holidays(spark: SparkSession, root: str) -> DataFrame:
-    """Public holidays over the years the demand history and its horizon span."""
+    """Public holidays over the years the demand history spans, and the year after it."""
     from pyspark.sql import functions as F
 
     demand = D.demand_daily(read_table(spark, root, "area_demand"))
-    span = demand.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi")).first()
-    first = span["lo"].year if span["lo"] else 2015
-    last = (span["hi"].year + 1) if span["hi"] else 2024
-    return C.bank_holidays(spark, first, last)
+    span = demand.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
+    years = span.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence(F.year("lo"), F.year("hi") + 1)).alias("year")
+    )
+    return C.bank_holidays(spark, years=years)
 
 
 def monthly_regressors(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for naive timestamps, AQE for runtime
 # re-planning (coalescing, skew joins, broadcast conversion by measured size) and Arrow
@@ -56,6 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small derived tables that several branches of one plan read, so the large
+    input behind them is scanned once; it also cuts the lineage, so a lost executor
+    recomputes from the written copy rather than from the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared folder, for one job's outputs."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,7 @@ aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattcast.functions.dates import SATURDAY, SUNDAY, ntz_micros
@@ -53,7 +53,11 @@ def weather_hourly(weather_obs: DataFrame) -> DataFrame:
 
 
 def weather_daily(weather_obs: DataFrame) -> DataFrame:
-    """Daily area weather: mean temperature, summed hdd and cdd; each area's last day dropped."""
+    """Daily area weather: mean temperature, summed hdd and cdd; each area's last day dropped.
+
+    The last day is found with a window over the area's days (a few thousand rows per
+    area), so the readings are scanned and shuffled once.
+    """
     daily = (
         weather_hourly(weather_obs)
         .groupBy("area_code", F.to_date("hour").alias("ds"))
@@ -64,11 +68,9 @@ def weather_daily(weather_obs: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_hours"),
         )
     )
-    last = daily.groupBy("area_code").agg(F.max("ds").alias("_last"))
-    return (
-        daily.join(last, "area_code")
-        .where(F.col("ds") < F.col("_last"))
-        .select("ds", "area_code", "temperature", "hdd", "cdd", "n_hours")
+    last = F.max("ds").over(Window.partitionBy("area_code"))
+    return daily.withColumn("_last", last).where(F.col("ds") < F.col("_last")).select(
+        "ds", "area_code", "temperature", "hdd", "cdd", "n_hours"
     )
 
 
@@ -86,14 +88,17 @@ def weather_splice(weather_obs: DataFrame, weather_normals: DataFrame) -> DataFr
     obs = weather_daily(weather_obs).select(
         "ds", "area_code", "temperature", "hdd", "cdd", F.lit("observed").alias("source")
     )
-    last = obs.groupBy("area_code").agg(F.max("ds").alias("_last_obs"))
-    normal = (
-        weather_normal_daily(weather_normals)
-        .join(last, "area_code", "left")
-        .where(F.col("_last_obs").isNull() | (F.col("ds") > F.col("_last_obs")))
-        .select("ds", "area_code", "temperature", "hdd", "cdd", F.lit("normal").alias("source"))
+    normal = weather_normal_daily(weather_normals).select(
+        "ds", "area_code", "temperature", "hdd", "cdd", F.lit("normal").alias("source")
+    )
+    last_obs = F.max(F.when(F.col("source") == "observed", F.col("ds"))).over(Window.partitionBy("area_code"))
+    keep = (F.col("source") == "observed") | F.col("_last_obs").isNull() | (F.col("ds") > F.col("_last_obs"))
+    return (
+        obs.unionByName(normal)
+        .withColumn("_last_obs", last_obs)
+        .where(keep)
+        .select("ds", "area_code", "temperature", "hdd", "cdd", "source")
     )
-    return obs.unionByName(normal)
 
 
 def daylight_index(daylight: DataFrame) -> DataFrame:
@@ -101,10 +106,8 @@ def daylight_index(daylight: DataFrame) -> DataFrame:
     per_day = daylight.groupBy("area_code", F.col("date").alias("ds")).agg(
         F.avg("daylight_duration").alias("_mean"), F.min("daylight_duration").alias("_day_min")
     )
-    area_min = per_day.groupBy("area_code").agg(F.min("_day_min").alias("_min_all"))
-    return per_day.join(area_min, "area_code").select(
-        "ds", "area_code", (F.col("_min_all") - F.col("_mean")).alias("daylight_index")
-    )
+    area_min = F.min("_day_min").over(Window.partitionBy("area_code"))
+    return per_day.select("ds", "area_code", (area_min - F.col("_mean")).alias("daylight_index"))
 
 
 def weekend_columns(ds: Column, index: Column) -> list[Column]:
@@ -127,12 +130,18 @@ def weekend_daylight(weather_obs: DataFrame, weather_normals: DataFrame, dayligh
 
 def weather_area_map(demand_areas: DataFrame, spliced: DataFrame) -> DataFrame:
     """Each demand area's weather area: itself when it has spliced weather, else national."""
+    return with_weather_area(demand_areas.select("area_code").distinct(), spliced)
+
+
+def with_weather_area(df: DataFrame, spliced: DataFrame) -> DataFrame:
+    """Add ``weather_area`` to rows keyed by ``area_code``: the area when it has weather, else national.
+
+    The areas with weather are one row per area, a broadcast-sized side.
+    """
     have = spliced.select(F.col("area_code").alias("_wa")).distinct()
-    return (
-        demand_areas.select("area_code").distinct()
-        .join(have, F.col("area_code") == F.col("_wa"), "left")
-        .select("area_code", F.coalesce(F.col("_wa"), F.lit(NATIONAL_AREA)).alias("weather_area"))
-    )
+    return df.join(F.broadcast(have), F.col("area_code") == F.col("_wa"), "left").withColumn(
+        "weather_area", F.coalesce(F.col("_wa"), F.lit(NATIONAL_AREA))
+    ).drop("_wa")
 
 
 def area_weather_daily(demand_areas: DataFrame, weather_obs: DataFrame, weather_normals: DataFrame) -> DataFrame:

@@ -91,3 +91,25 @@ def test_missing_regressor_gives_null_prediction(spark):
     future = frame.drop("y").withColumn("temperature", pytest.importorskip("pyspark.sql.functions").lit(None).cast("double"))
     pred = MD.predict_components(models, future, SPEC).toPandas()
     assert pred["yhat"].isna().all()
+
+
+def test_inline_prediction_equals_long_design_rows(spark):
+    from pyspark.sql import functions as F
+
+    frame = _series_frame(spark, n_days=90)
+    # Two invented events inside the frame's dates, one with a window of three days.
+    events = spark.createDataFrame(
+        [(dt.date(2022, 3, 10), "made_up_fair", 0, "made_up_fair"), (dt.date(2022, 3, 11), "made_up_fair", 1, "made_up_fair_1"),
+         (dt.date(2022, 4, 2), "made_up_storm", 0, "made_up_storm")],
+        "day date, holiday string, offset bigint, feature string",
+    )
+    spec = MD.ModelSpec(grain="D", seasonalities=(MD.Seasonality("weekly", 7.0, 3),), regressors=("temperature",),
+                        holidays=True)
+    models = MD.fit_models(frame, spec, event_days=events)
+    inline = MD.predict_components(models, frame, spec, event_days=events).select("ds", "multiplicative_terms")
+    terms = models.select(F.explode("terms").alias("x")).select("x.feature", "x.mu", "x.std", "x.beta")
+    long = MD.design_rows(frame, spec, MD.SERIES_KEYS, events).join(terms, "feature")
+    brute = long.groupBy("ds").agg(F.sum((F.col("value") - F.col("mu")) / F.col("std") * F.col("beta")).alias("b"))
+    j = inline.join(brute, "ds").toPandas()
+    assert len(j) == 90
+    assert np.allclose(j["multiplicative_terms"], j["b"], atol=1e-10)

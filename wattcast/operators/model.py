@@ -344,6 +344,11 @@ def fit_models(
 
 
 # --- prediction ---------------------------------------------------------------------
+#
+# Prediction evaluates every term inline on the frame row: one join of the frame with the
+# model table on the group keys (each model row carries its coefficients as maps) and a
+# broadcast join with the per-day holiday features, whose size is bounded by the calendar.
+# There is no per-feature explode and no shuffle beyond that join.
 
 
 def trend_expr(t: Column) -> Column:
@@ -357,72 +362,126 @@ def time_index(ds: Column) -> Column:
     return F.try_divide(F.datediff(ds, F.col("start")).cast("double"), F.col("t_scale_days").cast("double"))
 
 
-def predict_trend(models: DataFrame, frame: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """``(group.., ds, t, trend)`` for every frame row whose group has a fitted model."""
-    group = list(group or SERIES_KEYS)
-    m = models.where(F.col("k").isNotNull()).select(
-        *group, "start", "t_scale_days", "y_scale", "k", "m", "changepoints"
-    )
-    j = frame.select(*group, "ds").join(m, group)
-    t = F.coalesce(time_index(F.col("ds")), F.lit(0.0))
-    return j.select(*group, "ds", t.alias("t"), (F.col("y_scale") * trend_expr(t)).alias("trend"))
+def model_inputs(models: DataFrame, group: list[str]) -> DataFrame:
+    """Fitted groups with their terms as feature -> beta / mu / std maps."""
+    fitted = models.where(F.col("k").isNotNull())
 
+    def as_map(field: str) -> Column:
+        return F.map_from_entries(F.transform("terms", lambda x: F.struct(x["feature"], x[field])))
 
-def term_rows(models: DataFrame, group: list[str]) -> DataFrame:
-    return models.where(F.col("k").isNotNull()).select(*group, F.explode("terms").alias("x")).select(
-        *group, F.col("x.feature").alias("feature"), F.col("x.mu").alias("mu"), F.col("x.std").alias("std"),
-        F.col("x.beta").alias("beta"),
+    return fitted.select(
+        *group, "start", "t_scale_days", "y_scale", "k", "m", "sigma_obs", "changepoints",
+        as_map("beta").alias("_beta"), as_map("mu").alias("_mu"), as_map("std").alias("_std"),
     )
 
 
-def component_effects(models: DataFrame, frame: DataFrame, spec: ModelSpec, group: list[str],
-                      event_days: DataFrame | None = None) -> DataFrame:
-    """Long effects ``(group.., ds, kind, component, effect, missing)`` of every frame row."""
-    d = design_rows(frame, spec, group, event_days)
-    j = d.join(term_rows(models, group), group + ["feature"])
-    x = (F.col("value") - F.col("mu")) / F.col("std")
-    return j.groupBy(*group, "ds", "kind", "component").agg(
-        F.sum(x * F.col("beta")).alias("effect"),
-        F.max(F.col("value").isNull().cast("int")).alias("missing"),
+def _beta(feature: str | Column) -> Column:
+    key = F.lit(feature) if isinstance(feature, str) else feature
+    return F.coalesce(F.try_element_at(F.col("_beta"), key), F.lit(0.0))
+
+
+def seasonality_effect(s: Seasonality, ds: Column) -> Column:
+    """Sum of a seasonality's Fourier terms times their coefficients; 0 where switched off."""
+    d = days_since_epoch(ds)
+    total = F.lit(0.0)
+    for n in range(1, s.order + 1):
+        arg = F.lit(2.0 * math.pi * n / s.period) * d
+        total = total + _beta(f"{s.name}_sin{n}") * F.sin(arg) + _beta(f"{s.name}_cos{n}") * F.cos(arg)
+    if s.condition is None:
+        return total
+    return F.when(F.coalesce(F.col(s.condition), F.lit(False)), total).otherwise(F.lit(0.0))
+
+
+def regressor_effect(r: str) -> Column:
+    """Standardised input times its coefficient; 0 for a regressor the model does not use."""
+    used = F.try_element_at(F.col("_beta"), F.lit(r)).isNotNull()
+    x = (F.col(r).cast("double") - F.try_element_at(F.col("_mu"), F.lit(r))) / F.try_element_at(F.col("_std"), F.lit(r))
+    return F.when(used, x * _beta(r)).otherwise(F.lit(0.0))
+
+
+def regressor_missing(r: str) -> Column:
+    return F.try_element_at(F.col("_beta"), F.lit(r)).isNotNull() & F.col(r).isNull()
+
+
+def holiday_days(event_days: DataFrame) -> DataFrame:
+    """Per calendar day the (feature, holiday) pairs that cover it; bounded by the calendar."""
+    return event_days.groupBy(F.col("day").alias("ds")).agg(
+        F.array_distinct(F.collect_list(F.struct("feature", "holiday"))).alias("_hol")
     )
 
 
+def _holiday_sum(pred=None) -> Column:
+    hol = F.coalesce(F.col("_hol"), F.array().cast("array<struct<feature:string,holiday:string>>"))
+    if pred is not None:
+        hol = F.filter(hol, pred)
+    return F.aggregate(hol, F.lit(0.0), lambda acc, h: acc + _beta(h["feature"]))
+
+
+def _joined(models: DataFrame, frame: DataFrame, spec: ModelSpec, group: list[str],
+            event_days: DataFrame | None) -> DataFrame:
+    j = frame.join(model_inputs(models, group), group)
+    if spec.holidays and event_days is not None:
+        j = j.join(F.broadcast(holiday_days(event_days)), "ds", "left")
+    else:
+        j = j.withColumn("_hol", F.lit(None).cast("array<struct<feature:string,holiday:string>>"))
+    return j
+
+
+def predict_trend(models: DataFrame, frame: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """``(group.., ds, t, trend)`` for every frame row whose group has a fitted model."""
+    group = list(group or SERIES_KEYS)
+    j = frame.select(*group, "ds").join(model_inputs(models, group), group)
+    t = F.coalesce(time_index(F.col("ds")), F.lit(0.0))
+    return j.select(*group, "ds", t.alias("t"), (F.col("y_scale") * trend_expr(t)).alias("trend"))
+
+
 def predict_components(models: DataFrame, frame: DataFrame, spec: ModelSpec, group: list[str] | None = None,
-                       event_days: DataFrame | None = None) -> DataFrame:
+                       event_days: DataFrame | None = None, lockdown_pattern: str | None = None) -> DataFrame:
     """Wide point forecast: trend, each seasonality and regressor effect, holidays, totals, yhat.
 
     Effects are relative (multiplicative): ``yhat = trend * (1 + multiplicative_terms)``.
-    A day with a missing regressor gets null effects and a null ``yhat``.
+    A day missing a regressor its model uses gets null effects and a null ``yhat``.
+    ``lockdown_pattern`` adds ``lockdown``: the summed effect of holidays whose name
+    contains it.
     """
     group = list(group or SERIES_KEYS)
-    eff = component_effects(models, frame, spec, group, event_days)
-    comps = spec.seasonality_names() + spec.all_regressors()
-    aggs = [F.sum(F.when(F.col("component") == c, F.col("effect"))).alias(f"_c_{c}") for c in comps]
-    aggs += [
-        F.sum(F.when(F.col("kind") == "holiday", F.col("effect"))).alias("_holidays"),
-        F.sum(F.when(F.col("kind") == "regressor", F.col("effect"))).alias("_regs"),
-        F.sum("effect").alias("_mult"),
-        F.max("missing").alias("_missing"),
-    ]
-    wide = eff.groupBy(*group, "ds").agg(*aggs)
-    tr = predict_trend(models, frame, group)
-    j = tr.join(wide, group + ["ds"], "left")
-    ok = F.coalesce(F.col("_missing"), F.lit(0)) == 0
-    zero = F.lit(0.0)
-    cols = [F.when(ok, F.coalesce(F.col(f"_c_{c}"), zero)).alias(c) for c in comps]
-    mult = F.when(ok, F.coalesce(F.col("_mult"), zero))
-    return j.select(
-        *group, "ds", "t", "trend", *cols,
-        F.coalesce(F.col("_holidays"), zero).alias("holidays"),
-        F.when(ok, F.coalesce(F.col("_regs"), zero)).alias("extra_regressors_multiplicative"),
-        mult.alias("multiplicative_terms"),
-        zero.alias("additive_terms"),
-        (F.col("trend") * (F.lit(1.0) + mult)).alias("yhat"),
-    )
+    j = _joined(models, frame, spec, group, event_days)
+    regs = spec.all_regressors()
+    missing = F.lit(False)
+    for r in regs:
+        missing = missing | regressor_missing(r)
+    t = F.coalesce(time_index(F.col("ds")), F.lit(0.0))
+    seas = {s.name: seasonality_effect(s, F.col("ds")) for s in spec.seasonalities}
+    reg = {r: regressor_effect(r) for r in regs}
+    cols = [*group, "ds", t.alias("t"), (F.col("y_scale") * trend_expr(t)).alias("trend")]
+    cols += [e.alias(name) for name, e in seas.items()]
+    cols += [e.alias(name) for name, e in reg.items()]
+    cols += [_holiday_sum().alias("holidays"), missing.alias("_missing")]
+    if lockdown_pattern:
+        cols.append(_holiday_sum(lambda h: h["holiday"].contains(lockdown_pattern)).alias("lockdown"))
+    wide = j.select(*cols)
+    ok = ~F.col("_missing")
+    reg_total = F.lit(0.0)
+    for r in regs:
+        reg_total = reg_total + F.col(r)
+    mult = F.lit(0.0)
+    for name in [*seas, *reg]:
+        mult = mult + F.col(name)
+    mult = mult + F.col("holidays")
+    out = [*group, "ds", "t", "trend", *[F.when(ok, F.col(c)).alias(c) for c in [*seas, *reg]], "holidays",
+           F.when(ok, reg_total).alias("extra_regressors_multiplicative"),
+           F.when(ok, mult).alias("multiplicative_terms"), F.lit(0.0).alias("additive_terms"),
+           (F.col("trend") * (F.lit(1.0) + F.when(ok, mult))).alias("yhat")]
+    if lockdown_pattern:
+        out.append("lockdown")
+    return wide.select(*out)
 
 
 def holiday_effects(models: DataFrame, frame: DataFrame, spec: ModelSpec, group: list[str],
                     event_days: DataFrame) -> DataFrame:
-    """Long per-holiday effects ``(group.., ds, holiday, effect)`` for the report pivot."""
-    eff = component_effects(models, frame, spec, group, event_days)
-    return eff.where(F.col("kind") == "holiday").select(*group, "ds", F.col("component").alias("holiday"), "effect")
+    """Long per-holiday effects ``(group.., ds, holiday, effect)``; only days an event covers."""
+    j = frame.select(*group, "ds").join(F.broadcast(holiday_days(event_days)), "ds").join(
+        model_inputs(models, group).select(*group, "_beta"), group
+    )
+    x = j.select(*group, "ds", "_beta", F.explode("_hol").alias("h"))
+    return x.groupBy(*group, "ds", F.col("h.holiday").alias("holiday")).agg(F.sum(_beta(F.col("h.feature"))).alias("effect"))

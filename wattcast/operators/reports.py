@@ -249,15 +249,15 @@ def backcast_accuracy(full: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def weather_holiday_correction(pred: DataFrame, holiday_long: DataFrame, keys: list[str]) -> DataFrame:
-    """Daily prediction without weather and holiday effects; lockdown-like events stay in."""
-    lock = holiday_long.where(F.col("holiday").contains(LOCKDOWN_PATTERN)).groupBy(*keys, "ds").agg(
-        F.sum("effect").alias("_lockdown")
-    )
-    j = pred.join(lock, [*keys, "ds"], "left")
-    w = _zero("temperature") + _zero("cdd") + _zero("hdd") + _zero("holidays") - _zero("_lockdown")
+def weather_holiday_correction(pred: DataFrame, keys: list[str]) -> DataFrame:
+    """Daily prediction without weather and holiday effects; lockdown-like events stay in.
+
+    ``pred`` is a point prediction with its ``lockdown`` effect (holidays whose name
+    contains the lockdown pattern).
+    """
+    w = _zero("temperature") + _zero("cdd") + _zero("hdd") + _zero("holidays") - _zero("lockdown")
     corrected = F.lit(1.0) + F.col("multiplicative_terms") - w
-    return j.select(
+    return pred.select(
         *keys, "ds", "trend", "multiplicative_terms", "yhat", w.alias("weather_holiday_effect"),
         corrected.alias("corrected"), (F.col("trend") * corrected).alias("yhat_wc_bh"),
     )

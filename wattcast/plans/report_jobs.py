@@ -108,10 +108,9 @@ def backcast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def weather_holiday_correction(spark: SparkSession, root: str) -> DataFrame:
     models = model_jobs.daily_model_training(spark, root)
     future = calendar_jobs.future_frame_daily(spark, root)
-    events = model_jobs.event_days(spark, root)
-    pred = MD.predict_components(models, future, MD.DAILY_SPEC, KEYS, events)
-    hol = MD.holiday_effects(models, future, MD.DAILY_SPEC, KEYS, events)
-    return R.weather_holiday_correction(pred, hol, KEYS)
+    pred = MD.predict_components(models, future, MD.DAILY_SPEC, KEYS, model_jobs.event_days(spark, root),
+                                 lockdown_pattern=R.LOCKDOWN_PATTERN)
+    return R.weather_holiday_correction(pred, KEYS)
 
 
 def effect_regression(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,9 @@ def _expected(root, target, order, cutoff, above):
         if g["temperature"].nunique() < order + 1:
             continue
         coef = np.polynomial.polynomial.polyfit(g["temperature"], g[target], order)
-        fit = np.polynomial.polynomial.polyval(g["temperature"], coef).clip(min=0)
-        off = g["temperature"] > cutoff if above else g["temperature"] < cutoff
+        fit = np.maximum(np.polynomial.polynomial.polyval(g["temperature"].to_numpy(), coef), 0.0)
+        temp = g["temperature"].to_numpy()
+        off = temp > cutoff if above else temp < cutoff
         fit = np.where(off, 0.0, fit)
         out.append(pd.DataFrame({"area_code": area, "ds": g["ds"].to_numpy(), "fit": fit}))
     return pd.concat(out)

@@ -116,63 +116,87 @@ def days_since_epoch(ds: Column) -> Column:
     return F.datediff(ds, F.lit(dt.date(1970, 1, 1))).cast("double")
 
 
-def fourier_terms(ds: Column, seasonalities, flag_col=F.col) -> Column:
-    """Array of (feature, component, value) structs of every seasonality's terms."""
-    d = days_since_epoch(ds)
+ITEM_TYPE = ("struct<feature:string,kind:string,component:string,prior_key:string,omega:double,"
+             "is_sin:boolean,active:boolean,value:double>")
+HOLIDAY_LIST_TYPE = "array<struct<feature:string,holiday:string>>"
+
+
+def holiday_days(event_days: DataFrame) -> DataFrame:
+    """Per calendar day the (feature, holiday) pairs that cover it; bounded by the calendar."""
+    return event_days.groupBy(F.col("day").alias("ds")).agg(
+        F.array_distinct(F.collect_list(F.struct("feature", "holiday"))).alias("_hol")
+    )
+
+
+def _item(feature, kind: str, component, prior_key, value=None, omega=None, is_sin=None, active=None) -> Column:
+    def lit_or(c):
+        return F.lit(c) if isinstance(c, str) or c is None or isinstance(c, (int, float, bool)) else c
+
+    return F.struct(
+        lit_or(feature).cast("string").alias("feature"), F.lit(kind).alias("kind"),
+        lit_or(component).cast("string").alias("component"), lit_or(prior_key).cast("string").alias("prior_key"),
+        lit_or(omega).cast("double").alias("omega"), lit_or(is_sin).cast("boolean").alias("is_sin"),
+        lit_or(active).cast("boolean").alias("active"), lit_or(value).cast("double").alias("value"),
+    )
+
+
+def design_items(spec: ModelSpec, with_y: bool = False) -> Column:
+    """All design terms of one frame row as one array, so a single explode builds the rows.
+
+    Fourier terms carry their frequency and are evaluated after the explode; holiday terms
+    come from the row's ``_hol`` list (joined by day); regressor terms carry the raw value
+    and are kept only for the sectors whose model uses them. With ``with_y`` the row's
+    target is one more item of kind 'y'.
+    """
+    parts = []
     items = []
-    for s in seasonalities:
-        on = F.lit(True) if s.condition is None else F.coalesce(flag_col(s.condition), F.lit(False))
+    for s in spec.seasonalities:
+        on = F.lit(True) if s.condition is None else F.coalesce(F.col(s.condition), F.lit(False))
         for n in range(1, s.order + 1):
-            arg = F.lit(2.0 * math.pi * n / s.period) * d
-            for fn, label in ((F.sin, "sin"), (F.cos, "cos")):
-                items.append(F.struct(
-                    F.lit(f"{s.name}_{label}{n}").alias("feature"),
-                    F.lit(s.name).alias("component"),
-                    F.when(on, fn(arg)).otherwise(F.lit(0.0)).alias("value"),
-                ))
-    return F.array(*items)
+            for is_sin, label in ((True, "sin"), (False, "cos")):
+                items.append(_item(f"{s.name}_{label}{n}", "seasonality", s.name, "seasonality_prior_scale",
+                                   omega=2.0 * math.pi * n / s.period, is_sin=is_sin, active=on))
+    for r in spec.all_regressors():
+        item = _item(r, "regressor", r, r, value=F.col(r))
+        if isinstance(spec.regressors, dict):
+            sectors = [sec for sec, names in spec.regressors.items() if r in names]
+            item = F.when(F.col("sector").isin(sectors), item)
+        items.append(item)
+    if with_y:
+        items.append(_item(None, "y", None, None, value=F.col("y")))
+    if items:
+        parts.append(F.array(*items).cast(f"array<{ITEM_TYPE}>"))
+    if spec.holidays:
+        hol = F.coalesce(F.col("_hol"), F.array().cast(HOLIDAY_LIST_TYPE))
+        parts.append(F.transform(hol, lambda h: _item(h["feature"], "holiday", h["holiday"], "holidays_prior_scale",
+                                                      value=1.0)).cast(f"array<{ITEM_TYPE}>"))
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
+def _with_holidays(frame: DataFrame, spec: ModelSpec, event_days: DataFrame | None) -> DataFrame:
+    if spec.holidays and event_days is not None:
+        return frame.join(F.broadcast(holiday_days(event_days)), "ds", "left")
+    return frame.withColumn("_hol", F.lit(None).cast(HOLIDAY_LIST_TYPE))
+
+
+def _explode_items(frame: DataFrame, spec: ModelSpec, group: list[str], extra: list[str], with_y: bool) -> DataFrame:
+    x = frame.select(*group, "ds", *extra, F.explode(design_items(spec, with_y)).alias("d")).where(
+        F.col("d").isNotNull() & F.coalesce(F.col("d.active"), F.lit(True))
+    )
+    arg = F.col("d.omega") * days_since_epoch(F.col("ds"))
+    value = F.when(F.col("d.kind") == "seasonality",
+                   F.when(F.col("d.is_sin"), F.sin(arg)).otherwise(F.cos(arg))).otherwise(F.col("d.value"))
+    return x.select(*group, "ds", *extra, "d.feature", "d.kind", "d.component", "d.prior_key", value.alias("value"))
 
 
 def design_rows(frame: DataFrame, spec: ModelSpec, group: list[str], event_days: DataFrame | None = None) -> DataFrame:
-    """Long design rows of a frame; zero Fourier and holiday terms are left out (sparse).
+    """Long design rows ``(group.., ds, feature, kind, component, prior_key, value)`` of a frame.
 
-    Regressor rows keep every value (zeros and nulls too): the fit needs zeros to tell
-    binary columns apart, and a null regressor makes that day's prediction null.
+    Fourier terms of switched-off conditional seasonalities and days without events are
+    left out (sparse). Regressor rows keep every value (zeros and nulls too): the fit needs
+    zeros to tell binary columns apart, and a null regressor makes that day unusable.
     """
-    parts = []
-    if spec.seasonalities:
-        f = frame.select(*group, "ds", F.explode(fourier_terms(F.col("ds"), spec.seasonalities)).alias("f"))
-        parts.append(f.select(
-            *group, "ds", F.col("f.feature").alias("feature"), F.lit("seasonality").alias("kind"),
-            F.col("f.component").alias("component"), F.lit("seasonality_prior_scale").alias("prior_key"),
-            F.col("f.value").alias("value"),
-        ).where(F.col("value") != 0))
-    if spec.holidays and event_days is not None:
-        ev = event_days.select(F.col("day").alias("ds"), "feature", "holiday").distinct()
-        h = frame.select(*group, "ds").join(F.broadcast(ev), "ds")
-        parts.append(h.select(
-            *group, "ds", "feature", F.lit("holiday").alias("kind"), F.col("holiday").alias("component"),
-            F.lit("holidays_prior_scale").alias("prior_key"), F.lit(1.0).alias("value"),
-        ))
-    regs = spec.all_regressors()
-    if regs:
-        items = F.array(*[F.struct(F.lit(r).alias("feature"), F.col(r).cast("double").alias("value")) for r in regs])
-        keep = list(dict.fromkeys([*group, "ds", "sector"]))
-        r = frame.select(*keep, F.explode(items).alias("r"))
-        if isinstance(spec.regressors, dict):
-            allowed = F.lit(False)
-            for sector, names in spec.regressors.items():
-                allowed = allowed | ((F.col("sector") == sector) & F.col("r.feature").isin(list(names)))
-            r = r.where(allowed)
-        parts.append(r.select(
-            *group, "ds", F.col("r.feature").alias("feature"), F.lit("regressor").alias("kind"),
-            F.col("r.feature").alias("component"), F.col("r.feature").alias("prior_key"),
-            F.col("r.value").alias("value"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _explode_items(_with_holidays(frame, spec, event_days), spec, group, [], with_y=False)
 
 
 # --- fit --------------------------------------------------------------------------
@@ -229,10 +253,12 @@ def _is_binary(v: np.ndarray) -> bool:
 def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints: int, seasonalities) -> pd.DataFrame:
     """One model row from one group's long rows (y rows have a null feature)."""
     first = pdf.iloc[0]
-    params = dict(first["params"]) if first["params"] is not None else {}
+    is_y = (pdf["kind"] == "y").to_numpy()
+    given = pdf.loc[is_y, "params"].dropna()
+    params = dict(given.iloc[0]) if len(given) else {}
     base = {g: first[g] for g in group}
-    obs = pdf[pdf["feature"].isna()][["ds", "y"]].dropna().drop_duplicates("ds").sort_values("ds")
-    feats = pdf[pdf["feature"].notna()]
+    obs = pdf.loc[is_y, ["ds", "value"]].rename(columns={"value": "y"}).dropna().drop_duplicates("ds").sort_values("ds")
+    feats = pdf[~is_y]
     out = dict(base, grain=grain, start=None, t_scale_days=None, y_scale=None, k_init=None, m_init=None, k=None, m=None, sigma_obs=None,
                changepoints=[], terms=[], seasonalities=seasonalities, params=params, n_obs=len(obs),
                objective=None, iterations=0, status="ok")
@@ -304,32 +330,30 @@ def fit_models(
     """Fit one model per group of ``frame`` (rows with non-null y) and return the model table.
 
     ``params`` optionally holds per-group trial parameters ``(group.., params map)``;
-    otherwise the spec's defaults apply to every group.
+    otherwise the spec's defaults apply to every group. The narrow frame is shuffled by
+    group once; the design rows are then built inside each partition (a broadcast join and
+    one explode keep the partitioning), so the wide rows never cross the network.
     """
     group = list(group or SERIES_KEYS)
     train = frame.where(F.col("y").isNotNull())
-    design = design_rows(train, spec, group, event_days).withColumn("y", F.lit(None).cast("double"))
-    ys = train.select(
-        *group, "ds", F.lit(None).cast("string").alias("feature"), F.lit(None).cast("string").alias("kind"),
-        F.lit(None).cast("string").alias("component"), F.lit(None).cast("string").alias("prior_key"),
-        F.lit(None).cast("double").alias("value"), F.col("y").cast("double").alias("y"),
-    )
-    rows = design.unionByName(ys)
     defaults = F.create_map(*[x for kv in spec.default_params().items() for x in (F.lit(kv[0]), F.lit(float(kv[1])))])
     if params is not None:
         on = [g for g in group if g in params.columns]
-        rows = rows.join(params.select(*on, "params"), on, "left").withColumn(
+        train = train.join(params.select(*on, "params"), on, "left").withColumn(
             "params", F.map_zip_with(
                 defaults, F.coalesce(F.col("params"), F.create_map().cast("map<string,double>")),
                 lambda _k, default, trial: F.coalesce(trial, default),
             )
         )
     else:
-        rows = rows.withColumn("params", defaults)
+        train = train.withColumn("params", defaults)
     spark = frame.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     # An explicit partition count keeps AQE from packing the CPU-heavy fits into few tasks.
-    rows = rows.repartition(n, *group)
+    train = train.repartition(n, *group)
+    rows = _explode_items(_with_holidays(train, spec, event_days), spec, group, ["params"], with_y=True)
+    # The trial parameters travel once per group, on the target rows.
+    rows = rows.withColumn("params", F.when(F.col("kind") == "y", F.col("params")))
     group_fields = [f for f in frame.schema.fields if f.name in group]
     group_fields = sorted(group_fields, key=lambda f: group.index(f.name))
     schema = model_schema(group_fields)
@@ -362,17 +386,36 @@ def time_index(ds: Column) -> Column:
     return F.try_divide(F.datediff(ds, F.col("start")).cast("double"), F.col("t_scale_days").cast("double"))
 
 
-def model_inputs(models: DataFrame, group: list[str]) -> DataFrame:
-    """Fitted groups with their terms as feature -> beta / mu / std maps."""
+def model_inputs(models: DataFrame, group: list[str], spec: ModelSpec | None = None) -> DataFrame:
+    """Fitted groups with their coefficients laid out for row-wise evaluation.
+
+    ``_beta`` maps every feature to its coefficient (used for the few holiday features of
+    a day). For the spec's seasonalities and regressors the coefficients are looked up once
+    per model row here: arrays per seasonality (``_bs_<name>``, ``_bc_<name>``, indexed by
+    the Fourier order) and scalars per regressor, so a forecast row does no map lookups.
+    """
     fitted = models.where(F.col("k").isNotNull())
 
     def as_map(field: str) -> Column:
         return F.map_from_entries(F.transform("terms", lambda x: F.struct(x["feature"], x[field])))
 
-    return fitted.select(
+    base = fitted.select(
         *group, "start", "t_scale_days", "y_scale", "k", "m", "sigma_obs", "changepoints",
         as_map("beta").alias("_beta"), as_map("mu").alias("_mu"), as_map("std").alias("_std"),
     )
+    if spec is None:
+        return base
+    cols = []
+    for se in spec.seasonalities:
+        for label, prefix in (("sin", "_bs_"), ("cos", "_bc_")):
+            cols.append(F.array(*[_beta(f"{se.name}_{label}{n}") for n in range(1, se.order + 1)]).alias(prefix + se.name))
+    for r in spec.all_regressors():
+        cols += [
+            F.try_element_at(F.col("_beta"), F.lit(r)).alias(f"_b_{r}"),
+            F.try_element_at(F.col("_mu"), F.lit(r)).alias(f"_mu_{r}"),
+            F.try_element_at(F.col("_std"), F.lit(r)).alias(f"_sd_{r}"),
+        ]
+    return base.select("*", *cols).drop("_mu", "_std")
 
 
 def _beta(feature: str | Column) -> Column:
@@ -386,7 +429,8 @@ def seasonality_effect(s: Seasonality, ds: Column) -> Column:
     total = F.lit(0.0)
     for n in range(1, s.order + 1):
         arg = F.lit(2.0 * math.pi * n / s.period) * d
-        total = total + _beta(f"{s.name}_sin{n}") * F.sin(arg) + _beta(f"{s.name}_cos{n}") * F.cos(arg)
+        total = (total + F.element_at(F.col(f"_bs_{s.name}"), n) * F.sin(arg)
+                 + F.element_at(F.col(f"_bc_{s.name}"), n) * F.cos(arg))
     if s.condition is None:
         return total
     return F.when(F.coalesce(F.col(s.condition), F.lit(False)), total).otherwise(F.lit(0.0))
@@ -394,24 +438,16 @@ def seasonality_effect(s: Seasonality, ds: Column) -> Column:
 
 def regressor_effect(r: str) -> Column:
     """Standardised input times its coefficient; 0 for a regressor the model does not use."""
-    used = F.try_element_at(F.col("_beta"), F.lit(r)).isNotNull()
-    x = (F.col(r).cast("double") - F.try_element_at(F.col("_mu"), F.lit(r))) / F.try_element_at(F.col("_std"), F.lit(r))
-    return F.when(used, x * _beta(r)).otherwise(F.lit(0.0))
+    x = (F.col(r).cast("double") - F.col(f"_mu_{r}")) / F.col(f"_sd_{r}")
+    return F.when(F.col(f"_b_{r}").isNotNull(), x * F.col(f"_b_{r}")).otherwise(F.lit(0.0))
 
 
 def regressor_missing(r: str) -> Column:
-    return F.try_element_at(F.col("_beta"), F.lit(r)).isNotNull() & F.col(r).isNull()
-
-
-def holiday_days(event_days: DataFrame) -> DataFrame:
-    """Per calendar day the (feature, holiday) pairs that cover it; bounded by the calendar."""
-    return event_days.groupBy(F.col("day").alias("ds")).agg(
-        F.array_distinct(F.collect_list(F.struct("feature", "holiday"))).alias("_hol")
-    )
+    return F.col(f"_b_{r}").isNotNull() & F.col(r).isNull()
 
 
 def _holiday_sum(pred=None) -> Column:
-    hol = F.coalesce(F.col("_hol"), F.array().cast("array<struct<feature:string,holiday:string>>"))
+    hol = F.coalesce(F.col("_hol"), F.array().cast(HOLIDAY_LIST_TYPE))
     if pred is not None:
         hol = F.filter(hol, pred)
     return F.aggregate(hol, F.lit(0.0), lambda acc, h: acc + _beta(h["feature"]))
@@ -419,12 +455,7 @@ def _holiday_sum(pred=None) -> Column:
 
 def _joined(models: DataFrame, frame: DataFrame, spec: ModelSpec, group: list[str],
             event_days: DataFrame | None) -> DataFrame:
-    j = frame.join(model_inputs(models, group), group)
-    if spec.holidays and event_days is not None:
-        j = j.join(F.broadcast(holiday_days(event_days)), "ds", "left")
-    else:
-        j = j.withColumn("_hol", F.lit(None).cast("array<struct<feature:string,holiday:string>>"))
-    return j
+    return _with_holidays(frame.join(model_inputs(models, group, spec), group), spec, event_days)
 
 
 def predict_trend(models: DataFrame, frame: DataFrame, group: list[str] | None = None) -> DataFrame:

@@ -19,6 +19,11 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
     "spark.ui.enabled": "false",
+    # Each Python worker fits one series at a time; one BLAS thread per worker keeps the
+    # cores from being oversubscribed when every task runs numpy at once.
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
     "spark.ui.showConsoleProgress": "false",
 }
 

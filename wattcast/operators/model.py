@@ -116,8 +116,11 @@ def days_since_epoch(ds: Column) -> Column:
     return F.datediff(ds, F.lit(dt.date(1970, 1, 1))).cast("double")
 
 
-ITEM_TYPE = ("struct<feature:string,kind:string,component:string,prior_key:string,omega:double,"
-             "is_sin:boolean,active:boolean,value:double>")
+ITEM_TYPE = "struct<feature:string,kind:tinyint,component:string,omega:double,is_sin:boolean,active:boolean,value:double>"
+# Kinds of design rows as small codes, so the wide rows carry one short string (the feature).
+KIND_CODES = {"y": 0, "seasonality": 1, "holiday": 2, "regressor": 3}
+KIND_NAMES = {v: k for k, v in KIND_CODES.items()}
+PRIOR_KEYS = {"seasonality": "seasonality_prior_scale", "holiday": "holidays_prior_scale"}
 HOLIDAY_LIST_TYPE = "array<struct<feature:string,holiday:string>>"
 
 
@@ -128,13 +131,13 @@ def holiday_days(event_days: DataFrame) -> DataFrame:
     )
 
 
-def _item(feature, kind: str, component, prior_key, value=None, omega=None, is_sin=None, active=None) -> Column:
+def _item(feature, kind: str, component=None, value=None, omega=None, is_sin=None, active=None) -> Column:
     def lit_or(c):
         return F.lit(c) if isinstance(c, str) or c is None or isinstance(c, (int, float, bool)) else c
 
     return F.struct(
-        lit_or(feature).cast("string").alias("feature"), F.lit(kind).alias("kind"),
-        lit_or(component).cast("string").alias("component"), lit_or(prior_key).cast("string").alias("prior_key"),
+        lit_or(feature).cast("string").alias("feature"), F.lit(KIND_CODES[kind]).cast("tinyint").alias("kind"),
+        lit_or(component).cast("string").alias("component"),
         lit_or(omega).cast("double").alias("omega"), lit_or(is_sin).cast("boolean").alias("is_sin"),
         lit_or(active).cast("boolean").alias("active"), lit_or(value).cast("double").alias("value"),
     )
@@ -154,22 +157,22 @@ def design_items(spec: ModelSpec, with_y: bool = False) -> Column:
         on = F.lit(True) if s.condition is None else F.coalesce(F.col(s.condition), F.lit(False))
         for n in range(1, s.order + 1):
             for is_sin, label in ((True, "sin"), (False, "cos")):
-                items.append(_item(f"{s.name}_{label}{n}", "seasonality", s.name, "seasonality_prior_scale",
+                items.append(_item(f"{s.name}_{label}{n}", "seasonality",
                                    omega=2.0 * math.pi * n / s.period, is_sin=is_sin, active=on))
     for r in spec.all_regressors():
-        item = _item(r, "regressor", r, r, value=F.col(r))
+        item = _item(r, "regressor", value=F.col(r))
         if isinstance(spec.regressors, dict):
             sectors = [sec for sec, names in spec.regressors.items() if r in names]
             item = F.when(F.col("sector").isin(sectors), item)
         items.append(item)
     if with_y:
-        items.append(_item(None, "y", None, None, value=F.col("y")))
+        items.append(_item(None, "y", value=F.col("y")))
     if items:
         parts.append(F.array(*items).cast(f"array<{ITEM_TYPE}>"))
     if spec.holidays:
         hol = F.coalesce(F.col("_hol"), F.array().cast(HOLIDAY_LIST_TYPE))
-        parts.append(F.transform(hol, lambda h: _item(h["feature"], "holiday", h["holiday"], "holidays_prior_scale",
-                                                      value=1.0)).cast(f"array<{ITEM_TYPE}>"))
+        parts.append(F.transform(hol, lambda h: _item(h["feature"], "holiday", h["holiday"], value=1.0))
+                     .cast(f"array<{ITEM_TYPE}>"))
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
@@ -180,13 +183,14 @@ def _with_holidays(frame: DataFrame, spec: ModelSpec, event_days: DataFrame | No
 
 
 def _explode_items(frame: DataFrame, spec: ModelSpec, group: list[str], extra: list[str], with_y: bool) -> DataFrame:
+    """``(group.., ds, extra.., feature, kind code, component, value)``; component only for holidays."""
     x = frame.select(*group, "ds", *extra, F.explode(design_items(spec, with_y)).alias("d")).where(
         F.col("d").isNotNull() & F.coalesce(F.col("d.active"), F.lit(True))
     )
     arg = F.col("d.omega") * days_since_epoch(F.col("ds"))
-    value = F.when(F.col("d.kind") == "seasonality",
+    value = F.when(F.col("d.kind") == KIND_CODES["seasonality"],
                    F.when(F.col("d.is_sin"), F.sin(arg)).otherwise(F.cos(arg))).otherwise(F.col("d.value"))
-    return x.select(*group, "ds", *extra, "d.feature", "d.kind", "d.component", "d.prior_key", value.alias("value"))
+    return x.select(*group, "ds", *extra, "d.feature", "d.kind", "d.component", value.alias("value"))
 
 
 def design_rows(frame: DataFrame, spec: ModelSpec, group: list[str], event_days: DataFrame | None = None) -> DataFrame:
@@ -196,7 +200,17 @@ def design_rows(frame: DataFrame, spec: ModelSpec, group: list[str], event_days:
     left out (sparse). Regressor rows keep every value (zeros and nulls too): the fit needs
     zeros to tell binary columns apart, and a null regressor makes that day unusable.
     """
-    return _explode_items(_with_holidays(frame, spec, event_days), spec, group, [], with_y=False)
+    x = _explode_items(_with_holidays(frame, spec, event_days), spec, group, [], with_y=False)
+    kind = F.col("kind")
+    seasonality = F.regexp_replace(F.col("feature"), "_(sin|cos)[0-9]+$", "")
+    return x.select(
+        *group, "ds", "feature",
+        F.when(kind == 1, "seasonality").when(kind == 2, "holiday").otherwise("regressor").alias("kind"),
+        F.when(kind == 1, seasonality).when(kind == 2, F.col("component")).otherwise(F.col("feature")).alias("component"),
+        F.when(kind == 1, PRIOR_KEYS["seasonality"]).when(kind == 2, PRIOR_KEYS["holiday"])
+        .otherwise(F.col("feature")).alias("prior_key"),
+        "value",
+    )
 
 
 # --- fit --------------------------------------------------------------------------
@@ -250,10 +264,21 @@ def _is_binary(v: np.ndarray) -> bool:
     return bool(np.all((v == 0) | (v == 1)))
 
 
+def _term_meta(first_rows: pd.DataFrame) -> pd.DataFrame:
+    """kind, component and prior key of each feature from its kind code and name."""
+    kinds = first_rows["kind"].map(KIND_NAMES)
+    feature = first_rows["feature"]
+    component = np.where(kinds == "seasonality", feature.str.replace(r"_(sin|cos)[0-9]+$", "", regex=True),
+                         np.where(kinds == "holiday", first_rows["component"], feature))
+    prior_key = np.where(kinds == "regressor", feature, kinds.map(PRIOR_KEYS))
+    return pd.DataFrame({"kind": kinds.to_numpy(), "component": component, "prior_key": prior_key},
+                        index=feature.to_numpy())
+
+
 def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints: int, seasonalities) -> pd.DataFrame:
     """One model row from one group's long rows (y rows have a null feature)."""
     first = pdf.iloc[0]
-    is_y = (pdf["kind"] == "y").to_numpy()
+    is_y = (pdf["kind"] == KIND_CODES["y"]).to_numpy()
     given = pdf.loc[is_y, "params"].dropna()
     params = dict(given.iloc[0]) if len(given) else {}
     base = {g: first[g] for g in group}
@@ -263,7 +288,7 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints:
                changepoints=[], terms=[], seasonalities=seasonalities, params=params, n_obs=len(obs),
                objective=None, iterations=0, status="ok")
     # Days whose regressors are missing cannot be fitted; they are left out.
-    reg = feats[feats["kind"] == "regressor"]
+    reg = feats[feats["kind"] == KIND_CODES["regressor"]]
     bad = set(reg.loc[reg["value"].isna(), "ds"])
     if bad:
         obs = obs[~obs["ds"].isin(bad)]
@@ -282,7 +307,7 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints:
         return pd.DataFrame([out])
     ys = y / y_scale
     feats = feats[feats["ds"].isin(set(obs["ds"]))]
-    meta = feats.drop_duplicates("feature").set_index("feature")[["kind", "component", "prior_key"]]
+    meta = _term_meta(feats.drop_duplicates("feature"))
     names = list(meta.index)
     col = {n: i for i, n in enumerate(names)}
     row = {d: i for i, d in enumerate(obs["ds"])}
@@ -348,12 +373,13 @@ def fit_models(
     else:
         train = train.withColumn("params", defaults)
     spark = frame.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    # An explicit partition count keeps AQE from packing the CPU-heavy fits into few tasks.
+    # An explicit partition count keeps AQE from packing the CPU-heavy fits into few tasks;
+    # several partitions per core even out the hashing of few, equally heavy groups.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
     train = train.repartition(n, *group)
     rows = _explode_items(_with_holidays(train, spec, event_days), spec, group, ["params"], with_y=True)
     # The trial parameters travel once per group, on the target rows.
-    rows = rows.withColumn("params", F.when(F.col("kind") == "y", F.col("params")))
+    rows = rows.withColumn("params", F.when(F.col("kind") == KIND_CODES["y"], F.col("params")))
     group_fields = [f for f in frame.schema.fields if f.name in group]
     group_fields = sorted(group_fields, key=lambda f: group.index(f.name))
     schema = model_schema(group_fields)

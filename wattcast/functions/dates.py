@@ -12,9 +12,9 @@ SUNDAY = 6
 
 
 def ntz_micros(col: Column | str) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp (the session zone is UTC)."""
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, whatever the session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.unix_micros(c.cast("timestamp"))
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), c)
 
 
 def packed_year_month(col: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattcast.functions.dates import ntz_micros
 from wattcast.operators import model as MD
 
 
@@ -24,7 +25,7 @@ def granularity(ts_rows: DataFrame, series_cols: list[str], ts: str) -> DataFram
 
     d = ts_rows.select(*series_cols, F.col(ts).cast("timestamp_ntz").alias("_ts")).distinct()
     w = Window.partitionBy(*series_cols).orderBy("_ts")
-    micros = F.unix_micros(F.col("_ts").cast("timestamp"))
+    micros = ntz_micros("_ts")
     steps = d.select(*series_cols, (micros - F.lag(micros).over(w)).alias("_step")).where(F.col("_step").isNotNull())
     g = steps.groupBy(*series_cols).agg(F.count_distinct("_step").alias("n_distinct_steps"), F.min("_step").alias("_min"))
     hours = F.col("_min") / F.lit(3_600_000_000)

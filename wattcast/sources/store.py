@@ -62,3 +62,29 @@ def append_profile(spark: SparkSession, df: DataFrame, name: str, path: str) ->
     """Append the profile of ``df`` to the profile table at ``path``."""
     profile(df, name).withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# DuckDB statement of the profiles of the raw tables (registered as views under their names).
+# Column types are written with Spark's simple type names; every cell is cast to text so
+# the null count covers all columns at once (NaN is text, not null).
+
+_SPARK_TYPE_NAMES = """CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'SMALLINT' THEN 'smallint'
+  WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'BOOLEAN' THEN 'boolean'
+  WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END"""
+
+
+def profile_sql(table: str) -> str:
+    cols = f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{table}')"
+    return f"""
+SELECT '{table}' AS table_name, CAST((SELECT count(*) FROM {table}) AS BIGINT) AS n_rows,
+       CAST({cols} AS INTEGER) AS n_columns,
+       CAST((SELECT count(*) FROM {table}) * {cols} AS BIGINT) AS n_cells,
+       (SELECT CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT)
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))) AS n_null_cells,
+       (SELECT string_agg(column_name || ':' || {_SPARK_TYPE_NAMES}, ',' ORDER BY ordinal_position)
+        FROM information_schema.columns WHERE table_name = '{table}') AS schema
+"""
+
+
+def dataset_profile_sql(tables) -> str:
+    return "\nUNION ALL\n".join(profile_sql(t) for t in tables)

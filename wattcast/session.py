@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall clock for naive timestamps, AQE for runtime
 # re-planning (coalescing, skew joins, broadcast conversion by measured size) and Arrow
@@ -71,6 +72,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else as it is.
+
+    For narrow tables whose size follows the data: past the bound the join shuffles both sides.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared folder, for one job's outputs."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

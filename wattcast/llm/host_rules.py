@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcast.session import materialize
+from wattcast.session import broadcast_if_small, materialize
 
 SPACES = " \t\n\x0b\f\r"
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -65,9 +65,10 @@ def repeated_window_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
-    """Counts of every document over its whole text: one row per input row."""
+    """Counts of every document over its whole text: one row per input row, kept whole as ``row``."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     base = docs.select(
+        F.struct("*").alias("row"),
         F.col(id_column).alias("doc_id"),
         F.col(host_column).alias("host"),
         F.filter(F.split(text, WORD_GAP), lambda w: w != "").alias("words"),
@@ -76,6 +77,7 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
     )
     return base.select(
+        "row",
         "doc_id",
         "host",
         F.size("words").cast("long").alias("n_words"),
@@ -117,19 +119,30 @@ def host_rates(flagged: DataFrame, names: list[str]) -> DataFrame:
     return joined.select("host", "n_docs", *[shrunk(r).alias(f"{r}_rate") for r in names])
 
 
+def _flagged(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return measure(docs, **columns).select("*", *[c.alias(f"{r}_failed") for r, c in rules().items()])
+
+
+def _with_hosts(flagged: DataFrame, measured: DataFrame, host_limit: float) -> DataFrame:
+    """``flagged`` with ``host_rejected`` and ``kept``, from the failures of all ``measured`` rows."""
+    names = list(rules())
+    rates = host_rates(measured, names)
+    rejected = materialize(rates.where(F.greatest(*[F.col(f"{r}_rate") for r in names]) > host_limit).select("host"))
+    rejected = broadcast_if_small(rejected.withColumn("rejected", F.lit(True)))
+    joined = flagged.join(rejected, "host", "left").withColumn("host_rejected", F.coalesce("rejected", F.lit(False)))
+    failed = F.greatest(*[F.col(f"{r}_failed") for r in names])
+    return joined.withColumn("kept", ~failed & ~F.col("host_rejected"))
+
+
 def judge(docs: DataFrame, host_limit: float = 0.6, **columns: str) -> DataFrame:
     """Verdict per document: its counts, ``base_failed``, ``kept`` and whether its host fell."""
-    checks = rules()
-    flagged = materialize(measure(docs, **columns).select("*", *[c.alias(f"{r}_failed") for r, c in checks.items()]))
-    rates = host_rates(flagged, list(checks))
-    rejected = rates.where(F.greatest(*[F.col(f"{r}_rate") for r in checks]) > host_limit).select(
-        "host", F.lit(True).alias("rejected")
-    )
-    own = F.lit(False)
-    for r in checks:
-        own = own | F.col(f"{r}_failed")
-    host_rejected = F.coalesce("rejected", F.lit(False))
-    return flagged.join(rejected, "host", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.col("base_failed"), (~own & ~host_rejected).alias("kept"), host_rejected.alias("host_rejected"),
+    measured = materialize(_flagged(docs, columns).drop("row"))
+    return _with_hosts(measured, measured, host_limit).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rejected"
     )
+
+
+def keep_documents(docs: DataFrame, host_limit: float = 0.6, **columns: str) -> DataFrame:
+    """The rows of ``docs`` that pass. Texts are measured again in place rather than shuffled."""
+    measured = materialize(_flagged(docs, columns).drop("row"))
+    return _with_hosts(_flagged(docs, columns), measured, host_limit).where("kept").select("row.*")

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattcast.llm.words import text_bytes
+from wattcast.llm.words import text_bytes, word_hashes
 from wattcast.session import materialize
 
 CACHED_WORDS = 1_200_000
@@ -44,11 +44,12 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str):
         self.vocabulary = vocabulary
-        self.ids: dict[bytes | str, bytes] = {}
+        self.words: dict[int, bytes] = {}  # by word hash
+        self.parts: dict[str, bytes] = {}
         self.bare = None
 
     def __getstate__(self) -> dict:
-        return {"vocabulary": self.vocabulary, "ids": {}, "bare": None}
+        return {"vocabulary": self.vocabulary, "words": {}, "parts": {}, "bare": None}
 
     def _load(self) -> None:
         import regex
@@ -56,37 +57,52 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         settings = json.loads(self.vocabulary)
-        self.special = [t["content"].encode() for t in settings["added_tokens"]]
+        self.special = [t["content"] for t in settings["added_tokens"]]
         self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.whole = Tokenizer.from_str(self.vocabulary)
         self.bare = Tokenizer.from_str(self.vocabulary)
         self.bare.normalizer = normalizers.Sequence([])
         self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def _learn(self, new: list[bytes]) -> None:
+    def _learn(self, hashes: list[int], new: list[bytes]) -> None:
         text = b"\n".join(new).decode()  # no word holds a line feed
-        special = [w for w in new if any(t in w for t in self.special)] if any(t.decode() in text for t in self.special) else []
         # lower() alone would turn a final capital sigma into another letter.
         lowered = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split("\n")
         parts = [tuple(self.split(word)) for word in lowered]
-        unknown = list(set().union(*parts).difference(self.ids))
+        unknown = list(set().union(*parts).difference(self.parts))
         for part, e in zip(unknown, self.bare.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
-            self.ids[part] = np.array(e.ids, "<u4").tobytes()
-        of = self.ids.__getitem__
-        self.ids.update((w, of(ps[0]) if len(ps) == 1 else b"".join(map(of, ps))) for w, ps in zip(new, parts, strict=True))
-        for word in special:
-            self.ids[word] = np.array(self.whole.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+            self.parts[part] = np.array(e.ids, "<u4").tobytes()
+        of = self.parts.__getitem__
+        self.words.update((h, of(ps[0]) if len(ps) == 1 else b"".join(map(of, ps))) for h, ps in zip(hashes, parts, strict=True))
+        if any(t in text for t in self.special):
+            for h, word in zip(hashes, new, strict=True):
+                if any(t in word.decode() for t in self.special):
+                    self.words[h] = np.array(self.whole.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text."""
         if self.bare is None:
             self._load()
-        if len(self.ids) > CACHED_WORDS:
-            self.ids.clear()
-        words = [t.split() for t in texts]
-        new = list(set().union(*words).difference(self.ids))
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.parts.clear()
+        data, offsets = text_bytes(texts)
+        hashes, starts, ends, first = word_hashes(data, offsets)
+        distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct = distinct.tolist()
+        new = [i for i, h in enumerate(distinct) if h not in self.words]
         if new:
-            self._learn(new)
-        return [b"".join(map(self.ids.__getitem__, ws)) for ws in words]
+            raw = data.tobytes()
+            self._learn([distinct[i] for i in new], [raw[starts[j] : ends[j]] for j in at[new].tolist()])
+        found = [self.words[h] for h in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        # Copy each word's ids to its place: one gather for all texts.
+        length = sizes[which]
+        place = np.concatenate(([0], np.cumsum(length)))
+        source = (np.cumsum(sizes) - sizes)[which]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(source - place[:-1], length) + np.arange(place[-1])].tobytes()
+        bounds = (4 * place[first]).tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int, step: int, end_id: int) -> DataFrame:
@@ -99,11 +115,8 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int, step: int,
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                data, offsets = text_bytes(batch.column(1))
-                data = data.tobytes()
                 rows = []
-                texts = [data[a:b] for a, b in zip(offsets, offsets[1:], strict=False)]
-                for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
                     ids += end
                     tokens = len(ids) // 4
                     for start in range(0, tokens, capacity):

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm import host_rules, main_text, packing, shards, url_rules
+from wattcast.llm import (
+    decontamination,
+    host_rules,
+    line_templates,
+    main_text,
+    near_duplicates,
+    packing,
+    quality_model,
+    shards,
+    url_rules,
+)
 from wattcast.sources.tables import read_table
 
 
@@ -29,16 +39,40 @@ def byte_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def word_vocabulary(folder: str | None = None) -> str:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def packed_sequences(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 4,096 tokens.
 
     ``vocabulary_dir`` holds ``word_bpe_49k.json``; by default the folder that TOKENIZER_DIR names.
     """
-    path = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        return packing.pack(read_table(spark, root, "documents"), file.read())
+    return packing.pack(read_table(spark, root, "documents"), word_vocabulary(vocabulary_dir))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract(read_table(spark, root, "pages"))
+
+
+def trusted_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents read like the ones labelled good and not toxic."""
+    trusted = read_table(spark, root, "labels").where("quality = 1 and toxic = 0")
+    return quality_model.classify(read_table(spark, root, "documents"), trusted)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold a benchmark item, word for word or with other names and numbers."""
+    return decontamination.find_questions(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_duplicates_by_jaccard(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def documents_without_templates(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that recur across them."""
+    return line_templates.drop_recurring_lines(read_table(spark, root, "documents"))

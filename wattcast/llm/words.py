@@ -11,12 +11,11 @@ import numpy as np
 import pyarrow as pa
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
-_RADIX_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,26 +47,39 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, first bytes and end bytes of all words, and the index of each text's first word.
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and end bytes of all words, and the index of each text's first word."""
+    n = len(data)
+    inside = ~IS_SPACE[data]
+    # A word starts at a non-space byte after a space or at a text's first byte.
+    begins = np.empty(n + 1, bool)
+    begins[0] = begins[n] = True
+    np.logical_not(inside[:-1], out=begins[1:n])
+    begins[offsets] = True
+    starts = np.flatnonzero(inside & begins[:n])
+    begins[:n] |= ~inside
+    ends = np.flatnonzero(inside & begins[1:]) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans; equal bytes have equal hashes wherever they stand.
 
-    The hash of a word is the sum of its byte codes times powers of an odd radix, moved to the
-    word's start and mixed; equal words have equal hashes wherever they stand.
+    A span's hash is the sum of its byte codes times powers of an odd radix, shifted to a common
+    power and mixed.
     """
     n = len(data)
-    space = _IS_SPACE[data]
-    if lower:
-        data = _LOWER[data]
-    # A word starts at a non-space byte after a space or at a text's first byte.
-    inside = ~space
-    first = np.zeros(n + 1, bool)
-    first[offsets] = True
-    starts = np.flatnonzero(inside & (first[:n] | np.concatenate(([True], space[: max(n - 1, 0)]))[:n]))
-    ends = np.flatnonzero(inside & (first[1:] | np.concatenate((space[1:], [True]))[:n])) + 1
+    powers = _powers(_RADIX, n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(_RADIX, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_RADIX_INVERSE, n + 1)[starts])
-    return hashes, starts, ends, np.searchsorted(starts, offsets)
+    np.cumsum(_BYTE_CODES[data] * powers[:n], out=sums[1:])
+    back = np.uint64(pow(int(_RADIX), -n, 1 << 64))
+    return mix((sums[ends] - sums[starts]) * powers[n - starts] * back)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first bytes and end bytes of all words, and the index of each text's first word."""
+    starts, ends, first = word_spans(data, offsets)
+    return span_hashes(LOWER[data] if lower else data, starts, ends), starts, ends, first
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.llm.words import batch_slices, mix, span_hashes, text_bytes, word_spans
-from wattcast.session import materialize
+from wattcast.session import broadcast_if_small, materialize
 
 FIELDS = 16
 LEADING = 3
@@ -71,7 +71,8 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, min_con
     """``text_hash, line`` of every line to drop; ``docs`` has ``doc_id, text_hash, text``."""
     lines = materialize(_lines(docs, min_words))
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    fields = lines.join(busy, "leaf", "left_semi").select(
+    # Few lines are in busy leaves; only they are taken apart.
+    fields = materialize(lines.join(broadcast_if_small(materialize(busy)), "leaf", "left_semi")).select(
         "doc_id", "text_hash", "line", "n_words", "leaf", F.posexplode("fields").alias("field", "value")
     ).where(F.col("field") < F.col("n_words"))
     shared = fields.groupBy("leaf", "field", "value").count().where(F.col("count") >= min_documents).drop("count")

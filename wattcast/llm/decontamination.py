@@ -2,8 +2,9 @@
 
 Both sides are brought to templates: numbers, units after a number and names (capitalised words
 inside a sentence) become typed placeholders. Windows of templates are joined by hash. Windows
-of one question at one place of a document must then fill its slots consistently: a value of
-the question always stands for the same value in the document. A document holds a question if
+of one question at one place of a document must then fill its slots consistently: a name of the
+question always stands for the same name in the document (equal numbers may mean different
+things, so they are free). A document holds a question if
 ``min_coverage`` of the question's windows agree.
 
 Documents first test their windows against a bit table of the benchmark's hashes, which has a
@@ -78,11 +79,15 @@ def _windows(texts: pa.Array, widths: list[int], whole_only: bool = False):
         if whole_only:  # texts shorter than a full window are one window; longer ones have full windows
             keep &= np.minimum(np.diff(first), WIDTH)[text[at]] == width
         at = at[keep]
-        yield width, text[at], at - first[text[at]], hashes[at], at, np.where(slot, values, np.uint64(0))
+        yield width, text[at], at - first[text[at]], hashes[at], at, np.where(slot, values & ~np.uint64(3) | template, np.uint64(0))
 
 
 def _window_rows(table: DataFrame, widths: list[int], wanted: np.ndarray | None = None) -> DataFrame:
-    """Rows ``id, position, template, slots`` of the windows; ``wanted`` is the bit table to pass."""
+    """Rows ``id, position, template, slots`` of the windows; ``wanted`` is the bit table to pass.
+
+    A slot is 0 for a constant word, else the hash of its value with the placeholder's type in the
+    lowest two bits.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -120,8 +125,9 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
         F.collect_set("item_position").alias("positions"),
         F.array_distinct(F.flatten(F.collect_list(F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)))).alias("pairs"),
     )
-    asked_values = F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))
-    consistent = places.where(F.size(asked_values) == F.size("pairs"))
+    names = F.filter("pairs", lambda p: F.pmod(p["item_slots"], F.lit(4)) == int(NAME))
+    asked_names = F.array_distinct(F.transform(names, lambda p: p["item_slots"]))
+    consistent = places.where(F.size(asked_names) == F.size(names))
     totals = questions.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("windows"))
     covered = consistent.groupBy("id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("covered"),

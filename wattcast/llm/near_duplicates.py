@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattcast.llm.words import batch_slices, mix, text_bytes, window_hashes, word_hashes
-from wattcast.session import materialize
+from wattcast.session import broadcast_if_small, materialize
 
 WIDTH = 5
 FREQUENT = 48  # documents that share a shingle before the first order puts it last
 FREQUENT_KEPT = 1 << 17  # at most so many are remembered: one megabyte
-SKETCH_BITS = 1024
+LEAST_BITS = 256  # of a parity sketch; it has two to four bits per shingle
 ORDERS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25))  # seeds of the further orders
 
 
@@ -53,7 +53,7 @@ def _frequent_shingles(docs: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in batch_slices(whole, "text", 16 << 20):
+            for batch in batch_slices(whole, "text", 4 << 20):
                 found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *_shingles(batch.column(0))]), return_counts=True)
                 often = counts > 1
                 columns = [pa.array(found[often].view(np.int64)), pa.array(counts[often])]
@@ -92,7 +92,8 @@ def _signatures(docs: DataFrame, percent: int) -> DataFrame:
                     common.append(s[late][: p - len(rare[-1])])
                     sizes.append(len(s))
                     sets.append(int(mix(s + np.uint64(len(s))).sum().view(np.int64)) if len(s) else None)
-                    parity = np.bincount((s >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+                    bits = max(LEAST_BITS, 1 << (2 * len(s)).bit_length())
+                    parity = np.bincount(((s >> np.uint64(20)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                     sketches.append(np.packbits(parity.astype(np.uint8)).tobytes())
                 found = [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(sketches, pa.binary()), lists(rare), lists(common)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:2], *found], [c.split()[0] for c in SIGNATURE.split(", ")])
@@ -112,6 +113,17 @@ def _buckets(signed: DataFrame) -> DataFrame:
     return materialize(rare.union(common).where("hub <> top").drop("top").distinct())
 
 
+def _differing_bits(x: bytes, y: bytes) -> int:
+    """In how many bits two parity sketches differ; the longer one is folded to the other's length."""
+    a, b, size, other = int.from_bytes(x), int.from_bytes(y), len(x), len(y)
+    if size < other:
+        a, b, size, other = b, a, other, size
+    while size > other:
+        size //= 2
+        a = (a >> 8 * size) ^ (a & ((1 << 8 * size) - 1))
+    return (a ^ b).bit_count()
+
+
 def _sketches_allow(pairs: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose parity sketches differ in more bits than near duplicates can.
 
@@ -121,10 +133,9 @@ def _sketches_allow(pairs: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH_BITS // 8) for c in ("sketch_a", "sketch_b"))
-            n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            near = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) * (100 + percent) <= (100 - percent) * n
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(near))
+            columns = [batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "n_a", "n_b")]
+            near = [_differing_bits(x, y) * (100 + percent) <= (100 - percent) * (n + m) for x, y, n, m in zip(*columns, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return pairs.mapInArrow(run, "a long, b long")
 
@@ -137,7 +148,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -
     )
     close = materialize(_sketches_allow(sized, percent))
     members = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    needed = nodes.join(members, "set_id", "left_semi").select("set_id", "row_key")
+    needed = broadcast_if_small(materialize(nodes.join(members, "set_id", "left_semi").select("set_id", "row_key")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

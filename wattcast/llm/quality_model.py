@@ -73,7 +73,7 @@ def _pair_counts(trusted: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in batch_slices(whole, "text", 32 << 20):
+            for batch in batch_slices(whole, "text", 4 << 20):
                 tokens, first = _tokens(batch.column(0), vocabulary)
                 last = np.zeros(len(tokens) + 1, bool)
                 last[first] = True

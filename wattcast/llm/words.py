@@ -93,7 +93,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def batch_slices(batch: pa.RecordBatch, column: str, limit: int = 8 << 20):
+def batch_slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20):
     """Cut a record batch so that each part holds about ``limit`` bytes of ``column``."""
     _, offsets = text_bytes(batch.column(batch.schema.get_field_index(column)))
     start = 0

@@ -43,9 +43,9 @@ def test_festive_name_and_group(spark):
 
 
 def test_one_off_window_covers_each_day(spark):
-    ev = C.one_off_events(spark, (("made_up_closure", dt.date(2020, 3, 21), dt.date(2020, 6, 30)),))
-    assert ev.first()["upper_window"] == 101
-    assert C.event_days(ev).count() == 102
+    ev = C.one_off_events(spark, (("made_up_closure", dt.date(2019, 5, 6), dt.date(2019, 5, 19)),))
+    assert ev.first()["upper_window"] == 13
+    assert C.event_days(ev).count() == 14
 
 
 def test_regime_boundary_day(spark):

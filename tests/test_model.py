@@ -29,7 +29,7 @@ def test_fit_recovers_planted_parameters():
     X = np.column_stack([np.sin(2 * np.pi * d / 365.25), np.cos(2 * np.pi * d / 365.25), np.sin(2 * np.pi * d / 7)])
     beta = np.array([0.08, -0.03, 0.02])
     y = (0.7 + 0.2 * t) * (1 + X @ beta) + rng.normal(0, 0.002, n)
-    k, m, delta, b, sigma, f, _ = fit_map(y, t, X, t[changepoint_rows(n, 0.8)], 0.05, np.full(3, 10.0))
+    k, m, delta, b, sigma, f, _, converged = fit_map(y, t, X, t[changepoint_rows(n, 0.8)], 0.05, np.full(3, 10.0))
     assert np.allclose(b, beta, atol=3e-3)
     assert abs(m - 0.7) < 0.01
     assert sigma < 0.005
@@ -44,7 +44,7 @@ def test_fit_does_not_raise_the_objective_from_the_start():
     cp = t[changepoint_rows(n, 0.8)]
     A = np.maximum(0, t[:, None] - cp[None, :])
     start = objective(y, t, X, A, y[-1] - y[0], y[0], np.zeros(len(cp)), np.zeros(4), 1.0, 0.05, np.full(4, 10.0))
-    *_, f, _ = fit_map(y, t, X, cp, 0.05, np.full(4, 10.0))
+    *_, f, _, _ = fit_map(y, t, X, cp, 0.05, np.full(4, 10.0))
     assert f <= start
 
 

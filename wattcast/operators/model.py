@@ -327,7 +327,7 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints:
     tau = float(params.get("changepoint_prior_scale", 0.05))
     rows = changepoint_rows(len(obs), cpr, n_changepoints)
     cp_t = t[rows]
-    k, m, delta, beta, sigma, f, it = fit_map(ys, t, X, cp_t, tau, priors)
+    k, m, delta, beta, sigma, f, it, converged = fit_map(ys, t, X, cp_t, tau, priors)
     cp_ds = pd.to_datetime(obs["ds"].to_numpy()[rows]) if len(rows) else []
     out.update(
         k_init=float((ys[-1] - ys[0]) / (t[-1] - t[0])) if t[-1] > t[0] else 0.0, m_init=float(ys[0]),
@@ -337,7 +337,7 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints:
         terms=[{"feature": n, "component": meta.at[n, "component"], "kind": meta.at[n, "kind"],
                 "mu": float(mus[j]), "std": float(stds[j]), "prior": float(max(priors[j], 1e-3)), "beta": float(beta[j])}
                for j, n in enumerate(names)],
-        objective=f, iterations=int(it),
+        objective=f, iterations=int(it), status="ok" if converged else "not_converged",
     )
     if scale_days == 0:
         out["status"] = "single_day"
@@ -515,7 +515,7 @@ def predict_components(models: DataFrame, frame: DataFrame, spec: ModelSpec, gro
     cols += [e.alias(name) for name, e in reg.items()]
     cols += [_holiday_sum().alias("holidays"), missing.alias("_missing")]
     if lockdown_pattern:
-        cols.append(_holiday_sum(lambda h: h["holiday"].contains(lockdown_pattern)).alias("lockdown"))
+        cols.append(_holiday_sum(lambda h: h["holiday"].rlike(lockdown_pattern)).alias("lockdown"))
     wide = j.select(*cols)
     ok = ~F.col("_missing")
     reg_total = F.lit(0.0)

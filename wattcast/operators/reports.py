@@ -19,7 +19,7 @@ from wattcast.operators.calendars import REGIME_COLUMNS
 
 MACRO_REGRESSORS = ["gdp", "energy_cap", "population"]
 WEATHER = ["temperature", "hdd", "cdd"]
-LOCKDOWN_PATTERN = "lockdown"
+LOCKDOWN_PATTERN = "lockdown|curfew"  # closures, in normalised event names: they belong to the baseline
 
 
 def _zero(c: str) -> F.Column:

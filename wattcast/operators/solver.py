@@ -45,8 +45,8 @@ def _sigma_for(rss: float, n: int) -> float:
     return max(float(np.sqrt(max(s2, 0.0))), SIGMA_FLOOR)
 
 
-def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 120, tol: float = 1e-9):
-    """Minimise the objective; returns (k, m, delta, beta, sigma, objective, iterations)."""
+def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9):
+    """Minimise the objective; returns (k, m, delta, beta, sigma, objective, iterations, converged)."""
     y = np.asarray(y, float)
     t = np.asarray(t, float)
     n, K = X.shape
@@ -64,7 +64,7 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 120, tol: float = 1e-9):
     lam = 1e-3
     eps = 0.1
     f_old = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors)
-    it = 0
+    it, converged = 0, False
     for it in range(1, max_iter + 1):
         g = m + k * t + A @ delta
         s = 1.0 + X @ beta
@@ -105,11 +105,11 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 120, tol: float = 1e-9):
         eps = max(eps * 0.5, 1e-7)
         f_new = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors)
         if accepted and abs(f_old - f_new) < tol * (1 + abs(f_new)) and eps <= 1e-6:
-            f_old = f_new
+            converged = True
             break
         f_old = f_new
     g = m + k * t + A @ delta
     r = y - g * (1.0 + X @ beta)
     sigma = _sigma_for(float(r @ r), n)
     f = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors)
-    return float(k), float(m), delta, beta, float(sigma), float(f), it
+    return float(k), float(m), delta, beta, float(sigma), float(f), it, converged

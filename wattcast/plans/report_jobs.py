@@ -6,6 +6,8 @@ frame (history plus horizon) and derives its report from the full forecast.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,8 +95,9 @@ def significant_changepoints(spark: SparkSession, root: str) -> DataFrame:
     return R.significant_changepoints(models, daily_full(spark, root, models), KEYS)
 
 
-def residual_slices(spark: SparkSession, root: str) -> DataFrame:
-    return R.residual_slices(daily_full(spark, root), KEYS)
+def residual_slices(spark: SparkSession, root: str, start: dt.date = dt.date(2022, 1, 1)) -> DataFrame:
+    """Residual summaries of the days from ``start`` on."""
+    return R.residual_slices(daily_full(spark, root), KEYS, start)
 
 
 def error_histogram(spark: SparkSession, root: str) -> DataFrame:

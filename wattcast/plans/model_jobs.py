@@ -9,6 +9,7 @@ from wattcast.operators import calendars as C
 from wattcast.operators import features as X
 from wattcast.operators import frames as FR
 from wattcast.operators import model as MD
+from wattcast.operators import public_holidays as PH
 from wattcast.plans import calendar_jobs
 from wattcast.session import new_run_dir
 from wattcast.sources import demand as D
@@ -28,6 +29,11 @@ def event_days(spark: SparkSession, root: str) -> DataFrame:
     return C.event_days(C.holiday_calendar(read_table(spark, root, "event_calendar")))
 
 
+def model_events(spark: SparkSession, root: str) -> DataFrame:
+    """All events of the daily model: the event calendar's and the public holidays."""
+    return event_days(spark, root).unionByName(PH.public_holiday_days(spark)).distinct()
+
+
 def daily_feature_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily training table partitioned by sector, profile it, read it back."""
     out = new_run_dir(spark, "daily_features")
@@ -71,7 +77,7 @@ def holiday_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_daily(spark: SparkSession, root: str) -> DataFrame:
-    return MD.fit_models(daily_training_frame(spark, root), MD.DAILY_SPEC, event_days=event_days(spark, root))
+    return MD.fit_models(daily_training_frame(spark, root), MD.DAILY_SPEC, event_days=model_events(spark, root))
 
 
 def fit_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +107,7 @@ def predict_trend(spark: SparkSession, root: str) -> DataFrame:
 def predict_components(spark: SparkSession, root: str) -> DataFrame:
     models = daily_model_training(spark, root)
     future = calendar_jobs.future_frame_daily(spark, root)
-    return MD.predict_components(models, future, MD.DAILY_SPEC, event_days=event_days(spark, root))
+    return MD.predict_components(models, future, MD.DAILY_SPEC, event_days=model_events(spark, root))
 
 
 def regressor_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -110,3 +116,10 @@ def regressor_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def model_terms(spark: SparkSession, root: str) -> DataFrame:
     return X.model_terms(daily_model_training(spark, root))
+
+
+def public_holiday_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How much each public holiday and its neighbouring days move every daily series."""
+    frame = ST.write_table(daily_training_frame(spark, root), f"{new_run_dir(spark, 'holiday_effects')}/frame")
+    models = MD.fit_models(frame, MD.DAILY_SPEC, event_days=model_events(spark, root))
+    return PH.public_holiday_effects(models, frame, PH.public_holiday_days(spark))

@@ -32,7 +32,7 @@ def daily_full(spark: SparkSession, root: str, models: DataFrame | None = None)
     history = model_jobs.daily_training_frame(spark, root)
     future = calendar_jobs.future_frame_daily(spark, root)
     return R.full_forecast_daily(
-        models, history, future, KEYS, model_jobs.event_days(spark, root), calendar_holiday_names(spark, root)
+        models, history, future, KEYS, model_jobs.model_events(spark, root), calendar_holiday_names(spark, root)
     )
 
 
@@ -111,7 +111,7 @@ def backcast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def weather_holiday_correction(spark: SparkSession, root: str) -> DataFrame:
     models = model_jobs.daily_model_training(spark, root)
     future = calendar_jobs.future_frame_daily(spark, root)
-    pred = MD.predict_components(models, future, MD.DAILY_SPEC, KEYS, model_jobs.event_days(spark, root),
+    pred = MD.predict_components(models, future, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root),
                                  lockdown_pattern=R.LOCKDOWN_PATTERN)
     return R.weather_holiday_correction(pred, KEYS)
 
@@ -137,7 +137,7 @@ def daily_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     features = ST.write_partitioned(model_jobs.daily_training_frame(spark, root), f"{run}/features", ["sector"])
     ST.append_profile(spark, features, "daily_training", f"{run}/profile")
     models = ST.write_models(
-        MD.fit_models(features, MD.DAILY_SPEC, KEYS, model_jobs.event_days(spark, root)), f"{run}/models"
+        MD.fit_models(features, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root)), f"{run}/models"
     )
     full = ST.write_partitioned(daily_full(spark, root, models), f"{run}/full_forecast", ["sector"])
     names = calendar_holiday_names(spark, root)

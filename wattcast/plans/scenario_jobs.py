@@ -65,7 +65,7 @@ def _daily_shape(spark: SparkSession, root: str, models: DataFrame | None = None
     models = models if models is not None else model_jobs.daily_model_training(spark, root)
     wm, _ = _members(spark, root)
     frame = S.member_daily_frame(_daily_series(spark, root), wm, _weekend(spark, root))
-    return S.scenario_daily_shape(models, frame, MD.DAILY_SPEC, KEYS, model_jobs.event_days(spark, root))
+    return S.scenario_daily_shape(models, frame, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root))
 
 
 def _monthly_level(spark: SparkSession, root: str, models: DataFrame | None = None) -> DataFrame:

@@ -110,8 +110,8 @@ def batch_score(spark: SparkSession, root: str) -> DataFrame:
     """Score the daily future frame with the stored daily model after a signature check."""
     run = new_run_dir(spark, "batch_score")
     training = model_jobs.daily_training_frame(spark, root)
-    models = ST.write_models(MD.fit_models(training, MD.DAILY_SPEC, KEYS, model_jobs.event_days(spark, root)),
+    models = ST.write_models(MD.fit_models(training, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root)),
                              f"{run}/models")
     expected = [c for c in RG.signature(training) if c[0] != "y"]
     inputs = calendar_jobs.future_frame_daily(spark, root)
-    return RG.batch_score(models, inputs, expected, MD.DAILY_SPEC, KEYS, model_jobs.event_days(spark, root))
+    return RG.batch_score(models, inputs, expected, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root))

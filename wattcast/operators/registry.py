@@ -1,18 +1,22 @@
 """Model registry, run log, signatures and batch scoring over plain Parquet tables.
 
-The registry is a table of (name, version, run_id, model_path, grain) rows plus an alias
-table; resolving a model is a join, never a scan of folders. The run log is an
+The registry is an append-only table of versions, each with its model table's path and input
+signature, plus a table of alias moves; resolving a model never scans folders. The run log is an
 append-only long table of parameters, metrics and output paths, partitioned by run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattcast.functions.dates import ntz_micros
 from wattcast.operators import model as MD
+from wattcast.session import path_exists
 
 
 def granularity(ts_rows: DataFrame, series_cols: list[str], ts: str) -> DataFrame:
@@ -48,15 +52,15 @@ def signature(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 
-def check_signature(df: DataFrame, expected: list[tuple[str, str]]) -> list[str]:
-    """Problems of ``df`` against a saved input signature (missing or retyped columns)."""
+def check_signature(df: DataFrame, expected: list[tuple[str, str]]) -> dict[str, str]:
+    """Columns of ``df`` that are missing or retyped against a saved signature, with the reason."""
     have = dict(signature(df))
-    out = []
+    out = {}
     for name, dtype in expected:
         if name not in have:
-            out.append(f"missing {name}")
+            out[name] = f"missing {name}"
         elif have[name] != dtype:
-            out.append(f"{name} is {have[name]}, expected {dtype}")
+            out[name] = f"{name} is {have[name]}, expected {dtype}"
     return out
 
 
@@ -93,34 +97,88 @@ def append_run_log(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").partitionBy("run_id").parquet(path)
 
 
+def list_runs(spark: SparkSession, path: str) -> DataFrame:
+    """``run_id`` and number of records of every run in the log."""
+    return spark.read.parquet(path).groupBy("run_id").agg(F.count("*").alias("n_records"))
+
+
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     """One run's records; the run_id partition is pruned at the scan."""
     return spark.read.parquet(path).where(F.col("run_id") == run_id)
 
 
-REGISTRY_SCHEMA = "name string, version int, run_id string, grain string, model_path string"
-ALIAS_SCHEMA = "name string, alias string, version int"
+RELEASE_SCHEMA = "name string, version int, run_id string, grain string, model_path string, signature array<struct<name:string,type:string>>"
+MOVE_SCHEMA = "name string, alias string, version int, moved_at timestamp"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty before its first row is written."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def releases(spark: SparkSession, folder: str) -> DataFrame:
+    """All registered versions of all models."""
+    return _stored(spark, f"{folder}/releases", RELEASE_SCHEMA)
+
+
+def release(spark: SparkSession, folder: str, models: dict[str, str], run_id: str, grain: str, training: DataFrame, alias: str = "last") -> None:
+    """Register stored model tables (name to path) as new versions and move ``alias`` to them.
+
+    The signature is the training table's columns and types. Earlier versions and alias moves
+    stay as they were written; an alias stands where it was moved last.
+    """
+    known = releases(spark, folder).where(F.col("name").isin(list(models))).groupBy("name").agg(F.max("version")).collect()
+    versions = {name: 1 for name in models} | {r[0]: r[1] + 1 for r in known}  # a row per model name
+    rows = [(name, versions[name], run_id, grain, path, signature(training)) for name, path in models.items()]
+    spark.createDataFrame(rows, RELEASE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/releases")
+    # The alias moves only once the versions are there.
+    now = dt.datetime.now(dt.timezone.utc)
+    moves = spark.createDataFrame([(name, alias, versions[name], now) for name in models], MOVE_SCHEMA)
+    moves.coalesce(1).write.mode("append").parquet(f"{folder}/aliases")
 
 
-def resolve(registry: DataFrame, aliases: DataFrame, name: str | None = None, version: int | None = None,
+def resolve(spark: SparkSession, folder: str, name: str | None = None, version: int | None = None,
             alias: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Registry rows matching a run, a name and version, or a name and an explicit alias."""
-    r = registry
+    """Registered versions matching a run, a name and version, or a name and an alias."""
+    known = releases(spark, folder)
     if run_id is not None:
-        return r.where(F.col("run_id") == run_id).withColumn("resolved_by", F.lit("run"))
-    if alias is not None:
-        a = aliases.where((F.col("name") == name) & (F.col("alias") == alias)).select("name", "version")
-        return r.join(a, ["name", "version"]).withColumn("resolved_by", F.lit(f"alias:{alias}"))
-    return r.where((F.col("name") == name) & (F.col("version") == version)).withColumn("resolved_by", F.lit("version"))
-
-
-def batch_score(models: DataFrame, inputs: DataFrame, expected: list[tuple[str, str]], spec: MD.ModelSpec,
-                keys: list[str], event_days: DataFrame | None = None) -> DataFrame:
-    """Predict with stored models after checking the input against the saved signature."""
-    problems = check_signature(inputs, expected)
-    if problems:
-        raise ValueError("input does not match the model signature: " + "; ".join(problems))
-    return MD.predict_components(models, inputs, spec, keys, event_days)
+        return known.where(F.col("run_id") == run_id).withColumn("resolved_by", F.lit("run"))
+    known = known.where(F.col("name") == name)
+    if alias is None:
+        return known.where(F.col("version") == version).withColumn("resolved_by", F.lit("version"))
+    moves = _stored(spark, f"{folder}/aliases", MOVE_SCHEMA).where((F.col("name") == name) & (F.col("alias") == alias))
+    last = moves.agg(F.max_by("version", F.struct("moved_at", "version")).alias("version"))
+    return known.join(last, "version", "left_semi").withColumn("resolved_by", F.lit(f"alias:{alias}"))
+
+
+@dataclass(frozen=True)
+class StoredModel:
+    """A registered version, loaded: its model table and the input it accepts."""
+
+    name: str
+    version: int
+    models: DataFrame
+    signature: list[tuple[str, str]]
+
+    def problems(self, inputs: DataFrame, optional: tuple[str, ...] = ("y",)) -> dict[str, str]:
+        """What is wrong with a table, by column; it may have more columns, in any order."""
+        return check_signature(inputs, [c for c in self.signature if c[0] not in optional])
+
+    def score(self, inputs: DataFrame, spec: MD.ModelSpec, keys: list[str], event_days: DataFrame | None = None) -> DataFrame:
+        """Every input row once with its ``yhat``; null where it cannot be predicted."""
+        problems = self.problems(inputs)
+        if problems:
+            raise ValueError(f"input does not match the signature of {self.name}: " + "; ".join(problems.values()))
+        predicted = MD.predict_components(self.models, inputs, spec, keys, event_days)
+        return inputs.join(predicted.select(*keys, "ds", "yhat").dropDuplicates([*keys, "ds"]), [*keys, "ds"], "left")
+
+
+def load(spark: SparkSession, folder: str, name: str, alias: str = "last") -> StoredModel:
+    """The version of ``name`` that ``alias`` stands for."""
+    found = resolve(spark, folder, name, alias=alias).first()
+    if found is None:
+        raise ValueError(f"no version of {name} has the alias {alias}")
+    return StoredModel(name, found["version"], spark.read.parquet(found["model_path"]), [tuple(c) for c in found["signature"]])
 
 
 INFER_GRANULARITY_SQL = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from wattcast.operators import model as MD
 from wattcast.operators import registry as RG
 from wattcast.plans import calendar_jobs, model_jobs
-from wattcast.session import new_run_dir
+from wattcast.session import new_run_dir, shared_dir
 from wattcast.sources import store as ST
 from wattcast.sources.tables import RAW_TABLES, read_table
 
@@ -59,10 +60,13 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
-    """Record a monthly and a daily fit as one run (params, per-series metrics, outputs) and read it back."""
+    """Record a monthly and a daily fit as one run (params, per-series metrics, outputs) and read it back.
+
+    All runs share one log below the shared folder; ``registry.list_runs`` lists them.
+    """
     base = new_run_dir(spark, "runs")
     run_id = uuid.uuid4().hex[:12]
-    log_path = f"{base}/run_log"
+    log_path = f"{shared_dir(spark)}/run_log"
     daily = ST.write_models(model_jobs.fit_daily(spark, root), f"{base}/{run_id}/daily_models")
     monthly = ST.write_models(model_jobs.fit_monthly(spark, root), f"{base}/{run_id}/monthly_models")
     params = {f"daily.{k}": v for k, v in MD.DAILY_SPEC.default_params().items()}
@@ -78,40 +82,93 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     return RG.read_run(spark, log_path, run_id)
 
 
-def _register(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, str]:
-    base = new_run_dir(spark, "registry")
-    run_id = uuid.uuid4().hex[:12]
-    daily = f"{base}/{run_id}/daily_models"
-    monthly = f"{base}/{run_id}/monthly_models"
-    ST.write_models(model_jobs.fit_daily(spark, root), daily)
-    ST.write_models(model_jobs.fit_monthly(spark, root), monthly)
-    registry = spark.createDataFrame(
-        [("demand_daily", 1, run_id, "D", daily), ("demand_monthly", 1, run_id, "M", monthly)], RG.REGISTRY_SCHEMA
-    )
-    aliases = spark.createDataFrame(
-        [("demand_daily", "champion", 1), ("demand_monthly", "champion", 1)], RG.ALIAS_SCHEMA
-    )
-    registry = ST.write_table(registry, f"{base}/models")
-    aliases = ST.write_table(aliases, f"{base}/aliases")
-    return registry, aliases, run_id
-
-
-def resolve_model(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve the registered models by run, by name and version, and by alias."""
-    registry, aliases, run_id = _register(spark, root)
-    return (
-        RG.resolve(registry, aliases, run_id=run_id)
-        .unionByName(RG.resolve(registry, aliases, name="demand_monthly", version=1))
-        .unionByName(RG.resolve(registry, aliases, name="demand_daily", alias="champion"))
-    )
+GRAINS = {"D": ("demand_daily", MD.DAILY_SPEC), "M": ("demand_monthly", MD.MONTHLY_SPEC)}
+
+
+def _events(spark: SparkSession, root: str, grain: str) -> DataFrame | None:
+    return model_jobs.model_events(spark, root) if GRAINS[grain][1].holidays else None
 
 
-def batch_score(spark: SparkSession, root: str) -> DataFrame:
-    """Score the daily future frame with the stored daily model after a signature check."""
-    run = new_run_dir(spark, "batch_score")
-    training = model_jobs.daily_training_frame(spark, root)
-    models = ST.write_models(MD.fit_models(training, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root)),
-                             f"{run}/models")
-    expected = [c for c in RG.signature(training) if c[0] != "y"]
+def train_and_release(spark: SparkSession, root: str, grain: str, folder: str) -> tuple[DataFrame, list[str], str]:
+    """Fit all series of a grain and register one model per sector; returns the training table, the sectors and the run."""
+    run = new_run_dir(spark, "releases")
+    run_id = run.rsplit("-", 1)[-1]
+    name, spec = GRAINS[grain]
+    frames = {"D": model_jobs.daily_training_frame, "M": model_jobs.monthly_training_frame}
+    training = ST.write_table(frames[grain](spark, root), f"{run}/training")
+    fitted = ST.write_models(MD.fit_models(training, spec, KEYS, _events(spark, root, grain)), f"{run}/models")
+    sectors = sorted(r[0] for r in fitted.select("sector").distinct().collect())  # two kinds of customers
+    paths = {f"{name}/{sector}": f"{run}/sectors/{i}" for i, sector in enumerate(sectors)}
+    for sector, path in zip(sectors, paths.values(), strict=True):
+        ST.write_models(fitted.where(F.col("sector") == sector), path)
+    if paths:
+        RG.release(spark, folder, paths, run_id, grain, training)
+    return training, sectors, run_id
+
+
+def registry_dir(spark: SparkSession) -> str:
+    """The lasting registry below the shared folder."""
+    return f"{shared_dir(spark)}/model_registry"
+
+
+def resolve_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Resolve newly registered models by run, by name and version, and by alias."""
+    folder = folder or registry_dir(spark)
+    _, sectors, run_id = train_and_release(spark, root, "M", folder)
+    found = RG.resolve(spark, folder, run_id=run_id)
+    for sector in sectors:
+        name = f"demand_monthly/{sector}"
+        found = found.unionByName(RG.resolve(spark, folder, name, version=1)).unionByName(RG.resolve(spark, folder, name, alias="last"))
+    return found.drop("signature")
+
+
+def batch_score(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Score the daily future frame with the registered models after checking it against their signatures."""
+    folder = folder or registry_dir(spark)
+    _, sectors, _ = train_and_release(spark, root, "D", folder)
     inputs = calendar_jobs.future_frame_daily(spark, root)
-    return RG.batch_score(models, inputs, expected, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root))
+    events = _events(spark, root, "D")
+    scored = [
+        RG.load(spark, folder, f"demand_daily/{sector}").score(inputs.where(F.col("sector") == sector), MD.DAILY_SPEC, KEYS, events)
+        for sector in sectors
+    ]
+    return reduce(DataFrame.unionByName, scored) if scored else inputs.withColumn("yhat", F.lit(None).cast("double"))
+
+
+RELEASE_CHECK = "grain string, sector string, candidate string, version int, n_rows long, accepted boolean, n_scored long, problem string"
+
+
+def model_release(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Release new versions of all models and show which input tables they accept.
+
+    Each model is loaded by its alias and offered its own training rows as they are, with the columns
+    reversed, with one more column, without a regressor, and with that regressor as text.
+    """
+    folder = folder or registry_dir(spark)
+    checks = []
+    for grain, (name, spec) in GRAINS.items():
+        training, sectors, _ = train_and_release(spark, root, grain, folder)
+        column, events = {"D": "temperature", "M": "weekdays"}[grain], _events(spark, root, grain)
+        for sector in sectors:
+            rows = training.where(F.col("sector") == sector)
+            model = RG.load(spark, folder, f"{name}/{sector}")
+            candidates = {
+                "same": rows,
+                "reordered": rows.select(*reversed(rows.columns)),
+                "extra": rows.withColumn("remark", F.lit("")),
+                "missing": rows.drop(column),
+                "text": rows.withColumn(column, F.col(column).cast("string")),
+            }
+            for candidate, table in candidates.items():
+                problems = model.problems(table)
+                counted = table.agg(F.count("*").alias("n_rows"))
+                scored = F.lit(0).cast("long")
+                if not problems:
+                    counted = model.score(table, spec, KEYS, events).agg(F.count("*").alias("n_scored"), F.count("yhat")).join(counted)
+                    scored = F.col("n_scored")
+                checks.append(counted.select(
+                    F.lit(grain).alias("grain"), F.lit(sector).alias("sector"), F.lit(candidate).alias("candidate"),
+                    F.lit(model.version).alias("version"), "n_rows", F.lit(not problems).alias("accepted"), scored.alias("n_scored"),
+                    F.lit(next(iter(problems), None)).cast("string").alias("problem"),
+                ))
+    return reduce(DataFrame.unionByName, checks) if checks else spark.createDataFrame([], RELEASE_CHECK)

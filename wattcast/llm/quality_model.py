@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.llm.words import batch_slices, span_hashes, text_bytes, word_spans
-from wattcast.session import materialize
+from wattcast.session import broadcast_if_small, materialize
 
 VOCABULARY = 992
 SHAPES = 32
@@ -68,20 +68,31 @@ def _tokens(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.where(vocabulary[at] == words, at, VOCABULARY + shape), first
 
 
-def _pair_counts(trusted: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """How often each pair of tokens follows one another in a text."""
+def _token_rows(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """``doc_id, tokens`` with two bytes per word: far less to shuffle than the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in batch_slices(whole, "text", 4 << 20):
-                tokens, first = _tokens(batch.column(0), vocabulary)
-                last = np.zeros(len(tokens) + 1, bool)
-                last[first] = True
-                follows = ~last[1:-1] if len(tokens) else np.zeros(0, bool)
-                pairs, counts = np.unique((tokens[:-1] * TOKENS + tokens[1:])[follows], return_counts=True)
+            for batch in batch_slices(whole, "text"):
+                tokens, first = _tokens(batch.column(1), vocabulary)
+                buffers = [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(tokens.astype("<u2").tobytes())]
+                packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)
+                yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["doc_id", "tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens binary")
+
+
+def _pair_counts(token_rows: DataFrame) -> DataFrame:
+    """How often each pair of tokens follows one another in a text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                texts = [np.frombuffer(x, "<u2").astype(np.int64) for x in batch.column(0).slice(at, 1000).to_pylist()]
+                pairs, counts = np.unique(np.concatenate([t[:-1] * TOKENS + t[1:] for t in texts]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs // TOKENS), pa.array(pairs % TOKENS), pa.array(counts)], ["u", "v", "n"])
 
-    return trusted.select("text").mapInArrow(run, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
+    return token_rows.select("tokens").mapInArrow(run, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -150,10 +161,11 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) ->
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    trusted_ids = trusted_ids.select("doc_id").distinct()
+    trusted_ids = materialize(trusted_ids.select("doc_id").distinct())
     vocabulary = _frequent_words(docs)
-    training = docs.select("doc_id", "text").join(trusted_ids.where(~held_out), "doc_id", "left_semi")
-    scored = materialize(perplexities(docs, vocabulary, *kneser_ney(_pair_counts(training, vocabulary))))
+    counted = broadcast_if_small(trusted_ids.where(~held_out))
+    training = _token_rows(docs.where(~held_out), vocabulary).join(counted, "doc_id", "left_semi")
+    scored = materialize(perplexities(docs, vocabulary, *kneser_ney(_pair_counts(training))))
     known = scored.join(trusted_ids.where(held_out), "doc_id", "left_semi")
     at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
     by_language = known.groupBy("lang").agg(at).where("threshold is not null")

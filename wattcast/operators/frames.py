@@ -136,7 +136,11 @@ def training_frame_daily(
     with_regimes: bool = True,
 ) -> DataFrame:
     """Daily demand inner-joined with observed weather of its area, weekend daylight, regimes."""
-    feats, spliced = weather_features(weather_obs, weather_normals, daylight)
+    return _training_rows(demand, weather_features(weather_obs, weather_normals, daylight), with_regimes)
+
+
+def _training_rows(demand: DataFrame, weather: tuple[DataFrame, DataFrame], with_regimes: bool = True) -> DataFrame:
+    feats, spliced = weather
     rows = W.with_weather_area(demand.select("ds", "area_code", "sector", "y"), spliced)
     j = rows.join(feats.where(F.col("source") == "observed"), ["weather_area", "ds"])
     extra = regime_columns(F.col("ds")) if with_regimes else []
@@ -148,13 +152,29 @@ def future_frame_daily(
     horizon_days: int = DAILY_HORIZON_DAYS, with_regimes: bool = True,
 ) -> DataFrame:
     """Daily spine over history and horizon with spliced weather, weekend daylight, regimes."""
-    feats, spliced = weather_features(weather_obs, weather_normals, daylight)
+    return _future_rows(demand, weather_features(weather_obs, weather_normals, daylight), horizon_days, with_regimes)
+
+
+def _future_rows(
+    demand: DataFrame, weather: tuple[DataFrame, DataFrame], horizon_days: int = DAILY_HORIZON_DAYS, with_regimes: bool = True
+) -> DataFrame:
+    feats, spliced = weather
     spine = W.with_weather_area(daily_spine(demand, horizon_days).select("ds", "area_code", "sector"), spliced)
     j = spine.join(feats.drop("source"), ["weather_area", "ds"], "left")
     extra = regime_columns(F.col("ds")) if with_regimes else []
     return j.select("ds", "area_code", "sector", *WEATHER_REGRESSORS, *extra)
 
 
+def daily_frames(
+    demand: DataFrame, weather_obs: DataFrame, weather_normals: DataFrame, daylight: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The daily training and future frames over one cleaned demand table and one weather table.
+
+    Both inputs are written once, so a job that fits and predicts scans the raw tables once.
+    """
+    demand = materialize(demand.select("ds", "area_code", "sector", "y"))
+    weather = weather_features(weather_obs, weather_normals, daylight)
+    return _training_rows(demand, weather), _future_rows(demand, weather)
 
 
 # DuckDB statements over the raw tables stating what the frames above return.

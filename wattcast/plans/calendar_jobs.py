@@ -120,3 +120,11 @@ def future_frame_daily(spark: SparkSession, root: str) -> DataFrame:
         D.demand_daily(read_table(spark, root, "area_demand")), read_table(spark, root, "weather_obs"),
         read_table(spark, root, "weather_normals"), read_table(spark, root, "daylight"),
     )
+
+
+def daily_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Training and future frame of one daily job; the raw tables are scanned once for both."""
+    return FR.daily_frames(
+        D.demand_daily(read_table(spark, root, "area_demand")), read_table(spark, root, "weather_obs"),
+        read_table(spark, root, "weather_normals"), read_table(spark, root, "daylight"),
+    )

@@ -76,8 +76,9 @@ def holiday_features(spark: SparkSession, root: str) -> DataFrame:
     return X.holiday_features(days, event_days(spark, root))
 
 
-def fit_daily(spark: SparkSession, root: str) -> DataFrame:
-    return MD.fit_models(daily_training_frame(spark, root), MD.DAILY_SPEC, event_days=model_events(spark, root))
+def fit_daily(spark: SparkSession, root: str, frame: DataFrame | None = None) -> DataFrame:
+    frame = frame if frame is not None else daily_training_frame(spark, root)
+    return MD.fit_models(frame, MD.DAILY_SPEC, event_days=model_events(spark, root))
 
 
 def fit_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -86,8 +87,13 @@ def fit_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit every daily series and write the model table; returns the written table."""
+    return write_daily_models(spark, root)
+
+
+def write_daily_models(spark: SparkSession, root: str, frame: DataFrame | None = None) -> DataFrame:
+    """The written daily models, fitted on ``frame`` or on the folder's own training frame."""
     path = f"{new_run_dir(spark, 'daily_models')}/models"
-    return ST.write_models(fit_daily(spark, root), path)
+    return ST.write_models(fit_daily(spark, root, frame), path)
 
 
 def monthly_model_training(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +111,8 @@ def predict_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_components(spark: SparkSession, root: str) -> DataFrame:
-    models = daily_model_training(spark, root)
-    future = calendar_jobs.future_frame_daily(spark, root)
+    history, future = calendar_jobs.daily_frames(spark, root)
+    models = write_daily_models(spark, root, history)
     return MD.predict_components(models, future, MD.DAILY_SPEC, event_days=model_events(spark, root))
 
 

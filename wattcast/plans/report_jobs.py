@@ -27,10 +27,11 @@ def calendar_holiday_names(spark: SparkSession, root: str) -> list[str]:
     return sorted(r["holiday"] for r in names)
 
 
-def daily_full(spark: SparkSession, root: str, models: DataFrame | None = None) -> DataFrame:
-    models = models if models is not None else model_jobs.daily_model_training(spark, root)
-    history = model_jobs.daily_training_frame(spark, root)
-    future = calendar_jobs.future_frame_daily(spark, root)
+def daily_full(spark: SparkSession, root: str, models: DataFrame | None = None,
+               frames: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The full daily forecast; ``frames`` are the training and future frame if the caller has them."""
+    history, future = frames or calendar_jobs.daily_frames(spark, root)
+    models = models if models is not None else model_jobs.write_daily_models(spark, root, history)
     return R.full_forecast_daily(
         models, history, future, KEYS, model_jobs.model_events(spark, root), calendar_holiday_names(spark, root)
     )
@@ -91,8 +92,9 @@ def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def significant_changepoints(spark: SparkSession, root: str) -> DataFrame:
-    models = model_jobs.daily_model_training(spark, root)
-    return R.significant_changepoints(models, daily_full(spark, root, models), KEYS)
+    frames = calendar_jobs.daily_frames(spark, root)
+    models = model_jobs.write_daily_models(spark, root, frames[0])
+    return R.significant_changepoints(models, daily_full(spark, root, models, frames), KEYS)
 
 
 def residual_slices(spark: SparkSession, root: str, start: dt.date = dt.date(2022, 1, 1)) -> DataFrame:
@@ -109,8 +111,8 @@ def backcast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_holiday_correction(spark: SparkSession, root: str) -> DataFrame:
-    models = model_jobs.daily_model_training(spark, root)
-    future = calendar_jobs.future_frame_daily(spark, root)
+    history, future = calendar_jobs.daily_frames(spark, root)
+    models = model_jobs.write_daily_models(spark, root, history)
     pred = MD.predict_components(models, future, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root),
                                  lockdown_pattern=R.LOCKDOWN_PATTERN)
     return R.weather_holiday_correction(pred, KEYS)
@@ -134,12 +136,13 @@ def daily_forecast_run(spark: SparkSession, root: str) -> DataFrame:
 
     run = new_run_dir(spark, "daily_forecast")
     run_id = run.rsplit("-", 1)[-1]
-    features = ST.write_partitioned(model_jobs.daily_training_frame(spark, root), f"{run}/features", ["sector"])
+    history, future = calendar_jobs.daily_frames(spark, root)
+    features = ST.write_partitioned(history, f"{run}/features", ["sector"])
     ST.append_profile(spark, features, "daily_training", f"{run}/profile")
     models = ST.write_models(
         MD.fit_models(features, MD.DAILY_SPEC, KEYS, model_jobs.model_events(spark, root)), f"{run}/models"
     )
-    full = ST.write_partitioned(daily_full(spark, root, models), f"{run}/full_forecast", ["sector"])
+    full = ST.write_partitioned(daily_full(spark, root, models, (features, future)), f"{run}/full_forecast", ["sector"])
     names = calendar_holiday_names(spark, root)
     by_date = C.holidays_by_date(C.holiday_calendar(read_table(spark, root, "event_calendar")))
     reduced = ST.write_partitioned(R.reduced_forecast_daily(full, KEYS, names, by_date), f"{run}/reduced_forecast",

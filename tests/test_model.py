@@ -113,3 +113,34 @@ def test_inline_prediction_equals_long_design_rows(spark):
     j = inline.join(brute, "ds").toPandas()
     assert len(j) == 90
     assert np.allclose(j["multiplicative_terms"], j["b"], atol=1e-10)
+
+
+def test_design_matrix_equals_long_design_rows(spark):
+    from pyspark.sql import functions as F
+
+    # Days with and without a switched-on flag; one invented event.
+    frame = _series_frame(spark, n_days=40).withColumn("weekly_new_normal", F.col("ds") >= dt.date(2022, 3, 20))
+    events = spark.createDataFrame([(dt.date(2022, 3, 10), "made_up_fair", 0, "made_up_fair")],
+                                   "day date, holiday string, offset bigint, feature string")
+    spec = MD.ModelSpec(grain="D", regressors=("temperature",), holidays=True, seasonalities=(
+        MD.Seasonality("weekly", 7.0, 2), MD.Seasonality("weekly_new_normal", 7.0, 1, "weekly_new_normal"),
+        MD.Seasonality("never", 30.0, 1, "weekly_covid_addition")))
+    long = MD.design_rows(frame, spec, MD.SERIES_KEYS, events).toPandas()
+    want = long.pivot(index="ds", columns="feature", values="value").fillna(0.0)
+    days = frame.toPandas().sort_values("ds")
+    fair = days["ds"] == dt.date(2022, 3, 10)
+    days["_features"] = days["_holidays"] = [["made_up_fair"] if f else None for f in fair]
+    X, meta = MD._design_matrix(days, spec, ["temperature"])
+    assert set(meta.index) == set(want.columns)
+    assert np.allclose(pd.DataFrame(X, columns=meta.index)[want.columns], want, atol=1e-12)
+    kinds = long.drop_duplicates("feature").set_index("feature")[["kind", "component", "prior_key"]]
+    assert meta.loc[kinds.index].equals(kinds)
+
+
+def test_days_without_a_regressor_or_target_are_left_out_of_the_fit(spark):
+    from pyspark.sql import functions as F
+
+    frame = _series_frame(spark, n_days=60)
+    gap = F.col("ds") == dt.date(2022, 3, 5)
+    frame = frame.withColumn("hdd", F.when(~gap, F.col("hdd"))).withColumn("y", F.when(F.col("ds") != dt.date(2022, 3, 9), F.col("y")))
+    assert MD.fit_models(frame.union(frame), SPEC).select("n_obs", "status").first() == (58, "ok")

@@ -4,9 +4,10 @@
   sparse table ``(group.., ds, feature, kind, component, prior_key, value)``: Fourier
   terms from ``ds``, holiday indicators from a broadcast event-day table (bounded by the
   calendar, not by the data) and raw regressor values.
-* ``fit_models`` shuffles those rows by group (series, or series x fold x trial) and runs
-  the numpy MAP solver once per group with ``applyInPandas``. The result is the model
-  table: one row per group, with changepoints and terms as arrays of structs.
+* ``fit_models`` shuffles the frame's rows by group (series, or series x fold x trial), one
+  narrow row per day, and runs the numpy MAP solver once per group with ``applyInPandas``,
+  which builds the same design as a matrix. The result is the model table: one row per
+  group, with changepoints and terms as arrays of structs.
 * ``predict`` stays in the JVM: the trend is an ``aggregate`` over the changepoint array
   and the components are a join of design rows with the terms, summed per component.
 """
@@ -118,8 +119,7 @@ def days_since_epoch(ds: Column) -> Column:
 
 ITEM_TYPE = "struct<feature:string,kind:tinyint,component:string,omega:double,is_sin:boolean,active:boolean,value:double>"
 # Kinds of design rows as small codes, so the wide rows carry one short string (the feature).
-KIND_CODES = {"y": 0, "seasonality": 1, "holiday": 2, "regressor": 3}
-KIND_NAMES = {v: k for k, v in KIND_CODES.items()}
+KIND_CODES = {"seasonality": 1, "holiday": 2, "regressor": 3}
 PRIOR_KEYS = {"seasonality": "seasonality_prior_scale", "holiday": "holidays_prior_scale"}
 HOLIDAY_LIST_TYPE = "array<struct<feature:string,holiday:string>>"
 
@@ -143,13 +143,12 @@ def _item(feature, kind: str, component=None, value=None, omega=None, is_sin=Non
     )
 
 
-def design_items(spec: ModelSpec, with_y: bool = False) -> Column:
+def design_items(spec: ModelSpec) -> Column:
     """All design terms of one frame row as one array, so a single explode builds the rows.
 
     Fourier terms carry their frequency and are evaluated after the explode; holiday terms
     come from the row's ``_hol`` list (joined by day); regressor terms carry the raw value
-    and are kept only for the sectors whose model uses them. With ``with_y`` the row's
-    target is one more item of kind 'y'.
+    and are kept only for the sectors whose model uses them.
     """
     parts = []
     items = []
@@ -165,8 +164,6 @@ def design_items(spec: ModelSpec, with_y: bool = False) -> Column:
             sectors = [sec for sec, names in spec.regressors.items() if r in names]
             item = F.when(F.col("sector").isin(sectors), item)
         items.append(item)
-    if with_y:
-        items.append(_item(None, "y", value=F.col("y")))
     if items:
         parts.append(F.array(*items).cast(f"array<{ITEM_TYPE}>"))
     if spec.holidays:
@@ -182,17 +179,6 @@ def _with_holidays(frame: DataFrame, spec: ModelSpec, event_days: DataFrame | No
     return frame.withColumn("_hol", F.lit(None).cast(HOLIDAY_LIST_TYPE))
 
 
-def _explode_items(frame: DataFrame, spec: ModelSpec, group: list[str], extra: list[str], with_y: bool) -> DataFrame:
-    """``(group.., ds, extra.., feature, kind code, component, value)``; component only for holidays."""
-    x = frame.select(*group, "ds", *extra, F.explode(design_items(spec, with_y)).alias("d")).where(
-        F.col("d").isNotNull() & F.coalesce(F.col("d.active"), F.lit(True))
-    )
-    arg = F.col("d.omega") * days_since_epoch(F.col("ds"))
-    value = F.when(F.col("d.kind") == KIND_CODES["seasonality"],
-                   F.when(F.col("d.is_sin"), F.sin(arg)).otherwise(F.cos(arg))).otherwise(F.col("d.value"))
-    return x.select(*group, "ds", *extra, "d.feature", "d.kind", "d.component", value.alias("value"))
-
-
 def design_rows(frame: DataFrame, spec: ModelSpec, group: list[str], event_days: DataFrame | None = None) -> DataFrame:
     """Long design rows ``(group.., ds, feature, kind, component, prior_key, value)`` of a frame.
 
@@ -200,7 +186,12 @@ def design_rows(frame: DataFrame, spec: ModelSpec, group: list[str], event_days:
     left out (sparse). Regressor rows keep every value (zeros and nulls too): the fit needs
     zeros to tell binary columns apart, and a null regressor makes that day unusable.
     """
-    x = _explode_items(_with_holidays(frame, spec, event_days), spec, group, [], with_y=False)
+    items = _with_holidays(frame, spec, event_days).select(*group, "ds", F.explode(design_items(spec)).alias("d"))
+    items = items.where(F.col("d").isNotNull() & F.coalesce(F.col("d.active"), F.lit(True)))
+    arg = F.col("d.omega") * days_since_epoch(F.col("ds"))
+    value = F.when(F.col("d.kind") == KIND_CODES["seasonality"],
+                   F.when(F.col("d.is_sin"), F.sin(arg)).otherwise(F.cos(arg))).otherwise(F.col("d.value"))
+    x = items.select(*group, "ds", "d.feature", "d.kind", "d.component", value.alias("value"))
     kind = F.col("kind")
     seasonality = F.regexp_replace(F.col("feature"), "_(sin|cos)[0-9]+$", "")
     return x.select(
@@ -264,35 +255,48 @@ def _is_binary(v: np.ndarray) -> bool:
     return bool(np.all((v == 0) | (v == 1)))
 
 
-def _term_meta(first_rows: pd.DataFrame) -> pd.DataFrame:
-    """kind, component and prior key of each feature from its kind code and name."""
-    kinds = first_rows["kind"].map(KIND_NAMES)
-    feature = first_rows["feature"]
-    component = np.where(kinds == "seasonality", feature.str.replace(r"_(sin|cos)[0-9]+$", "", regex=True),
-                         np.where(kinds == "holiday", first_rows["component"], feature))
-    prior_key = np.where(kinds == "regressor", feature, kinds.map(PRIOR_KEYS))
-    return pd.DataFrame({"kind": kinds.to_numpy(), "component": component, "prior_key": prior_key},
-                        index=feature.to_numpy())
+def _design_matrix(obs: pd.DataFrame, spec: ModelSpec, regressors: list[str]) -> tuple[np.ndarray, pd.DataFrame]:
+    """The design of one group's days and the kind, component and prior key of its columns.
 
-
-def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints: int, seasonalities) -> pd.DataFrame:
-    """One model row from one group's long rows (y rows have a null feature)."""
+    Seasonalities that are never on and holidays outside these days have no column.
+    """
+    days = (pd.to_datetime(obs["ds"]) - pd.Timestamp(0)).dt.days.to_numpy(float)
+    columns: dict[str, np.ndarray] = {}
+    meta: dict[str, tuple[str, str, str]] = {}
+    for s in spec.seasonalities:
+        on = np.ones(len(obs)) if s.condition is None else obs[s.condition].eq(True).to_numpy(float)
+        if not on.any():
+            continue
+        for n in range(1, s.order + 1):
+            for label, wave in (("sin", np.sin), ("cos", np.cos)):
+                feature = f"{s.name}_{label}{n}"
+                columns[feature] = on * wave(2.0 * math.pi * n / s.period * days)
+                meta[feature] = ("seasonality", s.name, PRIOR_KEYS["seasonality"])
+    for r in regressors:
+        columns[r] = obs[r].to_numpy(float)
+        meta[r] = ("regressor", r, r)
+    for i, (features, holidays) in enumerate(zip(obs["_features"], obs["_holidays"], strict=True)):
+        for feature, holiday in zip(features, holidays, strict=True) if features is not None else ():
+            columns.setdefault(feature, np.zeros(len(obs)))[i] = 1.0
+            meta.setdefault(feature, ("holiday", holiday, PRIOR_KEYS["holiday"]))
+    X = np.column_stack(list(columns.values())) if columns else np.zeros((len(obs), 0))
+    return X, pd.DataFrame.from_dict(meta, orient="index", columns=["kind", "component", "prior_key"])
+
+
+def _fit_group(pdf: pd.DataFrame, group: list[str], spec: ModelSpec) -> pd.DataFrame:
+    """One model row from one group's days."""
     first = pdf.iloc[0]
-    is_y = (pdf["kind"] == KIND_CODES["y"]).to_numpy()
-    given = pdf.loc[is_y, "params"].dropna()
-    params = dict(given.iloc[0]) if len(given) else {}
-    base = {g: first[g] for g in group}
-    obs = pdf.loc[is_y, ["ds", "value"]].rename(columns={"value": "y"}).dropna().drop_duplicates("ds").sort_values("ds")
-    feats = pdf[~is_y]
-    out = dict(base, grain=grain, start=None, t_scale_days=None, y_scale=None, k_init=None, m_init=None, k=None, m=None, sigma_obs=None,
-               changepoints=[], terms=[], seasonalities=seasonalities, params=params, n_obs=len(obs),
-               objective=None, iterations=0, status="ok")
+    params = dict(first["params"])
+    seasonalities = [{"name": s.name, "period": float(s.period), "order": int(s.order), "condition": s.condition}
+                     for s in spec.seasonalities]
+    regressors = spec.all_regressors()
+    if isinstance(spec.regressors, dict):
+        regressors = [r for r in regressors if r in spec.regressors.get(first["sector"], ())]
     # Days whose regressors are missing cannot be fitted; they are left out.
-    reg = feats[feats["kind"] == KIND_CODES["regressor"]]
-    bad = set(reg.loc[reg["value"].isna(), "ds"])
-    if bad:
-        obs = obs[~obs["ds"].isin(bad)]
-    out["n_obs"] = len(obs)
+    obs = pdf.dropna(subset=["y", *regressors]).drop_duplicates("ds").sort_values("ds")
+    out = dict({g: first[g] for g in group}, grain=spec.grain, start=None, t_scale_days=None, y_scale=None, k_init=None,
+               m_init=None, k=None, m=None, sigma_obs=None, changepoints=[], terms=[], seasonalities=seasonalities,
+               params=params, n_obs=len(obs), objective=None, iterations=0, status="ok")
     if len(obs) < 2:
         out["status"] = "too_few_rows"
         return pd.DataFrame([out])
@@ -306,13 +310,8 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints:
         out["status"] = "zero_series"
         return pd.DataFrame([out])
     ys = y / y_scale
-    feats = feats[feats["ds"].isin(set(obs["ds"]))]
-    meta = _term_meta(feats.drop_duplicates("feature"))
+    X, meta = _design_matrix(obs, spec, regressors)
     names = list(meta.index)
-    col = {n: i for i, n in enumerate(names)}
-    row = {d: i for i, d in enumerate(obs["ds"])}
-    X = np.zeros((len(obs), len(names)))
-    X[feats["ds"].map(row).to_numpy(), feats["feature"].map(col).to_numpy()] = feats["value"].to_numpy(float)
     mus = np.zeros(len(names))
     stds = np.ones(len(names))
     for j, n in enumerate(names):
@@ -325,7 +324,7 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], grain: str, n_changepoints:
     priors = np.array([params.get(meta.at[n, "prior_key"], params.get("holidays_prior_scale", 10.0)) for n in names], float)
     cpr = float(params.get("changepoint_range", 0.8))
     tau = float(params.get("changepoint_prior_scale", 0.05))
-    rows = changepoint_rows(len(obs), cpr, n_changepoints)
+    rows = changepoint_rows(len(obs), cpr, spec.n_changepoints)
     cp_t = t[rows]
     k, m, delta, beta, sigma, f, it, converged = fit_map(ys, t, X, cp_t, tau, priors)
     cp_ds = pd.to_datetime(obs["ds"].to_numpy()[rows]) if len(rows) else []
@@ -355,9 +354,8 @@ def fit_models(
     """Fit one model per group of ``frame`` (rows with non-null y) and return the model table.
 
     ``params`` optionally holds per-group trial parameters ``(group.., params map)``;
-    otherwise the spec's defaults apply to every group. The narrow frame is shuffled by
-    group once; the design rows are then built inside each partition (a broadcast join and
-    one explode keep the partitioning), so the wide rows never cross the network.
+    otherwise the spec's defaults apply to every group. The frame is shuffled by group once
+    and reaches the solver as one row per day: target, regressors, flags and the day's holidays.
     """
     group = list(group or SERIES_KEYS)
     train = frame.where(F.col("y").isNotNull())
@@ -377,18 +375,19 @@ def fit_models(
     # several partitions per core even out the hashing of few, equally heavy groups.
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
     train = train.repartition(n, *group)
-    rows = _explode_items(_with_holidays(train, spec, event_days), spec, group, ["params"], with_y=True)
-    # The trial parameters travel once per group, on the target rows.
-    rows = rows.withColumn("params", F.when(F.col("kind") == KIND_CODES["y"], F.col("params")))
+    inputs = [F.col(r).cast("double").alias(r) for r in spec.all_regressors()]
+    flags = dict.fromkeys(s.condition for s in spec.seasonalities if s.condition)
+    sector = ["sector"] if isinstance(spec.regressors, dict) and "sector" not in group else []
+    rows = _with_holidays(train, spec, event_days).select(
+        *group, *sector, "ds", "params", F.col("y").cast("double").alias("y"), *inputs, *flags,
+        F.col("_hol.feature").alias("_features"), F.col("_hol.holiday").alias("_holidays"),
+    )
     group_fields = [f for f in frame.schema.fields if f.name in group]
     group_fields = sorted(group_fields, key=lambda f: group.index(f.name))
     schema = model_schema(group_fields)
-    seas = [{"name": s.name, "period": float(s.period), "order": int(s.order), "condition": s.condition}
-            for s in spec.seasonalities]
-    grain, ncp = spec.grain, spec.n_changepoints
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(pdf, group, grain, ncp, seas)
+        return _fit_group(pdf, group, spec)
 
     return rows.groupBy(*group).applyInPandas(kernel, schema)
 

@@ -492,13 +492,15 @@ def predict_trend(models: DataFrame, frame: DataFrame, group: list[str] | None =
 
 
 def predict_components(models: DataFrame, frame: DataFrame, spec: ModelSpec, group: list[str] | None = None,
-                       event_days: DataFrame | None = None, lockdown_pattern: str | None = None) -> DataFrame:
+                       event_days: DataFrame | None = None, lockdown_pattern: str | None = None,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Wide point forecast: trend, each seasonality and regressor effect, holidays, totals, yhat.
 
     Effects are relative (multiplicative): ``yhat = trend * (1 + multiplicative_terms)``.
     A day missing a regressor its model uses gets null effects and a null ``yhat``.
     ``lockdown_pattern`` adds ``lockdown``: the summed effect of holidays whose name
-    contains it.
+    contains it. ``carry`` names frame columns to return first, such as the member of an ensemble
+    whose rows share their series' model.
     """
     group = list(group or SERIES_KEYS)
     j = _joined(models, frame, spec, group, event_days)
@@ -509,7 +511,7 @@ def predict_components(models: DataFrame, frame: DataFrame, spec: ModelSpec, gro
     t = F.coalesce(time_index(F.col("ds")), F.lit(0.0))
     seas = {s.name: seasonality_effect(s, F.col("ds")) for s in spec.seasonalities}
     reg = {r: regressor_effect(r) for r in regs}
-    cols = [*group, "ds", t.alias("t"), (F.col("y_scale") * trend_expr(t)).alias("trend")]
+    cols = [*carry, *group, "ds", t.alias("t"), (F.col("y_scale") * trend_expr(t)).alias("trend")]
     cols += [e.alias(name) for name, e in seas.items()]
     cols += [e.alias(name) for name, e in reg.items()]
     cols += [_holiday_sum().alias("holidays"), missing.alias("_missing")]
@@ -524,7 +526,7 @@ def predict_components(models: DataFrame, frame: DataFrame, spec: ModelSpec, gro
     for name in [*seas, *reg]:
         mult = mult + F.col(name)
     mult = mult + F.col("holidays")
-    out = [*group, "ds", "t", "trend", *[F.when(ok, F.col(c)).alias(c) for c in [*seas, *reg]], "holidays",
+    out = [*carry, *group, "ds", "t", "trend", *[F.when(ok, F.col(c)).alias(c) for c in [*seas, *reg]], "holidays",
            F.when(ok, reg_total).alias("extra_regressors_multiplicative"),
            F.when(ok, mult).alias("multiplicative_terms"), F.lit(0.0).alias("additive_terms"),
            (F.col("trend") * (F.lit(1.0) + F.when(ok, mult))).alias("yhat")]

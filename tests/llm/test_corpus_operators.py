@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -264,12 +265,47 @@ def test_trusted_prose_is_told_from_noise(spark, empty):
     assert quality_model.classify(empty, trusted).count() == 0
 
 
-def test_pair_probabilities_sum_to_one(spark):
-    rng = np.random.default_rng(2)
-    pairs = [(int(u), int(v), int(n)) for u in range(30) for v, n in zip(rng.permutation(40)[:9], rng.integers(1, 9, 9), strict=True)]
-    table, single = quality_model.kneser_ney(spark.createDataFrame(pairs, "u long, v long, n long"))
-    assert np.allclose(np.exp(table.astype(float)).sum(axis=1), 1, atol=1e-3)
-    assert np.isclose(np.exp(single.astype(float)).sum(), 1, atol=1e-3)
+def test_log_probabilities_equal_a_plain_model_that_sums_to_one(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("abcdefghij", range(1, 11), k=rng.randint(1, 9))) for _ in range(60)]
+    padded = lambda text: ["<", "<", *text.split(), ">"]
+    levels = {3: Counter(tuple(w[i : i + 3]) for w in map(padded, texts) for i in range(len(w) - 2))}
+    for k in (2, 1):
+        levels[k] = Counter(s[1:] for s in levels[k + 1])
+    taken = {}
+    for k, counts in levels.items():
+        n = Counter(counts.values())
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] + n[2] else 0.5
+        taken[k] = [min(max(j - (j + 1) * y * n[j + 1] / n[j] if n[j] and n[j + 1] else 0.5 * j, 0.05), j) for j in (1, 2, 3)]
+
+    def p(*seen):
+        k = len(seen)
+        same = {s: n for s, n in levels[k].items() if s[:-1] == seen[:-1]}
+        lower = p(*seen[1:]) if k > 1 else 1 / (len(same) + 1)
+        if not same:
+            return lower
+        left = sum(taken[k][min(n, 3) - 1] for n in same.values())
+        own = same[seen] - taken[k][min(same[seen], 3) - 1] if seen in same else 0
+        return (own + left * lower) / sum(same.values())
+
+    for context in (("<", "<"), ("<", "j"), ("i", "j"), ("a", "a"), ("j", "new")):
+        assert np.isclose(sum(p(*context, w) for w in [*"abcdefghij", ">", "new"]), 1)
+    asked = [*texts[:20], "new", "j new j i", "a a a a b", texts[0]]
+    docs = spark.createDataFrame([(i % 23, "en", t) for i, t in enumerate(asked)], "doc_id long, lang string, text string")
+    model = quality_model.kneser_ney(quality_model.sequence_counts(docs.sparkSession.createDataFrame([(t,) for t in texts], "text string")))
+    rows = quality_model.log_probabilities(docs, *model).collect()
+    want = [(i % 23, sum(np.log(p(*w[j : j + 3])) for j in range(len(w) - 2))) for i, w in enumerate(map(padded, asked))]
+    assert len(rows) == len(want) and np.allclose(sorted((r.doc_id, r.log_p) for r in rows), sorted(want))
+
+
+def test_rare_words_count_in_the_perplexity(spark):
+    """Texts of equally shaped words differ only by which rare words they use."""
+    rng = random.Random(4)
+    kinds = [["".join(rng.choices(letters, k=5)) for _ in range(3000)] for letters in ("abcdefgh", "stuvwxyz")]
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=80)), "en") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = [r.doc_id % 2 for r in quality_model.classify(docs, docs.where("doc_id % 4 = 0")).where("kept").collect()]
+    assert kept.count(0) >= 475 and kept.count(1) == 0
 
 
 def test_every_stage_of_the_pipeline_takes_odd_rows(spark, docs, tmp_path):

@@ -1,10 +1,13 @@
 """A quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of word pairs, counted over all trusted
-documents. Its vocabulary is the corpus's ``VOCABULARY`` most frequent words; every other word is
-one of a few shapes (length, digits, symbols, capitals), so the table of pair probabilities has a
-proven size and any corpus can be scored where it lies. Counts, continuation counts and discounts
-are aggregated and joined in Spark, sharded by their words.
+The model is an interpolated modified Kneser-Ney model of up to ``ORDER`` successive words. Every
+word of the trusted documents has its own counts; a word they never use gets the probability left
+for unknown words. Counts, continuation counts and discounts are aggregated and joined in Spark,
+sharded by the hashes of the word sequences.
+
+The log probability of a text is a sum over the word sequences in it: each sequence of the model
+carries one weight, which holds what it adds to the estimate of its shorter forms. Texts are thus
+scored by one join of weights with the distinct sequences of each slice of the input.
 
 A fifth of the trusted documents is held out of the counts. In each language the ``quantile`` of
 their perplexities is the threshold; documents above it are rejected. A language without held-out
@@ -21,78 +24,59 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattcast.llm.words import batch_slices, span_hashes, text_bytes, word_spans
+from wattcast.llm.words import batch_slices, text_bytes, window_hashes, word_hashes
 from wattcast.session import broadcast_if_small, materialize
 
-VOCABULARY = 992
-SHAPES = 32
-TOKENS = VOCABULARY + SHAPES
-_SYMBOL = np.zeros(256, bool)
-_SYMBOL[np.frombuffer(b"#$%&*+/<=>@\\\\^_`{|}~", np.uint8)] = True
-_CAPITAL = np.zeros(256, bool)
-_CAPITAL[65:91] = True
+ORDER = 3
+START, END = np.uint64(1), np.uint64(2)
+SLICE = 8 << 20  # bytes of text whose equal sequences become one row
 
 
-def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, sorted."""
+def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of all texts with words, each between start marks and an end mark.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in batch_slices(whole, "text"):
-                data, offsets = text_bytes(batch.column(0))
-                starts, ends, _ = word_spans(data, offsets)
-                found, counts = np.unique(span_hashes(data, starts, ends), return_counts=True)
-                often = counts > 1
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return np.sort(counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()["word"].to_numpy(np.int64).view(np.uint64))
-
-
-def _tokens(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token of every word (its place in the vocabulary, or its shape) and each text's first word."""
-    data, offsets = text_bytes(texts)
-    starts, ends, first = word_spans(data, offsets)
-    inside = lambda kind: np.diff(np.concatenate(([0], np.cumsum(kind[data])))[np.stack((starts, ends))], axis=0)[0]
-    digit = np.zeros(256, bool)
-    digit[48:58] = True
-    size = ends - starts
-    shape = np.minimum(size // 6, 3) + 4 * (inside(digit) > 0) + 8 * (inside(_SYMBOL) > 0) + 16 * (inside(_CAPITAL) > 1)
-    if not len(vocabulary):
-        return VOCABULARY + shape, first
-    words = span_hashes(data, starts, ends)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words, at, VOCABULARY + shape), first
-
-
-def _token_rows(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """``doc_id, tokens`` with two bytes per word: far less to shuffle than the texts."""
+    Also the text of every entry, and its place in that text.
+    """
+    words, _, _, first = word_hashes(*text_bytes(texts))
+    n = np.diff(first)
+    used = np.flatnonzero(n)
+    size = n[used] + ORDER
+    begin = np.cumsum(size) - size
+    tokens = np.full(size.sum(), START, np.uint64)
+    tokens[np.arange(len(words)) + np.repeat(np.arange(len(used)) * ORDER + ORDER - 1, n[used])] = words
+    tokens[begin + size - 1] = END
+    return tokens, np.repeat(used, size), np.arange(len(tokens)) - np.repeat(begin, size)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in batch_slices(whole, "text"):
-                tokens, first = _tokens(batch.column(1), vocabulary)
-                buffers = [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(tokens.astype("<u2").tobytes())]
-                packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)
-                yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["doc_id", "tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens binary")
+def _names(k: int) -> list[str]:
+    """Columns of a sequence of ``k`` words: its last words and, of those, all but the very last."""
+    return [name for j in range(k, 0, -1) for name in ([f"last{j}", f"context{j}"] if j > 1 else ["last1"])]
 
 
-def _pair_counts(token_rows: DataFrame) -> DataFrame:
-    """How often each pair of tokens follows one another in a text."""
+def sequence_counts(docs: DataFrame) -> DataFrame:
+    """How often each sequence of ``ORDER`` words occurs, with the hashes of its shorter forms."""
+    names = _names(ORDER)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                texts = [np.frombuffer(x, "<u2").astype(np.int64) for x in batch.column(0).slice(at, 1000).to_pylist()]
-                pairs, counts = np.unique(np.concatenate([t[:-1] * TOKENS + t[1:] for t in texts]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs // TOKENS), pa.array(pairs % TOKENS), pa.array(counts)], ["u", "v", "n"])
-
-    return token_rows.select("tokens").mapInArrow(run, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
+        for whole in batches:
+            for batch in batch_slices(whole, "text", SLICE):
+                tokens, _, place = _padded(batch.column(0))
+                ends = np.flatnonzero(place >= ORDER - 1)
+                hashes = {k: window_hashes(tokens, k) for k in range(1, ORDER + 1)}
+                _, at, n = np.unique(hashes[ORDER][ends - ORDER + 1], return_index=True, return_counts=True)
+                ends = ends[at]
+                columns = []
+                for k in range(ORDER, 0, -1):
+                    columns.append(hashes[k][ends - k + 1])
+                    if k > 1:
+                        columns.append(hashes[k - 1][ends - k + 1])
+                yield pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(n)], [*names, "n"])
+
+    found = docs.select("text").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
+    return found.groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -103,55 +87,69 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.05), k) for k, d in enumerate(found, 1)]
 
 
-def kneser_ney(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of every pair of tokens, and of a text's first token."""
-    pairs = materialize(pairs)
+def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
+    """``sequence, weight`` of the model, and the log probability of an unknown word.
+
+    A text's log probability is the sum of the weights of all sequences in it, plus that of an
+    unknown word for each of its words and its end.
+    """
+    levels = {ORDER: materialize(counts)}
+    for k in range(ORDER - 1, 0, -1):  # lower orders count in how many contexts a sequence was seen
+        levels[k] = materialize(levels[k + 1].groupBy(*_names(k)).agg(F.count("*").alias("n")))
 
     def taken(n: Column, d: list[float]) -> Column:
         return F.when(n == 1, d[0]).when(n == 2, d[1]).otherwise(d[2])
 
-    # Lower order: in how many contexts a token was seen, interpolated with the uniform distribution.
-    continuations = pairs.groupBy("v").agg(F.count("*").alias("n"))
-    low = _discounts(continuations)
-    sums = continuations.agg(F.sum("n"), F.sum(taken(F.col("n"), low))).first()
-    total, left = (float(x or 0) for x in sums)
-    single = np.full(TOKENS, (left / total if total else 1.0) / TOKENS)
-    for v, p in continuations.select("v", (F.col("n") - taken(F.col("n"), low)) / (total or 1.0)).collect():  # TOKENS rows at most
-        single[v] += p
-    # Higher order: discounted counts; what the discounts free goes to the lower order.
-    high = _discounts(pairs)
-    contexts = pairs.groupBy("u").agg(F.sum("n").alias("total"), F.sum(taken(F.col("n"), high)).alias("left"))
-    joined = pairs.join(contexts, "u").select("u", "v", ((F.col("n") - taken(F.col("n"), high)) / F.col("total")).cast("float").alias("p"))
-    backoff = np.ones(TOKENS)
-    for u, share in contexts.select("u", F.col("left") / F.col("total")).collect():
-        backoff[u] = share
-    table = backoff[:, None] * single[None, :]
-    seen = joined.toPandas()  # TOKENS ** 2 rows at most
-    table[seen["u"], seen["v"]] += seen["p"]
-    return np.log(table).astype(np.float32), np.log(single).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, vocabulary: np.ndarray, pair_logs: np.ndarray, first_logs: np.ndarray) -> DataFrame:
-    """``doc_id, lang, n_words, perplexity`` of every row."""
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, pair_logs, first_logs))  # four megabytes
+    d = _discounts(levels[1])
+    total, left, kinds = (float(x or 0) for x in levels[1].agg(F.sum("n"), F.sum(taken(F.col("n"), d)), F.count("*")).first())
+    unknown = left / total / (kinds + 1) if total else 1.0
+    known = levels[1].select(F.col("last1").alias("sequence"), ((F.col("n") - taken(F.col("n"), d)) / (total or 1.0) + unknown).alias("p"))
+    weights = known.select("sequence", (F.log("p") - float(np.log(unknown))).alias("weight"))
+    for k in range(2, ORDER + 1):
+        d = _discounts(levels[k])
+        # What the discounts free in a context goes to the lower order.
+        contexts = materialize(levels[k].groupBy(f"context{k}").agg(
+            F.sum("n").alias("total"), (F.sum(taken(F.col("n"), d)) / F.sum("n")).alias("share")
+        ))
+        lower = known.select(F.col("sequence").alias(f"last{k - 1}"), F.col("p").alias("lower"))
+        own = (F.col("n") - taken(F.col("n"), d)) / F.col("total")
+        known = materialize(levels[k].join(contexts, f"context{k}").join(lower, f"last{k - 1}").select(
+            F.col(f"last{k}").alias("sequence"), (own + F.col("share") * F.col("lower")).alias("p"), (F.col("share") * F.col("lower")).alias("without")
+        ))
+        weights = weights.unionAll(known.select("sequence", F.log("p") - F.log("without")))
+        weights = weights.unionAll(contexts.select(f"context{k}", F.log("share")))
+    return weights.groupBy("sequence").agg(F.sum("weight").alias("weight")), float(np.log(unknown))
+
+
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """``sequence, rows``: the keys of the rows with a sequence, once per occurrence, for each slice of the input."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, firsts = model.value
         for whole in batches:
-            for batch in batch_slices(whole, "text"):
-                tokens, first = _tokens(batch.column(2), words)
-                logs = np.zeros(len(tokens) + 1)
-                if len(tokens):
-                    logs[1:-1] = pairs[tokens[:-1], tokens[1:]]
-                    heads = first[:-1][np.diff(first) > 0]
-                    logs[heads] = firsts[tokens[heads]]
-                n = np.diff(first)
-                sums = np.diff(np.concatenate(([0], np.cumsum(logs)))[first])
-                value = np.exp(-sums / np.maximum(n, 1))
-                columns = [*batch.columns[:2], pa.array(n.astype(np.int64)), pa.array(value, mask=n == 0)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "n_words", "perplexity"])
-
-    return docs.select("doc_id", "lang", "text").mapInArrow(run, "doc_id long, lang string, n_words long, perplexity double")
+            for batch in batch_slices(whole, "text", SLICE):
+                tokens, text, place = _padded(batch.column(1))
+                keys = batch.column(0).to_numpy(zero_copy_only=False)[text]
+                for k in range(1, ORDER + 1):
+                    ends = np.flatnonzero(place >= max(ORDER - 2, k - 1))
+                    hashes = window_hashes(tokens, k)[ends - k + 1]
+                    order = np.argsort(hashes, kind="stable")
+                    hashes = hashes[order]
+                    heads = np.flatnonzero(np.concatenate((np.ones(min(len(hashes), 1), bool), hashes[1:] != hashes[:-1])))
+                    lists = pa.ListArray.from_arrays(np.append(heads, len(hashes)).astype(np.int32), keys[ends[order]])
+                    rows = pa.RecordBatch.from_arrays([pa.array(hashes[heads].view(np.int64)), lists], ["sequence", "rows"])
+                    yield from (rows.slice(at, 100_000) for at in range(0, rows.num_rows, 100_000))
+
+    return docs.select("key", "text").mapInArrow(run, "sequence long, rows array<long>")
+
+
+def log_probabilities(docs: DataFrame, weights: DataFrame, unknown: float) -> DataFrame:
+    """``doc_id, lang, n_words, log_p`` of every row; texts without words have no ``log_p``."""
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    sums = _occurrences(keyed).join(weights, "sequence").select(F.explode("rows").alias("key"), "weight").groupBy("key").agg(F.sum("weight").alias("sum"))
+    rows = keyed.select("key", "doc_id", "lang", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_words"))
+    rows = rows.withColumn("copies", F.count("*").over(Window.partitionBy("key")))  # equal rows were summed up together
+    log_p = F.coalesce(F.col("sum") / F.col("copies"), F.lit(0.0)) + (F.col("n_words") + 1) * unknown
+    return rows.join(sums, "key", "left").select("doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, log_p).alias("log_p"))
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
@@ -162,10 +160,9 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) ->
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     trusted_ids = materialize(trusted_ids.select("doc_id").distinct())
-    vocabulary = _frequent_words(docs)
-    counted = broadcast_if_small(trusted_ids.where(~held_out))
-    training = _token_rows(docs.where(~held_out), vocabulary).join(counted, "doc_id", "left_semi")
-    scored = materialize(perplexities(docs, vocabulary, *kneser_ney(_pair_counts(training))))
+    training = docs.where(~held_out).join(broadcast_if_small(trusted_ids.where(~held_out)), "doc_id", "left_semi")
+    perplexity = F.exp(-F.col("log_p") / (F.col("n_words") + 1)).alias("perplexity")
+    scored = materialize(log_probabilities(docs, *kneser_ney(sequence_counts(training))).select("doc_id", "lang", "n_words", perplexity))
     known = scored.join(trusted_ids.where(held_out), "doc_id", "left_semi")
     at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
     by_language = known.groupBy("lang").agg(at).where("threshold is not null")

@@ -308,6 +308,17 @@ def test_rare_words_count_in_the_perplexity(spark):
     assert kept.count(0) >= 475 and kept.count(1) == 0
 
 
+def test_line_dedup_keeps_every_text_of_its_own(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    licence = _sentence(rng, 400)
+    rows = [(i, f"{licence}\n{_sentence(rng, 300)}" if i < 8 else licence, 0) for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.line_dedup(spark, docs, "").collect()}
+    assert got == {i: t if i == 0 else t.split("\n")[1] for i, t, _ in rows[:8]}
+
+
 def test_every_stage_of_the_pipeline_takes_odd_rows(spark, docs, tmp_path):
     import corpus_pipeline
 

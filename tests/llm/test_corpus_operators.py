@@ -238,6 +238,19 @@ def test_recurring_templates_go_but_one_copy_stays(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_long_passages_with_a_few_changed_words_are_templates(spark):
+    rng = random.Random(6)
+    passage = _sentence(rng, 60).split()
+    rows = []
+    for i in range(8):
+        mine = list(passage)
+        for at in (10, 21, 32, 43, 54):
+            mine[at] = f"{'qrstuvwx'[i]}{'qrstuvwx'[at % 8]}"
+        rows.append((i, f"{_sentence(rng, 30)}\n{' '.join(mine)}"))
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
+
+
 def test_reworded_questions_are_found(spark, docs, empty):
     question = "A train leaves Boston at 9:30 and travels 120 miles to the city where Maria waits. How many hours does it take if Maria walks 3 miles"
     other = "A train leaves Denver at 8:15 and travels 340 km to the city where Peter waits. How many hours does it take if Peter walks 7 miles"

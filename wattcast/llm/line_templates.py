@@ -6,7 +6,7 @@ position is a constant where many lines share its word and a variable field else
 template is what stays constant. Templates found in ``min_documents`` different texts are dropped
 everywhere but in the document with the lowest id, so no content leaves the corpus altogether.
 
-Positions are folded into ``FIELDS`` fields, so a line of any length takes the same space.
+Only lines of leaves with enough lines are taken apart, each word being a field of its own.
 
 Nulls and odd rows: a null text stays null; lines with fewer than ``min_words`` words are too short
 to be a template and stay; rows with equal texts count as one document and are treated alike.
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from wattcast.llm.words import batch_slices, mix, span_hashes, text_bytes, word_spans
 from wattcast.session import broadcast_if_small, materialize
 
-FIELDS = 16
 LEADING = 3
-LINES = "doc_id long, text_hash long, line int, n_words int, leaf long, fields array<long>"
+LINES = "doc_id long, text_hash long, line int, n_words int, leaf long, words array<long>"
 
 
 def _parse(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number, word count, leaf and fields of every line that is long enough."""
+    """Text, line number, word count and leaf of every line that is long enough, and all their words."""
     data, offsets = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
     words = span_hashes(data, starts, ends)
@@ -44,44 +43,51 @@ def _parse(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.
     head = np.flatnonzero(begins)
     count = np.diff(np.append(head, len(words)))
     line = np.cumsum(begins) - 1
-    position = np.arange(len(words)) - head[line]
-    fields = np.zeros(len(head) * FIELDS, np.uint64)
-    np.add.at(fields, line * FIELDS + position % FIELDS, mix(words + position.astype(np.uint64)))
     leaf = count.astype(np.uint64)
     for k in range(LEADING):
         leaf = mix(leaf + np.where(count > k, words[np.minimum(head + k, len(words) - 1)], 0)) if len(words) else leaf
     long = count >= min_words
-    return text[head][long], number[head][long], count[long], leaf[long], fields.reshape(-1, FIELDS)[long]
+    return text[head][long], number[head][long], count[long], leaf[long], words[long[line]]
+
+
+def _leaves(docs: DataFrame, min_words: int) -> DataFrame:
+    """``leaf, n``: how many lines fall into each leaf, added up per slice of the input."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in batch_slices(whole, "text"):
+                leaves, counts = np.unique(_parse(batch.column(0), min_words)[3], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(leaves.view(np.int64)), pa.array(counts)], ["leaf", "n"])
+
+    return docs.select("text").mapInArrow(run, "leaf long, n long")
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in batch_slices(whole, "text"):
-                text, number, count, leaf, fields = _parse(batch.column(2), min_words)
-                lists = pa.ListArray.from_arrays(np.arange(0, fields.size + 1, FIELDS, dtype=np.int32), fields.ravel().view(np.int64))
+                text, number, count, leaf, words = _parse(batch.column(2), min_words)
+                lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(count))).astype(np.int32), words.view(np.int64))
                 columns = [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text))]
                 columns += [pa.array(number, pa.int32()), pa.array(count, pa.int32()), pa.array(leaf.view(np.int64)), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "line", "n_words", "leaf", "fields"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "line", "n_words", "leaf", "words"])
 
     return docs.select("doc_id", "text_hash", "text").mapInArrow(run, LINES)
 
 
 def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, min_constant: float) -> DataFrame:
     """``text_hash, line`` of every line to drop; ``docs`` has ``doc_id, text_hash, text``."""
-    lines = materialize(_lines(docs, min_words))
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    busy = _leaves(docs, min_words).groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf")
     # Few lines are in busy leaves; only they are taken apart.
-    fields = materialize(lines.join(broadcast_if_small(materialize(busy)), "leaf", "left_semi")).select(
-        "doc_id", "text_hash", "line", "n_words", "leaf", F.posexplode("fields").alias("field", "value")
-    ).where(F.col("field") < F.col("n_words"))
+    lines = materialize(_lines(docs, min_words).join(broadcast_if_small(materialize(busy)), "leaf", "left_semi"))
+    fields = lines.select("doc_id", "text_hash", "line", "n_words", "leaf", F.posexplode("words").alias("field", "value"))
     shared = fields.groupBy("leaf", "field", "value").count().where(F.col("count") >= min_documents).drop("count")
     constant = fields.join(shared, ["leaf", "field", "value"], "left_semi")
     parsed = constant.groupBy("text_hash", "line", "leaf", "n_words").agg(
         F.min("doc_id").alias("doc_id"), F.sort_array(F.collect_set(F.struct("field", "value"))).alias("constants")
     )
     # Most of a template is constant: two lines that merely begin alike are not one.
-    enough = F.size("constants") >= min_constant * F.least("n_words", F.lit(FIELDS))
+    enough = F.size("constants") >= min_constant * F.col("n_words")
     parsed = materialize(parsed.where(enough).select("doc_id", "text_hash", "line", F.xxhash64("leaf", "constants").alias("template")))
     texts = parsed.groupBy("template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
     templates = texts.groupBy("template").agg(

@@ -251,6 +251,15 @@ def test_long_passages_with_a_few_changed_words_are_templates(spark):
     assert {r.doc_id: r.text for r in got} == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
 
 
+def test_frequent_values_of_a_large_template_stay_variable(spark):
+    rng = random.Random(8)
+    names, cities = (["".join(rng.choices(letters, k=6)) for _ in range(20)] for letters in ("abcdefgh", "stuvwxyz"))
+    rows = [(i, f"{_sentence(rng, 20)}\nThis page was written by {names[i % 20]} in {cities[i // 20]}") for i in range(400)]
+    rows += [(400 + i, f"{_sentence(rng, 20)}\nThis page was moved here from an archive") for i in range(6)]  # another one of the leaf
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if not r.n_dropped_lines} == {0, 400}
+
+
 def test_reworded_questions_are_found(spark, docs, empty):
     question = "A train leaves Boston at 9:30 and travels 120 miles to the city where Maria waits. How many hours does it take if Maria walks 3 miles"
     other = "A train leaves Denver at 8:15 and travels 340 km to the city where Peter waits. How many hours does it take if Peter walks 7 miles"

@@ -1,9 +1,10 @@
 """Dropping lines that recur across documents as templates with variable fields.
 
 Lines are parsed into a tree of fixed depth: first by their number of words, then by their
-leading words. Words with digits are variable from the start. Within a leaf every further
-position is a constant where many lines share its word and a variable field elsewhere; a line's
-template is what stays constant. Templates found in ``min_documents`` different texts are dropped
+leading words. Words with digits are variable from the start. Within a leaf a line's
+template is its most widely shared words: as many as a template needs, and all others about as
+frequent at their places. Rarer words are values of variable fields, however often they occur in
+a large leaf. Templates found in ``min_documents`` different texts are dropped
 everywhere but in the document with the lowest id, so no content leaves the corpus altogether.
 
 Only lines of leaves with enough lines are taken apart, each word being a field of its own.
@@ -81,14 +82,16 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, min_con
     # Few lines are in busy leaves; only they are taken apart.
     lines = materialize(_lines(docs, min_words).join(broadcast_if_small(materialize(busy)), "leaf", "left_semi"))
     fields = lines.select("doc_id", "text_hash", "line", "n_words", "leaf", F.posexplode("words").alias("field", "value"))
-    shared = fields.groupBy("leaf", "field", "value").count().where(F.col("count") >= min_documents).drop("count")
-    constant = fields.join(shared, ["leaf", "field", "value"], "left_semi")
-    parsed = constant.groupBy("text_hash", "line", "leaf", "n_words").agg(
-        F.min("doc_id").alias("doc_id"), F.sort_array(F.collect_set(F.struct("field", "value"))).alias("constants")
+    level = F.floor(F.log2("count")).cast("int").alias("level")  # words of one level are about as frequent
+    shared = fields.groupBy("leaf", "field", "value").count().where(F.col("count") >= min_documents).select("leaf", "field", "value", level)
+    parsed = fields.join(shared, ["leaf", "field", "value"]).groupBy("text_hash", "line", "leaf", "n_words").agg(
+        F.min("doc_id").alias("doc_id"), F.sort_array(F.collect_set(F.struct("field", "value", "level"))).alias("shared")
     )
     # Most of a template is constant: two lines that merely begin alike are not one.
-    enough = F.size("constants") >= min_constant * F.col("n_words")
-    parsed = materialize(parsed.where(enough).select("doc_id", "text_hash", "line", F.xxhash64("leaf", "constants").alias("template")))
+    needed = F.greatest(F.ceil(F.col("n_words") * min_constant), F.lit(1)).cast("int")
+    parsed = parsed.where(F.size("shared") >= needed).withColumn("least", F.sort_array("shared.level", asc=False)[needed - 1])
+    constants = F.filter("shared", lambda w: w["level"] >= F.col("least"))
+    parsed = materialize(parsed.select("doc_id", "text_hash", "line", F.xxhash64("leaf", constants).alias("template")))
     texts = parsed.groupBy("template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
     templates = texts.groupBy("template").agg(
         F.count("*").alias("documents"), F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("keeper")

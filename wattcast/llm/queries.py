@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.llm import (
+    collocations,
     decontamination,
     host_rules,
     line_templates,
@@ -76,3 +77,8 @@ def near_duplicates_by_jaccard(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_templates(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that recur across them."""
     return line_templates.drop_recurring_lines(read_table(spark, root, "documents"))
+
+
+def collocations_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.find_collocations(read_table(spark, root, "documents"))

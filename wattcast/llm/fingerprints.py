@@ -24,6 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 from wattcast.llm.words import mix, text_bytes, window_hashes, word_hashes
 
 WIDE, SKETCH, RUN = 8, 256, 3
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,9 +85,9 @@ def _decode(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @F.arrow_udf(T.StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
-    _, offsets = text_bytes(texts)
+    offsets = np.concatenate(([0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)))
     parts, start = [], 0
-    while start < len(texts):  # a few megabytes of text at a time
+    while start < len(texts):  # about a megabyte of text at a time
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
         parts.append(_encode(*sum_vectors(texts.slice(start, stop - start))))
         start = stop

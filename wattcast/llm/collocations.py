@@ -1,6 +1,6 @@
 """Phrases whose words occur together far more often than apart, per language.
 
-Every phrase of up to ``LONGEST`` words is counted exactly, in counting quotient filters:
+Every phrase of up to four words is counted exactly, in counting quotient filters:
 
 1. Texts are cut into slices; each keeps its words once and the text as numbers into that list.
 2. Words frequent enough for a phrase get a dense number, which is joined back to the slices.
@@ -9,6 +9,9 @@ Every phrase of up to ``LONGEST`` words is counted exactly, in counting quotient
    bytes as the vocabulary needs, with a count. Tasks send one sorted filter per quotient.
 4. Filters of one quotient are merged and the frequent phrases turned back into words.
 
+Pairs come first. Longer phrases are counted only where a bit table of the frequent pairs marks all of
+theirs; the table has a largest size, beyond which more phrases than needed are counted.
+
 The permutation spreads phrases evenly, so every filter is about equally large however frequent a
 phrase is, and a frequent phrase is one entry of each task's filter. The number of filters grows with
 the text.
@@ -30,10 +33,10 @@ from pyspark.sql import functions as F
 from wattcast.llm.words import IS_SPACE, LOWER, batch_slices, mix, text_bytes, word_spans
 from wattcast.session import materialize, new_run_dir
 
-LONGEST = 4
-SLICE_BYTES = 8 << 20
-FILTER_ENTRIES = 1 << 20  # phrases with repetition per quotient, about
-HELD_ENTRIES = 1 << 22  # entries a task holds before it sends its filters
+SLICE_BYTES = 4 << 20
+FILTER_ENTRIES = 1 << 20  # occurrences of phrases per quotient, about
+HELD_ENTRIES = 1 << 21  # entries a task holds before it sends its filters
+TABLE_BITS, TABLE_CHUNK = 1 << 27, 1 << 13  # largest size of the table of frequent pairs; bytes gathered at once
 _FOLDED = LOWER.copy()  # A-Z lower-cased, all marks that end a piece as line feeds
 _FOLDED[np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)] = 10
 
@@ -96,17 +99,43 @@ def _merged(high: np.ndarray, low: np.ndarray, n: np.ndarray) -> tuple[np.ndarra
     return high[heads], low[heads], np.add.reduceat(n, heads) if len(heads) else n
 
 
-def _phrases(ids: np.ndarray, last: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """All phrases of two words and more without a rare word (0), packed and permuted."""
-    half = np.uint64(bits // 2)
-    found = []
-    open_until = np.flatnonzero(ids != 0)
-    for size in range(2, LONGEST + 1):
-        open_until = open_until[open_until + size - 1 < len(ids)]
-        open_until = open_until[~last[open_until + size - 2] & (ids[open_until + size - 1] != 0)]
-        parts = [np.zeros(len(open_until), np.uint64)] * (LONGEST - size) + [ids[open_until + k] for k in range(size)]
-        found.append((parts[0] << half | parts[1], parts[2] << half | parts[3]))
-    return permute(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]), bits)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``run``: the numbers of a slice's frequent words, negative before a rare word or a piece's end."""
+    for batch in batches:
+        for tokens, at, ids in zip(*(batch.column(c) for c in ("tokens", "at", "id")), strict=True):
+            tokens = tokens.values.to_numpy()
+            number = np.zeros(int(np.abs(tokens).max()) + 1, np.int64)
+            number[at.values.to_numpy() + 1] = ids.values.to_numpy()
+            found = number[np.abs(tokens)]
+            last = (tokens < 0) | np.append(found[1:] == 0, True)
+            found, last = found[found > 0], last[found > 0]
+            used = ~(last & np.append(True, last[:-1]))  # a word between breaks is in no phrase
+            run = pa.array(np.where(last, -found, found)[used])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(run)], run)], ["run"])
+
+
+def _table_place(first: np.ndarray, second: np.ndarray, table_bits: int) -> np.ndarray:
+    return (mix(first * np.uint64(0x9E3779B97F4A7C15) + second) % np.uint64(table_bits)).astype(np.int64)
+
+
+def _phrases(run: np.ndarray, sizes: tuple[int, ...], half: int, table: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """All phrases of the given sizes, packed and permuted; ``table`` marks the pairs that may be frequent."""
+    ids, last = np.abs(run).astype(np.uint64), run < 0
+    linked = ~last[:-1]
+    if table is not None:
+        place = _table_place(ids[:-1], ids[1:], 8 * len(table))
+        linked &= (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+    shift, per_half = np.uint64(half), max(sizes) // 2
+    halves: tuple[list, list] = ([], [])
+    starts = np.flatnonzero(linked)
+    for size in range(2, max(sizes) + 1):
+        starts = starts[starts + size - 2 < len(linked)]
+        starts = starts[linked[starts + size - 2]]
+        if size in sizes:
+            parts = [np.zeros(len(starts), np.uint64)] * (max(sizes) - size) + [ids[starts + k] for k in range(size)]
+            for packed, of_half in zip(halves, (parts[:per_half], parts[per_half:]), strict=True):
+                packed.append(of_half[0] if per_half == 1 else of_half[0] << shift | of_half[1])
+    return permute(np.concatenate(halves[0]), np.concatenate(halves[1]), half * per_half)
 
 
 def _write_filter(high: np.ndarray, low: np.ndarray, n: np.ndarray, widths: tuple[int, int]) -> bytes:
@@ -130,17 +159,43 @@ def _read_filter(data: bytes, widths: tuple[int, int]) -> tuple[np.ndarray, np.n
     return numbers(body[:, : widths[0]]), numbers(body[:, widths[0] : -1]), n
 
 
-def count_phrases(slices: DataFrame, words: DataFrame, n_words: int, n_ids: int, min_count: int) -> DataFrame:
-    """``ids, a``: phrases of two words and more as their words' numbers, with at least ``min_count`` occurrences."""
-    spark = slices.sparkSession
+def number_texts(slices: DataFrame, words: DataFrame) -> DataFrame:
+    """``run``: the texts as their frequent words' numbers."""
+    listed = slices.select("slice", "lang", F.posexplode("words").alias("at", "word")).join(words.select("lang", "word", "id"), ["lang", "word"])
+    known = listed.groupBy("slice").agg(F.collect_list("at").alias("at"), F.collect_list("id").alias("id"))
+    return slices.select("slice", "tokens").join(known, "slice").select("tokens", "at", "id").mapInArrow(_runs, "run array<long>")
+
+
+def frequent_pairs_table(pairs: DataFrame) -> np.ndarray:
+    """A bit table that marks all ``pairs``; it grows with them up to ``TABLE_BITS``, where it marks others too."""
+    table_bits = min(max(1 << (16 * pairs.count()).bit_length(), 8 * TABLE_CHUNK), TABLE_BITS)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).values.to_numpy().astype(np.uint64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(_table_place(ids[:, 0], ids[:, 1], table_bits))], ["place"])
+
+    def gather(group: pa.Table) -> pa.Table:
+        marks = np.zeros(8 * TABLE_CHUNK, np.uint8)
+        marks[group["place"].to_numpy() % (8 * TABLE_CHUNK)] = 1
+        return pa.table({"chunk": group["chunk"][:1], "marks": pa.array([np.packbits(marks, bitorder="little").tobytes()])})
+
+    places = pairs.select("ids").mapInArrow(mark, "place long").distinct()
+    chunks = places.withColumn("chunk", (F.col("place") / (8 * TABLE_CHUNK)).cast("long")).groupBy("chunk").applyInArrow(gather, "chunk long, marks binary")
+    table = np.zeros(table_bits // 8, np.uint8)
+    for row in chunks.collect():  # no more than the table's fixed largest size
+        table[row["chunk"] * TABLE_CHUNK : (row["chunk"] + 1) * TABLE_CHUNK] = np.frombuffer(row["marks"], np.uint8)
+    return table
+
+
+def count_phrases(runs: DataFrame, sizes: tuple[int, ...], n_words: int, n_ids: int, min_count: int, table: np.ndarray | None = None) -> DataFrame:
+    """``ids, a``: phrases of the given sizes as their words' numbers, with at least ``min_count`` occurrences."""
     half = max(n_ids.bit_length(), 1)
-    bits = 2 * half
-    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    quotient = min(max(((LONGEST - 1) * n_words // FILTER_ENTRIES).bit_length(), (least - 1).bit_length()), bits)
+    bits = half * (max(sizes) // 2)
+    least = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quotient = min(max((len(sizes) * n_words // FILTER_ENTRIES).bit_length(), (least - 1).bit_length()), bits)
     rest = np.uint64(bits - quotient)
     widths = (-(-int(rest) // 8), -(-bits // 8))
-    listed = slices.select("slice", "lang", F.posexplode("words").alias("at", "word")).join(words.select("lang", "word", "id"), ["lang", "word"])
-    known = listed.groupBy("slice").agg(F.collect_list("at").alias("at"), F.collect_list("id").alias("id"))
 
     def filters(entries: list) -> Iterator[pa.RecordBatch]:
         high, low, n = _merged(*(np.concatenate(c) for c in zip(*entries, strict=True)))
@@ -150,19 +205,16 @@ def count_phrases(slices: DataFrame, words: DataFrame, n_words: int, n_ids: int,
         written = [_write_filter(high[a:b], low[a:b], n[a:b], widths) for a, b in zip(cuts, [*cuts[1:], len(high)], strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array(heads[cuts].astype(np.int64)), pa.array(written, pa.binary())], ["quotient", "filter"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for tokens, at, ids in zip(*(batch.column(c) for c in ("tokens", "at", "id")), strict=True):
-                tokens = tokens.values.to_numpy()
-                number = np.zeros(int(np.abs(tokens).max()) + 1, np.uint64)
-                number[at.values.to_numpy() + 1] = ids.values.to_numpy()
-                high, low = _phrases(number[np.abs(tokens)], tokens < 0, bits)
-                held.append(_merged(high, low, np.ones(len(high), np.int64)))
-                size += len(held[-1][0])
-                if size > HELD_ENTRIES:
+            for run in batch.column(0):
+                high, low = _phrases(run.values.to_numpy(), sizes, half, table)
+                if size + len(high) > HELD_ENTRIES and size:
                     yield from filters(held)
                     held, size = [], 0
+                held.append(_merged(high, low, np.ones(len(high), np.int64)))
+                size += len(held[-1][0])
         if size:
             yield from filters(held)
 
@@ -170,14 +222,14 @@ def count_phrases(slices: DataFrame, words: DataFrame, n_words: int, n_ids: int,
         high, low, n = _merged(*(np.concatenate(c) for c in zip(*(_read_filter(f, widths) for f in group["filter"].to_pylist()), strict=True)))
         keep = n >= min_count
         high = high[keep] | np.uint64(group["quotient"][0].as_py()) << rest
-        high, low = permute(high, low[keep], bits, back=True)
-        word = np.uint64((1 << half) - 1)
-        parts = np.column_stack([high >> np.uint64(half), high & word, low >> np.uint64(half), low & word]).astype(np.int64)
+        packed = permute(high, low[keep], bits, back=True)
+        word, shift = np.uint64((1 << half) - 1), np.uint64(half)
+        parts = [part for p in packed for part in ((p,) if max(sizes) == 2 else (p >> shift, p & word))]
+        parts = np.column_stack(parts).astype(np.int64)
         lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum((parts > 0).sum(axis=1)))).astype(np.int32), parts[parts > 0])
         return pa.table({"ids": lists, "a": n[keep]})
 
-    sent = slices.select("slice", "tokens").join(known, "slice").select("tokens", "at", "id").mapInArrow(run, "quotient long, filter binary")
-    return sent.groupBy("quotient").applyInArrow(merge, "ids array<long>, a long")
+    return runs.mapInArrow(send, "quotient long, filter binary").groupBy("quotient").applyInArrow(merge, "ids array<long>, a long")
 
 
 def score_phrases(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -214,15 +266,19 @@ def find_collocations(docs: DataFrame, min_count: int = 30, per_language: int =
     means that the parts never occur apart. ``n`` counts the language's words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    path = f"{new_run_dir(docs.sparkSession, 'collocations')}/slices"
+    path = new_run_dir(docs.sparkSession, "collocations")
     schema = "slice long, lang string, words array<string>, counts array<long>, tokens array<int>"
-    texts.mapInArrow(_slices, schema).write.parquet(path)
-    slices = docs.sparkSession.read.schema(schema).parquet(path)
+    texts.mapInArrow(_slices, schema).write.parquet(f"{path}/slices")
+    slices = docs.sparkSession.read.schema(schema).parquet(f"{path}/slices")
     listed = slices.select("lang", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
     sizes = materialize(slices.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n")))
     words, n_ids = _numbered(listed.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
     n_words = sizes.agg(F.sum("n")).first()[0] or 0
-    phrases = materialize(count_phrases(slices, words, n_words, n_ids, min_count))
+    number_texts(slices, words).write.parquet(f"{path}/runs")
+    runs = docs.sparkSession.read.schema("run array<long>").parquet(f"{path}/runs")
+    pairs = materialize(count_phrases(runs, (2,), n_words, n_ids, min_count))
+    longer = count_phrases(runs, (3, 4), n_words, n_ids, min_count, frequent_pairs_table(pairs))
+    phrases = materialize(pairs.unionByName(longer))
     scored = score_phrases(phrases, words)
     scored = scored.join(words.select(F.col("id").alias("first"), "lang"), F.col("first") == F.col("ids")[0]).drop("first")
     best = materialize(_first(scored, [F.desc("score"), F.desc("a")], per_language, ties=True).drop("rank"))

@@ -102,11 +102,10 @@ def monthly_regressors(
     )
 
 
-def training_frame_monthly(monthly: DataFrame, regressors: DataFrame) -> DataFrame:
-    """Monthly demand left-joined with its sector's regressors."""
-    return monthly.select("ds", "area_code", "sector", "y").join(
-        F.broadcast(regressors), ["sector", "ds"], "left"
-    ).select("ds", "area_code", "sector", "y", *MONTHLY_COLUMNS)
+def training_frame_monthly(monthly: DataFrame, regressors: DataFrame, with_days: bool = False) -> DataFrame:
+    """Monthly demand left-joined with its sector's regressors; the fit also wants the days that y covers."""
+    columns = ["ds", "area_code", "sector", "y", *(["n_days"] if with_days else [])]
+    return monthly.select(*columns).join(F.broadcast(regressors), ["sector", "ds"], "left").select(*columns, *MONTHLY_COLUMNS)
 
 
 def future_frame_monthly(monthly: DataFrame, regressors: DataFrame, horizon_days: int = MONTHLY_HORIZON_DAYS) -> DataFrame:
@@ -136,10 +135,10 @@ def training_frame_daily(
     with_regimes: bool = True,
 ) -> DataFrame:
     """Daily demand inner-joined with observed weather of its area, weekend daylight, regimes."""
-    return _training_rows(demand, weather_features(weather_obs, weather_normals, daylight), with_regimes)
+    return training_rows(demand, weather_features(weather_obs, weather_normals, daylight), with_regimes)
 
 
-def _training_rows(demand: DataFrame, weather: tuple[DataFrame, DataFrame], with_regimes: bool = True) -> DataFrame:
+def training_rows(demand: DataFrame, weather: tuple[DataFrame, DataFrame], with_regimes: bool = True) -> DataFrame:
     feats, spliced = weather
     rows = W.with_weather_area(demand.select("ds", "area_code", "sector", "y"), spliced)
     j = rows.join(feats.where(F.col("source") == "observed"), ["weather_area", "ds"])
@@ -152,10 +151,10 @@ def future_frame_daily(
     horizon_days: int = DAILY_HORIZON_DAYS, with_regimes: bool = True,
 ) -> DataFrame:
     """Daily spine over history and horizon with spliced weather, weekend daylight, regimes."""
-    return _future_rows(demand, weather_features(weather_obs, weather_normals, daylight), horizon_days, with_regimes)
+    return future_rows(demand, weather_features(weather_obs, weather_normals, daylight), horizon_days, with_regimes)
 
 
-def _future_rows(
+def future_rows(
     demand: DataFrame, weather: tuple[DataFrame, DataFrame], horizon_days: int = DAILY_HORIZON_DAYS, with_regimes: bool = True
 ) -> DataFrame:
     feats, spliced = weather
@@ -174,7 +173,7 @@ def daily_frames(
     """
     demand = materialize(demand.select("ds", "area_code", "sector", "y"))
     weather = weather_features(weather_obs, weather_normals, daylight)
-    return _training_rows(demand, weather), _future_rows(demand, weather)
+    return training_rows(demand, weather), future_rows(demand, weather)
 
 
 # DuckDB statements over the raw tables stating what the frames above return.

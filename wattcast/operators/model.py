@@ -10,6 +10,10 @@
   group, with changepoints and terms as arrays of structs.
 * ``predict`` stays in the JVM: the trend is an ``aggregate`` over the changepoint array
   and the components are a join of design rows with the terms, summed per component.
+
+A monthly observation may cover only some days of its month (``n_days``). Monthly models therefore
+describe demand per ``STANDARD_MONTH`` of days, and an observation weighs as much as the share of the
+month that it covers; predictions are for whole months of their own length.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from wattcast.operators.calendars import REGIME_COLUMNS
 from wattcast.operators.solver import changepoint_rows, fit_map
 
 SERIES_KEYS = ["area_code", "sector"]
+STANDARD_MONTH = 365.25 / 12
 WEATHER_REGRESSORS = ["temperature", "hdd", "cdd", "sat_reg", "sun_reg"]
 MONTH_COLUMNS = ["is_jan", "is_feb", "is_mar", "is_apr", "is_may", "is_jun",
                  "is_jul", "is_aug", "is_sep", "is_oct", "is_nov", "is_dec"]
@@ -76,9 +81,10 @@ class ModelSpec:
     interval_width: float = 0.8
     uncertainty_samples: int = 1000
     flags: tuple[str, ...] = field(default=())
+    regressor_priors: tuple[tuple[str, float], ...] = ()
 
     def default_params(self) -> dict[str, float]:
-        return {
+        return dict(self.regressor_priors) | {
             "changepoint_prior_scale": self.changepoint_prior_scale,
             "changepoint_range": self.changepoint_range,
             "seasonality_prior_scale": self.seasonality_prior_scale,
@@ -106,6 +112,8 @@ DAILY_SPEC = ModelSpec(
 MONTHLY_SPEC = ModelSpec(
     grain="M", regressors={k: tuple(v) for k, v in MONTHLY_REGRESSORS.items()},
     holidays=False, changepoint_range=0.9,
+    # These run almost parallel to the trend. A tight prior keeps the two from growing against each other.
+    regressor_priors=(("gdp", 0.5), ("energy_cap", 0.5), ("population", 0.5)),
 )
 
 # --- design rows ------------------------------------------------------------------
@@ -302,6 +310,11 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], spec: ModelSpec) -> pd.DataF
         return pd.DataFrame([out])
     ds = pd.to_datetime(obs["ds"]).to_numpy()
     y = obs["y"].to_numpy(float)
+    weights = None
+    if spec.grain == "M":
+        length = pd.to_datetime(obs["ds"]).dt.days_in_month.to_numpy(float)
+        covered = obs["n_days"].fillna(pd.Series(length, obs.index)).clip(lower=1).to_numpy(float)
+        y, weights = y / covered * STANDARD_MONTH, covered / length
     start = ds[0]
     scale_days = int((ds[-1] - start) / np.timedelta64(1, "D"))
     t = ((ds - start) / np.timedelta64(1, "D")).astype(float) / scale_days
@@ -326,7 +339,7 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], spec: ModelSpec) -> pd.DataF
     tau = float(params.get("changepoint_prior_scale", 0.05))
     rows = changepoint_rows(len(obs), cpr, spec.n_changepoints)
     cp_t = t[rows]
-    k, m, delta, beta, sigma, f, it, converged = fit_map(ys, t, X, cp_t, tau, priors)
+    k, m, delta, beta, sigma, f, it, converged = fit_map(ys, t, X, cp_t, tau, priors, weights=weights)
     cp_ds = pd.to_datetime(obs["ds"].to_numpy()[rows]) if len(rows) else []
     out.update(
         k_init=float((ys[-1] - ys[0]) / (t[-1] - t[0])) if t[-1] > t[0] else 0.0, m_init=float(ys[0]),
@@ -356,6 +369,7 @@ def fit_models(
     ``params`` optionally holds per-group trial parameters ``(group.., params map)``;
     otherwise the spec's defaults apply to every group. The frame is shuffled by group once
     and reaches the solver as one row per day: target, regressors, flags and the day's holidays.
+    Monthly frames may say in ``n_days`` how many days of its month ``y`` covers.
     """
     group = list(group or SERIES_KEYS)
     train = frame.where(F.col("y").isNotNull())
@@ -378,8 +392,9 @@ def fit_models(
     inputs = [F.col(r).cast("double").alias(r) for r in spec.all_regressors()]
     flags = dict.fromkeys(s.condition for s in spec.seasonalities if s.condition)
     sector = ["sector"] if isinstance(spec.regressors, dict) and "sector" not in group else []
+    n_days = F.col("n_days") if "n_days" in frame.columns else F.lit(None)
     rows = _with_holidays(train, spec, event_days).select(
-        *group, *sector, "ds", "params", F.col("y").cast("double").alias("y"), *inputs, *flags,
+        *group, *sector, "ds", "params", F.col("y").cast("double").alias("y"), n_days.cast("double").alias("n_days"), *inputs, *flags,
         F.col("_hol.feature").alias("_features"), F.col("_hol.holiday").alias("_holidays"),
     )
     group_fields = [f for f in frame.schema.fields if f.name in group]
@@ -407,6 +422,12 @@ def trend_expr(t: Column) -> Column:
     )
 
 
+def trend_level(t: Column, ds: Column) -> Column:
+    """The trend in units of y; a month's depends on its length."""
+    length = F.when(F.col("_monthly"), F.day(F.last_day(ds)) / F.lit(STANDARD_MONTH)).otherwise(F.lit(1.0))
+    return F.col("y_scale") * trend_expr(t) * length
+
+
 def time_index(ds: Column) -> Column:
     return F.try_divide(F.datediff(ds, F.col("start")).cast("double"), F.col("t_scale_days").cast("double"))
 
@@ -425,7 +446,7 @@ def model_inputs(models: DataFrame, group: list[str], spec: ModelSpec | None = N
         return F.map_from_entries(F.transform("terms", lambda x: F.struct(x["feature"], x[field])))
 
     base = fitted.select(
-        *group, "start", "t_scale_days", "y_scale", "k", "m", "sigma_obs", "changepoints",
+        *group, "start", "t_scale_days", "y_scale", "k", "m", "sigma_obs", "changepoints", (F.col("grain") == "M").alias("_monthly"),
         as_map("beta").alias("_beta"), as_map("mu").alias("_mu"), as_map("std").alias("_std"),
     )
     if spec is None:
@@ -488,7 +509,7 @@ def predict_trend(models: DataFrame, frame: DataFrame, group: list[str] | None =
     group = list(group or SERIES_KEYS)
     j = frame.select(*group, "ds").join(model_inputs(models, group), group)
     t = F.coalesce(time_index(F.col("ds")), F.lit(0.0))
-    return j.select(*group, "ds", t.alias("t"), (F.col("y_scale") * trend_expr(t)).alias("trend"))
+    return j.select(*group, "ds", t.alias("t"), trend_level(t, F.col("ds")).alias("trend"))
 
 
 def predict_components(models: DataFrame, frame: DataFrame, spec: ModelSpec, group: list[str] | None = None,
@@ -511,7 +532,7 @@ def predict_components(models: DataFrame, frame: DataFrame, spec: ModelSpec, gro
     t = F.coalesce(time_index(F.col("ds")), F.lit(0.0))
     seas = {s.name: seasonality_effect(s, F.col("ds")) for s in spec.seasonalities}
     reg = {r: regressor_effect(r) for r in regs}
-    cols = [*carry, *group, "ds", t.alias("t"), (F.col("y_scale") * trend_expr(t)).alias("trend")]
+    cols = [*carry, *group, "ds", t.alias("t"), trend_level(t, F.col("ds")).alias("trend")]
     cols += [e.alias(name) for name, e in seas.items()]
     cols += [e.alias(name) for name, e in reg.items()]
     cols += [_holiday_sum().alias("holidays"), missing.alias("_missing")]

@@ -160,7 +160,7 @@ class StoredModel:
     models: DataFrame
     signature: list[tuple[str, str]]
 
-    def problems(self, inputs: DataFrame, optional: tuple[str, ...] = ("y",)) -> dict[str, str]:
+    def problems(self, inputs: DataFrame, optional: tuple[str, ...] = ("y", "n_days")) -> dict[str, str]:
         """What is wrong with a table, by column; it may have more columns, in any order."""
         return check_signature(inputs, [c for c in self.signature if c[0] not in optional])
 

@@ -28,7 +28,7 @@ def _zero(c: str) -> F.Column:
 
 def base_forecast(models: DataFrame, history: DataFrame, future: DataFrame, spec: MD.ModelSpec,
                   keys: list[str], event_days: DataFrame | None = None, seed: int = 0) -> DataFrame:
-    """Frame rows with y, nominal inputs, point prediction and interval bounds."""
+    """Every frame row with y, nominal inputs, point prediction and interval bounds; null without a fitted model."""
     pred = MD.predict_components(models, future, spec, keys, event_days)
     bounds = IV.prediction_intervals(models, pred, keys, spec.interval_width, spec.uncertainty_samples, seed)
     y = history.select(*keys, "ds", "y")
@@ -39,7 +39,7 @@ def base_forecast(models: DataFrame, history: DataFrame, future: DataFrame, spec
     )
     return (
         nominal.join(y, [*keys, "ds"], "left")
-        .join(pred, [*keys, "ds"])
+        .join(pred, [*keys, "ds"], "left")
         .join(bounds, [*keys, "ds"], "left")
     )
 

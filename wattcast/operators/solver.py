@@ -9,6 +9,8 @@ over the scaled series, with RSS of y / y_scale against g(t) * (1 + X beta) and
 g(t) = m + k t + sum_j delta_j max(0, t - s_j). It is minimised by damped Gauss-Newton
 on (k, m, delta, beta) jointly; the L1 term is majorised by a quadratic whose smoothing
 shrinks over the iterations, and sigma is updated in closed form.
+
+Observations may have weights: one of weight 1/3 counts as a third of an observation, in RSS and in T.
 """
 
 from __future__ import annotations
@@ -28,28 +30,30 @@ def changepoint_rows(n_rows: int, changepoint_range: float, n_changepoints: int
     return np.round(np.arange(1, s + 1) * (hist - 1) / s).astype(int)
 
 
-def objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors) -> float:
+def objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, weights=None) -> float:
     g = m + k * t + A @ delta
     r = y - g * (1.0 + X @ beta)
-    rss = float(r @ r)
-    n = len(y)
+    rss = float(r @ r if weights is None else weights @ (r * r))
+    n = len(y) if weights is None else float(weights.sum())
     return (
         n * np.log(sigma) + rss / (2 * sigma**2) + (k * k + m * m) / 50.0 + 2 * sigma**2
         + float(np.abs(delta).sum()) / tau + float((beta**2 / (2 * priors**2)).sum())
     )
 
 
-def _sigma_for(rss: float, n: int) -> float:
+def _sigma_for(rss: float, n: float) -> float:
     # argmin over sigma of n ln s + rss / (2 s^2) + 2 s^2:  4 s^4 + n s^2 - rss = 0
     s2 = (-n + np.sqrt(n * n + 16.0 * rss)) / 8.0
     return max(float(np.sqrt(max(s2, 0.0))), SIGMA_FLOOR)
 
 
-def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9):
+def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9, weights=None):
     """Minimise the objective; returns (k, m, delta, beta, sigma, objective, iterations, converged)."""
     y = np.asarray(y, float)
     t = np.asarray(t, float)
     n, K = X.shape
+    w_obs = np.ones(n) if weights is None else np.asarray(weights, float)
+    root, total = np.sqrt(w_obs), float(w_obs.sum())
     S = len(cp_t)
     tau = max(float(tau), PRIOR_FLOOR)
     priors = np.maximum(np.asarray(priors, float), PRIOR_FLOOR)
@@ -63,13 +67,13 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9):
     P = 2 + S + K
     lam = 1e-3
     eps = 0.1
-    f_old = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors)
+    f_old = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs)
     it, converged = 0, False
     for it in range(1, max_iter + 1):
         g = m + k * t + A @ delta
         s = 1.0 + X @ beta
-        r = y - g * s
-        sigma = _sigma_for(float(r @ r), n)
+        r = (y - g * s) * root
+        sigma = _sigma_for(float(r @ r), total)
         inv = 1.0 / sigma**2
         J = np.empty((n, P))
         J[:, 0] = t * s
@@ -77,13 +81,14 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9):
         if S:
             J[:, 2:2 + S] = A * s[:, None]
         J[:, 2 + S:] = g[:, None] * X
+        J *= root[:, None]
         w = 1.0 / (tau * np.sqrt(delta**2 + eps**2))
         pen_h = np.concatenate([[1 / 25.0, 1 / 25.0], w, 1.0 / priors**2])
         theta = np.concatenate([[k, m], delta, beta])
         grad = -inv * (J.T @ r) + pen_h * theta
         H = inv * (J.T @ J)
         H[np.diag_indices(P)] += pen_h
-        f_cur = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors)
+        f_cur = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs)
         accepted = False
         for _ in range(12):
             Hd = H.copy()
@@ -95,7 +100,7 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9):
                 continue
             nt = theta + step
             kn, mn, dn, bn = nt[0], nt[1], nt[2:2 + S], nt[2 + S:]
-            f_new = objective(y, t, X, A, kn, mn, dn, bn, sigma, tau, priors)
+            f_new = objective(y, t, X, A, kn, mn, dn, bn, sigma, tau, priors, w_obs)
             if np.isfinite(f_new) and f_new <= f_cur + 1e-12:
                 k, m, delta, beta = kn, mn, dn, bn
                 lam = max(lam / 3, 1e-9)
@@ -103,13 +108,13 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9):
                 break
             lam *= 8
         eps = max(eps * 0.5, 1e-7)
-        f_new = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors)
+        f_new = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs)
         if accepted and abs(f_old - f_new) < tol * (1 + abs(f_new)) and eps <= 1e-6:
             converged = True
             break
         f_old = f_new
     g = m + k * t + A @ delta
-    r = y - g * (1.0 + X @ beta)
-    sigma = _sigma_for(float(r @ r), n)
-    f = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors)
+    r = (y - g * (1.0 + X @ beta)) * root
+    sigma = _sigma_for(float(r @ r), total)
+    f = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs)
     return float(k), float(m), delta, beta, float(sigma), float(f), it, converged

@@ -102,9 +102,9 @@ def future_frame_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def training_frame_monthly(spark: SparkSession, root: str) -> DataFrame:
+def training_frame_monthly(spark: SparkSession, root: str, with_days: bool = False) -> DataFrame:
     return FR.training_frame_monthly(
-        D.demand_monthly(read_table(spark, root, "settled_demand")), monthly_regressors(spark, root)
+        D.demand_monthly(read_table(spark, root, "settled_demand")), monthly_regressors(spark, root), with_days
     )
 
 

@@ -25,6 +25,11 @@ def monthly_training_frame(spark: SparkSession, root: str) -> DataFrame:
     return calendar_jobs.training_frame_monthly(spark, root)
 
 
+def monthly_fit_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly training frame with the number of days that each observation covers."""
+    return calendar_jobs.training_frame_monthly(spark, root, with_days=True)
+
+
 def event_days(spark: SparkSession, root: str) -> DataFrame:
     return C.event_days(C.holiday_calendar(read_table(spark, root, "event_calendar")))
 
@@ -82,7 +87,7 @@ def fit_daily(spark: SparkSession, root: str, frame: DataFrame | None = None) ->
 
 
 def fit_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return MD.fit_models(monthly_training_frame(spark, root), MD.MONTHLY_SPEC)
+    return MD.fit_models(monthly_fit_frame(spark, root), MD.MONTHLY_SPEC)
 
 
 def daily_model_training(spark: SparkSession, root: str) -> DataFrame:

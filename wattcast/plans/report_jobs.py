@@ -21,9 +21,9 @@ KEYS = MD.SERIES_KEYS
 
 
 def calendar_holiday_names(spark: SparkSession, root: str) -> list[str]:
-    """Non-festive holiday names of the calendar (bounded by the calendar, not by the data)."""
-    cal = C.holiday_calendar(read_table(spark, root, "event_calendar"))
-    names = cal.where(~F.col("holiday").startswith("xmas")).select("holiday").distinct().collect()
+    """Non-festive names of all events in the daily model (bounded by the calendar, not by the data)."""
+    events = model_jobs.model_events(spark, root)
+    names = events.where(~F.col("holiday").startswith("xmas")).select("holiday").distinct().collect()
     return sorted(r["holiday"] for r in names)
 
 
@@ -166,7 +166,7 @@ def monthly_forecast_run(spark: SparkSession, root: str) -> DataFrame:
 
     run = new_run_dir(spark, "monthly_forecast")
     run_id = run.rsplit("-", 1)[-1]
-    features = ST.write_partitioned(model_jobs.monthly_training_frame(spark, root), f"{run}/features", ["sector"])
+    features = ST.write_partitioned(model_jobs.monthly_fit_frame(spark, root), f"{run}/features", ["sector"])
     ST.append_profile(spark, features, "monthly_training", f"{run}/profile")
     models = ST.write_models(MD.fit_models(features, MD.MONTHLY_SPEC, KEYS), f"{run}/models")
     full = ST.write_partitioned(monthly_full(spark, root, models), f"{run}/full_forecast", ["sector"])

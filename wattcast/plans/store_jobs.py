@@ -94,7 +94,7 @@ def train_and_release(spark: SparkSession, root: str, grain: str, folder: str) -
     run = new_run_dir(spark, "releases")
     run_id = run.rsplit("-", 1)[-1]
     name, spec = GRAINS[grain]
-    frames = {"D": model_jobs.daily_training_frame, "M": model_jobs.monthly_training_frame}
+    frames = {"D": model_jobs.daily_training_frame, "M": model_jobs.monthly_fit_frame}
     training = ST.write_table(frames[grain](spark, root), f"{run}/training")
     fitted = ST.write_models(MD.fit_models(training, spec, KEYS, _events(spark, root, grain)), f"{run}/models")
     sectors = sorted(r[0] for r in fitted.select("sector").distinct().collect())  # two kinds of customers

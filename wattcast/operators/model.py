@@ -29,10 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattcast.operators.calendars import REGIME_COLUMNS
-from wattcast.operators.solver import changepoint_rows, fit_map
+from wattcast.operators.solver import PRIOR_FLOOR, changepoint_rows, fit_map
 
 SERIES_KEYS = ["area_code", "sector"]
 STANDARD_MONTH = 365.25 / 12
+# What short histories can't tell: growth per year, as a share of the highest demand, and the size of a
+# seasonality of which less than one period was seen.
+YEARLY_GROWTH = 0.1
+UNSEEN_SEASONALITY = 0.1
+# What a degree, or a degree day, may change. It matters where hardly any hot or cold days were seen.
+PER_DEGREE = {"temperature": 0.02, "hdd": 0.02, "cdd": 0.02}
 WEATHER_REGRESSORS = ["temperature", "hdd", "cdd", "sat_reg", "sun_reg"]
 MONTH_COLUMNS = ["is_jan", "is_feb", "is_mar", "is_apr", "is_may", "is_jun",
                  "is_jul", "is_aug", "is_sep", "is_oct", "is_nov", "is_dec"]
@@ -335,11 +341,19 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], spec: ModelSpec) -> pd.DataF
                 mus[j], stds[j] = float(v.mean()), sd
                 X[:, j] = (v - mus[j]) / stds[j]
     priors = np.array([params.get(meta.at[n, "prior_key"], params.get("holidays_prior_scale", 10.0)) for n in names], float)
+    for season in spec.seasonalities:
+        seen = len(obs) if season.condition is None else int(obs[season.condition].eq(True).sum())
+        if seen < season.period:
+            priors[meta["component"].eq(season.name).to_numpy()] = UNSEEN_SEASONALITY
+    for j, n in enumerate(names):
+        priors[j] = min(max(priors[j], PRIOR_FLOOR), PER_DEGREE.get(n, np.inf) * stds[j])
     cpr = float(params.get("changepoint_range", 0.8))
     tau = float(params.get("changepoint_prior_scale", 0.05))
+    years = scale_days / 365.25
+    tau *= min(1.0, years)
     rows = changepoint_rows(len(obs), cpr, spec.n_changepoints)
     cp_t = t[rows]
-    k, m, delta, beta, sigma, f, it, converged = fit_map(ys, t, X, cp_t, tau, priors, weights=weights)
+    k, m, delta, beta, sigma, f, it, converged = fit_map(ys, t, X, cp_t, tau, priors, weights=weights, slope_sd=max(min(5.0, YEARLY_GROWTH * years), 1e-3))
     cp_ds = pd.to_datetime(obs["ds"].to_numpy()[rows]) if len(rows) else []
     out.update(
         k_init=float((ys[-1] - ys[0]) / (t[-1] - t[0])) if t[-1] > t[0] else 0.0, m_init=float(ys[0]),
@@ -347,7 +361,7 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], spec: ModelSpec) -> pd.DataF
         changepoints=[{"ds": pd.Timestamp(d).date(), "t": float(tt), "delta": float(dd)}
                       for d, tt, dd in zip(cp_ds, cp_t, delta)],
         terms=[{"feature": n, "component": meta.at[n, "component"], "kind": meta.at[n, "kind"],
-                "mu": float(mus[j]), "std": float(stds[j]), "prior": float(max(priors[j], 1e-3)), "beta": float(beta[j])}
+                "mu": float(mus[j]), "std": float(stds[j]), "prior": float(priors[j]), "beta": float(beta[j])}
                for j, n in enumerate(names)],
         objective=f, iterations=int(it), status="ok" if converged else "not_converged",
     )

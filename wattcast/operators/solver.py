@@ -11,6 +11,7 @@ on (k, m, delta, beta) jointly; the L1 term is majorised by a quadratic whose sm
 shrinks over the iterations, and sigma is updated in closed form.
 
 Observations may have weights: one of weight 1/3 counts as a third of an observation, in RSS and in T.
+The slope k may have another prior than N(0, 25), and the coefficients other prior means than 0.
 """
 
 from __future__ import annotations
@@ -30,14 +31,14 @@ def changepoint_rows(n_rows: int, changepoint_range: float, n_changepoints: int
     return np.round(np.arange(1, s + 1) * (hist - 1) / s).astype(int)
 
 
-def objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, weights=None) -> float:
+def objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, weights=None, slope_sd=5.0, means=0.0) -> float:
     g = m + k * t + A @ delta
     r = y - g * (1.0 + X @ beta)
     rss = float(r @ r if weights is None else weights @ (r * r))
     n = len(y) if weights is None else float(weights.sum())
     return (
-        n * np.log(sigma) + rss / (2 * sigma**2) + (k * k + m * m) / 50.0 + 2 * sigma**2
-        + float(np.abs(delta).sum()) / tau + float((beta**2 / (2 * priors**2)).sum())
+        n * np.log(sigma) + rss / (2 * sigma**2) + k * k / (2 * slope_sd**2) + m * m / 50.0 + 2 * sigma**2
+        + float(np.abs(delta).sum()) / tau + float(((beta - means) ** 2 / (2 * priors**2)).sum())
     )
 
 
@@ -47,7 +48,7 @@ def _sigma_for(rss: float, n: float) -> float:
     return max(float(np.sqrt(max(s2, 0.0))), SIGMA_FLOOR)
 
 
-def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9, weights=None):
+def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9, weights=None, slope_sd=5.0, means=None):
     """Minimise the objective; returns (k, m, delta, beta, sigma, objective, iterations, converged)."""
     y = np.asarray(y, float)
     t = np.asarray(t, float)
@@ -56,18 +57,20 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9,
     root, total = np.sqrt(w_obs), float(w_obs.sum())
     S = len(cp_t)
     tau = max(float(tau), PRIOR_FLOOR)
-    priors = np.maximum(np.asarray(priors, float), PRIOR_FLOOR)
+    priors = np.maximum(np.asarray(priors, float), PRIOR_FLOOR**3)
     A = np.maximum(0.0, t[:, None] - np.asarray(cp_t, float)[None, :]) if S else np.zeros((n, 0))
     i0, i1 = int(np.argmin(t)), int(np.argmax(t))
     k = (y[i1] - y[i0]) / (t[i1] - t[i0]) if t[i1] > t[i0] else 0.0
     m = y[i0] - k * t[i0]
     delta = np.zeros(S)
-    beta = np.zeros(K)
+    means = np.zeros(K) if means is None else np.asarray(means, float)
+    beta = means.copy()
+    centre = np.concatenate([np.zeros(2 + S), means])
     sigma = 1.0
     P = 2 + S + K
     lam = 1e-3
     eps = 0.1
-    f_old = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs)
+    f_old = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs, slope_sd, means)
     it, converged = 0, False
     for it in range(1, max_iter + 1):
         g = m + k * t + A @ delta
@@ -83,12 +86,12 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9,
         J[:, 2 + S:] = g[:, None] * X
         J *= root[:, None]
         w = 1.0 / (tau * np.sqrt(delta**2 + eps**2))
-        pen_h = np.concatenate([[1 / 25.0, 1 / 25.0], w, 1.0 / priors**2])
+        pen_h = np.concatenate([[1 / slope_sd**2, 1 / 25.0], w, 1.0 / priors**2])
         theta = np.concatenate([[k, m], delta, beta])
-        grad = -inv * (J.T @ r) + pen_h * theta
+        grad = -inv * (J.T @ r) + pen_h * (theta - centre)
         H = inv * (J.T @ J)
         H[np.diag_indices(P)] += pen_h
-        f_cur = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs)
+        f_cur = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs, slope_sd, means)
         accepted = False
         for _ in range(12):
             Hd = H.copy()
@@ -100,7 +103,7 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9,
                 continue
             nt = theta + step
             kn, mn, dn, bn = nt[0], nt[1], nt[2:2 + S], nt[2 + S:]
-            f_new = objective(y, t, X, A, kn, mn, dn, bn, sigma, tau, priors, w_obs)
+            f_new = objective(y, t, X, A, kn, mn, dn, bn, sigma, tau, priors, w_obs, slope_sd, means)
             if np.isfinite(f_new) and f_new <= f_cur + 1e-12:
                 k, m, delta, beta = kn, mn, dn, bn
                 lam = max(lam / 3, 1e-9)
@@ -108,7 +111,7 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9,
                 break
             lam *= 8
         eps = max(eps * 0.5, 1e-7)
-        f_new = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs)
+        f_new = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs, slope_sd, means)
         if accepted and abs(f_old - f_new) < tol * (1 + abs(f_new)) and eps <= 1e-6:
             converged = True
             break
@@ -116,5 +119,5 @@ def fit_map(y, t, X, cp_t, tau, priors, max_iter: int = 500, tol: float = 1e-9,
     g = m + k * t + A @ delta
     r = (y - g * (1.0 + X @ beta)) * root
     sigma = _sigma_for(float(r @ r), total)
-    f = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs)
+    f = objective(y, t, X, A, k, m, delta, beta, sigma, tau, priors, w_obs, slope_sd, means)
     return float(k), float(m), delta, beta, float(sigma), float(f), it, converged

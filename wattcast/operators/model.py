@@ -297,7 +297,7 @@ def _design_matrix(obs: pd.DataFrame, spec: ModelSpec, regressors: list[str]) ->
     return X, pd.DataFrame.from_dict(meta, orient="index", columns=["kind", "component", "prior_key"])
 
 
-def _fit_group(pdf: pd.DataFrame, group: list[str], spec: ModelSpec) -> pd.DataFrame:
+def _fit_group(pdf: pd.DataFrame, group: list[str], spec: ModelSpec, shapes: dict | None = None) -> pd.DataFrame:
     """One model row from one group's days."""
     first = pdf.iloc[0]
     params = dict(first["params"])
@@ -345,15 +345,23 @@ def _fit_group(pdf: pd.DataFrame, group: list[str], spec: ModelSpec) -> pd.DataF
         seen = len(obs) if season.condition is None else int(obs[season.condition].eq(True).sum())
         if seen < season.period:
             priors[meta["component"].eq(season.name).to_numpy()] = UNSEEN_SEASONALITY
+    means = np.zeros(len(names))
+    shape = (shapes or {}).get(first["sector"], {}) if shapes else {}
     for j, n in enumerate(names):
         priors[j] = min(max(priors[j], PRIOR_FLOOR), PER_DEGREE.get(n, np.inf) * stds[j])
+        if n in shape:
+            means[j], priors[j], centre, unit = shape[n]
+            if meta.at[n, "kind"] == "regressor":
+                X[:, j] = (X[:, j] * stds[j] + mus[j] - centre) / unit
+                mus[j], stds[j] = centre, unit
     cpr = float(params.get("changepoint_range", 0.8))
     tau = float(params.get("changepoint_prior_scale", 0.05))
     years = scale_days / 365.25
     tau *= min(1.0, years)
     rows = changepoint_rows(len(obs), cpr, spec.n_changepoints)
     cp_t = t[rows]
-    k, m, delta, beta, sigma, f, it, converged = fit_map(ys, t, X, cp_t, tau, priors, weights=weights, slope_sd=max(min(5.0, YEARLY_GROWTH * years), 1e-3))
+    k, m, delta, beta, sigma, f, it, converged = fit_map(ys, t, X, cp_t, tau, priors, weights=weights, means=means,
+                                                            slope_sd=max(min(5.0, YEARLY_GROWTH * years), 1e-3))
     cp_ds = pd.to_datetime(obs["ds"].to_numpy()[rows]) if len(rows) else []
     out.update(
         k_init=float((ys[-1] - ys[0]) / (t[-1] - t[0])) if t[-1] > t[0] else 0.0, m_init=float(ys[0]),
@@ -377,9 +385,12 @@ def fit_models(
     event_days: DataFrame | None = None,
     params: DataFrame | None = None,
     partitions: int | None = None,
+    shapes: dict[str, dict[str, tuple[float, float, float, float]]] | None = None,
 ) -> DataFrame:
     """Fit one model per group of ``frame`` (rows with non-null y) and return the model table.
 
+    ``shapes`` holds what other series suggest for the coefficients (see :mod:`wattcast.operators.pooling`).
+
     ``params`` optionally holds per-group trial parameters ``(group.., params map)``;
     otherwise the spec's defaults apply to every group. The frame is shuffled by group once
     and reaches the solver as one row per day: target, regressors, flags and the day's holidays.
@@ -416,7 +427,7 @@ def fit_models(
     schema = model_schema(group_fields)
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(pdf, group, spec)
+        return _fit_group(pdf, group, spec, shapes)
 
     return rows.groupBy(*group).applyInPandas(kernel, schema)
 

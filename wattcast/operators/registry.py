@@ -93,13 +93,36 @@ def log_model_metrics(run_id: str, models: DataFrame, keys: list[str]) -> DataFr
     )
 
 
+def series_scope(*columns: str) -> F.Column:
+    """The scope of records about a series, a trial or a fold; :func:`scoped` gives its columns back."""
+    return F.to_json(F.struct(*columns))
+
+
+def scoped(records: DataFrame, schema: str) -> DataFrame:
+    """Run-log records with the columns of their scope."""
+    return records.select("run_id", "name", "value", "text", F.from_json("scope", schema).alias("s")).select("run_id", "s.*", "name", "value", "text")
+
+
+def log_values(run_id: str, kind: str, scope: F.Column, rows: DataFrame, names: list[str]) -> DataFrame:
+    """One record per row of ``rows`` and column in ``names``."""
+    items = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for n in names])
+    return rows.select(F.lit(run_id).alias("run_id"), F.lit(kind).alias("kind"), scope.alias("scope"), F.inline(items), F.lit(None).cast("string").alias("text"))
+
+
+def log_inputs(run_id: str, profiles: DataFrame) -> DataFrame:
+    """The tables a run read: rows and schema of each."""
+    return profiles.select(F.lit(run_id).alias("run_id"), F.lit("input").alias("kind"), F.lit("run").alias("scope"), F.col("table_name").alias("name"),
+                           F.col("n_rows").cast("double").alias("value"), F.col("schema").alias("text"))
+
+
 def append_run_log(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").partitionBy("run_id").parquet(path)
 
 
 def list_runs(spark: SparkSession, path: str) -> DataFrame:
-    """``run_id`` and number of records of every run in the log."""
-    return spark.read.parquet(path).groupBy("run_id").agg(F.count("*").alias("n_records"))
+    """``run_id``, the name it was given, if any, and number of records of every run in the log."""
+    title = F.max(F.when((F.col("kind") == "param") & (F.col("name") == "run_name"), F.col("text")))
+    return spark.read.parquet(path).groupBy("run_id").agg(title.alias("run_name"), F.count("*").alias("n_records"))
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:

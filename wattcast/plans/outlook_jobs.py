@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattcast.operators import calendars as C
 from wattcast.operators import frames as FR
 from wattcast.operators import model as MD
+from wattcast.operators import pooling as P
 from wattcast.operators import refresh as RF
 from wattcast.operators import reports as R
 from wattcast.plans import calendar_jobs, model_jobs, report_jobs
@@ -18,6 +19,7 @@ from wattcast.session import materialize, new_run_dir
 from wattcast.sources import demand as D
 from wattcast.sources import store as ST
 from wattcast.sources import versions as V
+from wattcast.sources import weather as W
 from wattcast.sources.tables import read_table
 
 KEYS = MD.SERIES_KEYS
@@ -176,3 +178,30 @@ def long_range_outlook(spark: SparkSession, root: str, last: dt.date = dt.date(2
         F.count_if(F.col("y").isNull()).alias("n_forecast"), F.count_if("missing").alias("n_no_input"),
         F.when((open_months == 0) | F.bool_and("fitted"), F.coalesce(F.sum(F.when(~F.col("missing"), F.col("yhat"))), F.lit(0.0))).alias("forecast_gwh"),
     )
+
+
+# --- short histories ----------------------------------------------------------------------
+
+
+def archived_frame(history: DataFrame) -> DataFrame:
+    """Training rows of the archived series, without repeats and days without demand."""
+    rows = history.where(F.col("consumption_gwh").isNotNull() & ~F.isnan("consumption_gwh") & (F.col("consumption_gwh") >= 0))
+    columns = [F.col("date").alias("ds"), *KEYS, F.col("consumption_gwh").alias("y"), *MD.WEATHER_REGRESSORS]
+    return rows.select(*columns, *C.regime_columns(F.col("date"))).dropDuplicates([*KEYS, "ds"])
+
+
+def short_history_forecast(spark: SparkSession, root: str, days_ahead: int = 365) -> DataFrame:
+    """The coming year of every series; those with little history borrow their shape from all others."""
+    demand = materialize(D.demand_daily(read_table(spark, root, "area_demand")))
+    weather = FR.weather_features(*(read_table(spark, root, t) for t in ("weather_obs", "weather_normals", "daylight")))
+    own = materialize(FR.training_rows(demand, weather))
+    events = model_jobs.model_events(spark, root)
+    models = P.fit_with_shared_shapes(own, archived_frame(read_table(spark, root, "demand_history")), MD.DAILY_SPEC, events)
+    ahead = FR.future_rows(demand, weather, days_ahead)
+    last = demand.groupBy(*KEYS).agg(F.max("ds").alias("last"), F.count("*").alias("n_days"))
+    # Days without any weather are no part of the forecast.
+    with_weather = weather[1].select(F.col("area_code").alias("weather_area"), "ds")
+    ahead = W.with_weather_area(ahead, weather[1]).join(with_weather, ["weather_area", "ds"], "left_semi").drop("weather_area")
+    ahead = materialize(ahead.join(last, KEYS).where(F.col("ds") > F.col("last")))
+    forecast = MD.predict_components(models, ahead, MD.DAILY_SPEC, event_days=events).select(*KEYS, "ds", "yhat")
+    return ahead.select(*KEYS, "ds", "n_days").join(forecast, [*KEYS, "ds"], "left")

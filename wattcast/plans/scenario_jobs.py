@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattcast.operators import frames as FR
 from wattcast.operators import model as MD
+from wattcast.operators import scenario_runs as SR
 from wattcast.operators import scenarios as S
+from wattcast.operators.calendars import regime_columns
 from wattcast.plans import calendar_jobs, model_jobs
-from wattcast.session import new_run_dir
+from wattcast.session import materialize, new_run_dir
 from wattcast.sources import demand as D
 from wattcast.sources import macro as M
 from wattcast.sources import store as ST
@@ -106,3 +109,30 @@ def scenario_pivot(spark: SparkSession, root: str) -> DataFrame:
     wm, gm = _members(spark, root)
     numbers = [r["scenario_number"] for r in S.scenario_grid(wm, gm).select("scenario_number").collect()]
     return S.scenario_pivot(run_all_scenarios(spark, root), KEYS, sorted(numbers))
+
+
+def macro_scenario_run(spark: SparkSession, root: str) -> DataFrame:
+    """Daily demand under paths of GDP and the price cap that move together, written by sector.
+
+    The k-th path of the price cap is the published one times ``0.9 + 0.01 k``. Weather is as observed,
+    then normal.
+    """
+    gdp = S.gdp_member_rows(read_table(spark, root, "gdp_members")).withColumnRenamed("gdp", "value")
+    cap = M.price_cap_monthly(read_table(spark, root, "price_cap")).join(F.broadcast(gdp.select("member").distinct())).select(
+        "member", "ds", (F.col("energy_cap") * (0.9 + 0.01 * F.col("member"))).alias("value"))
+    variables = [SR.variable("gdp", gdp), SR.variable("energy_cap", cap)]
+
+    demand = materialize(D.demand_daily(read_table(spark, root, "area_demand")))
+    weather = FR.weather_features(*(read_table(spark, root, t) for t in ("weather_obs", "weather_normals", "daylight")))
+    series = materialize(demand.select(*KEYS).distinct().join(_monthly_series(spark, root), KEYS))
+    months = series.join(F.broadcast(gdp.select("ds").distinct()))  # a row per month of the calendar
+    days = W.with_weather_area(months.select(*KEYS, F.explode(F.sequence("ds", F.last_day("ds"))).alias("ds")), weather[1])
+    days = days.join(weather[0], ["weather_area", "ds"]).select(*KEYS, "ds", *MD.WEATHER_REGRESSORS, *regime_columns(F.col("ds")))
+    months = months.join(F.broadcast(calendar_jobs.monthly_regressors(spark, root)), ["sector", "ds"], "left")
+
+    daily_models = model_jobs.write_daily_models(spark, root, FR.training_rows(demand, weather))
+    monthly_models = model_jobs.monthly_model_training(spark, root)
+    events = model_jobs.model_events(spark, root)
+    result = SR.run_scenarios(variables, [("gdp", "energy_cap")], daily_models, days, monthly_models, months, events)
+    result = result.select("scenario_number", *KEYS, "ds", "gdp", "energy_cap", "scenario_yhat")
+    return ST.write_partitioned(result, f"{new_run_dir(spark, 'macro_scenarios')}/result", ["sector"]).select(*result.columns)

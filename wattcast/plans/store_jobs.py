@@ -41,32 +41,37 @@ def infer_granularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Save the fitted models as Parquet and as JSON text, reload both and compare predictions."""
-    run = new_run_dir(spark, "roundtrip")
-    fitted = model_jobs.fit_monthly(spark, root)
-    saved = ST.write_models(fitted, f"{run}/parquet")
-    as_json = saved.select(F.to_json(F.struct(*saved.columns)).alias("model"))
-    as_json.write.mode("errorifexists").text(f"{run}/json")
-    reloaded = spark.read.text(f"{run}/json").select(F.from_json("value", saved.schema).alias("m")).select("m.*")
-    frame = calendar_jobs.future_frame_monthly(spark, root)
-    a = MD.predict_components(saved, frame, MD.MONTHLY_SPEC, KEYS).select(*KEYS, "ds", F.col("yhat").alias("a"))
-    b = MD.predict_components(reloaded, frame, MD.MONTHLY_SPEC, KEYS).select(*KEYS, "ds", F.col("yhat").alias("b"))
-    j = a.join(b, [*KEYS, "ds"], "full_outer")
-    diff = F.abs(F.col("a") - F.col("b"))
-    return j.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max(diff).alias("max_abs_diff"),
-        F.sum((F.col("a").isNull() != F.col("b").isNull()).cast("int")).alias("n_mismatched_nulls"),
-    ).withColumn("unchanged", (F.coalesce(F.col("max_abs_diff"), F.lit(0.0)) == 0) & (F.col("n_mismatched_nulls") == 0))
-
-
-def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Save all fitted models as Parquet and as JSON text, reload both and compare predictions."""
+    run, compared = new_run_dir(spark, "roundtrip"), []
+    history, future = calendar_jobs.daily_frames(spark, root)
+    parts = {
+        "D": (model_jobs.fit_daily(spark, root, history), future),
+        "M": (model_jobs.fit_monthly(spark, root), calendar_jobs.future_frame_monthly(spark, root)),
+    }
+    for grain, (fitted, frame) in parts.items():
+        saved = ST.write_models(fitted, f"{run}/{grain}/parquet")
+        saved.select(F.to_json(F.struct(*saved.columns)).alias("model")).write.mode("errorifexists").text(f"{run}/{grain}/json")
+        reloaded = spark.read.text(f"{run}/{grain}/json").select(F.from_json("value", saved.schema).alias("m")).select("m.*")
+        spec, events = GRAINS[grain][1], _events(spark, root, grain)
+        a, b = (MD.predict_components(m, frame, spec, KEYS, events).select(*KEYS, "ds", F.col("yhat").alias(c)) for m, c in ((saved, "a"), (reloaded, "b")))
+        diff = F.abs(F.col("a") - F.col("b"))
+        compared.append(a.join(b, [*KEYS, "ds"], "full_outer").groupBy(F.lit(grain).alias("grain"), *KEYS).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.max(diff).alias("max_abs_diff"),
+            F.sum((F.col("a").isNull() != F.col("b").isNull()).cast("int")).alias("n_mismatched_nulls"),
+        ))
+    return reduce(DataFrame.unionByName, compared).withColumn(
+        "unchanged", (F.coalesce(F.col("max_abs_diff"), F.lit(0.0)) == 0) & (F.col("n_mismatched_nulls") == 0))
+
+
+def run_log(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
     """Record a monthly and a daily fit as one run (params, per-series metrics, outputs) and read it back.
 
-    All runs share one log below the shared folder; ``registry.list_runs`` lists them.
+    ``log`` names a log that outlasts the session; without it, the session's runs share one.
+    ``registry.list_runs`` lists a log's runs.
     """
     base = new_run_dir(spark, "runs")
     run_id = uuid.uuid4().hex[:12]
-    log_path = f"{shared_dir(spark)}/run_log"
+    log_path = log or f"{shared_dir(spark)}/run_log"
     daily = ST.write_models(model_jobs.fit_daily(spark, root), f"{base}/{run_id}/daily_models")
     monthly = ST.write_models(model_jobs.fit_monthly(spark, root), f"{base}/{run_id}/monthly_models")
     params = {f"daily.{k}": v for k, v in MD.DAILY_SPEC.default_params().items()}

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wattcast.llm import (
     chat,
@@ -83,6 +84,13 @@ def test_measures_equal_a_plain_count(docs, empty):
     assert host_rules.judge(empty).count() == 0
 
 
+def test_very_long_texts_are_counted_exactly(spark):
+    """Two made-up texts of 2,000,000 different words; in the second, three words come again."""
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2_000_000)), lambda i: F.concat(F.lit("w"), i.cast("string"))), " ")
+    docs = spark.range(2).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 0, words).otherwise(F.concat(words, F.lit(" w7 w8 w9"))).alias("text"), F.lit("h").alias("source"))
+    assert {r.doc_id: r.n_repeat_words for r in host_rules.judge(docs).collect()} == {0: 0, 1: 6}
+
+
 def test_a_bad_host_takes_its_documents_along(spark):
     fine = " ".join(f"word{i}" for i in range(80))
     rows = [(i, fine if i % 10 == 0 else "junk", "en", "bad", "") for i in range(100)]
@@ -175,6 +183,22 @@ def test_patterns_cover_the_demand_near_the_bound():
     assert sum(c for _, c in patterns) <= 1.03 * (sizes * demand).sum() / 64 + 1
 
 
+PROSE = "Some words, here and there. "
+
+
+@pytest.mark.parametrize(("page", "n_blocks"), [
+    ("<article><p>{short}</p><blockquote><p>{long}</p></blockquote></article>", 2),
+    ("<article><h1>{short}</h1><div><p>{long}</p></div></article>", 2),
+    ("<h1>{short}</h1><div><p>{long}</p><ul><li>{short}</li></ul></div>", 3),
+    ("<div class='content has-sidebar'><p>{long}</p><p>{short}</p></div><div class='sidebar'><p>side</p></div>", 2),
+    ("<div class='elementor-widget'><article><p>{short}</p></article></div><div class='comments'><p>{long}</p></div>", 1),
+    ("<div class='widget'><h2>{short}</h2><p>{long}</p></div><p>links</p>", 2),
+])
+def test_the_whole_article_is_kept(page, n_blocks):
+    found = main_text.main_text(page.format(short=PROSE * 2, long=PROSE * 30)).split("\n")
+    assert len(found) == n_blocks and all(text.startswith("Some words") for text in found)
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>no</p>';</script></head><body><nav><ul><li><a href='/'>menu, item</a></ul></nav>"

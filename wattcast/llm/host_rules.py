@@ -22,6 +22,7 @@ from wattcast.session import broadcast_if_small, materialize
 SPACES = " \t\n\x0b\f\r"
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+PACKED_WINDOWS = 1 << 16
 
 
 def _bind(value: Column, body) -> Column:
@@ -33,7 +34,9 @@ def repeated_window_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more in the text.
 
     Each window becomes one long: its hash in the upper bits, its position in as many lower bits
-    as the text needs. Sorted, equal windows are neighbours, so long texts cost n log n.
+    as the text needs. Sorted, equal windows are neighbours, so long texts cost n log n. In texts of
+    more than ``PACKED_WINDOWS`` words too few bits would be left for the hash; there, pairs of whole
+    hash and position are sorted, which takes longer.
     """
 
     def windows(h: Column) -> Column:
@@ -57,9 +60,17 @@ def repeated_window_words(words: Column) -> Column:
             F.transform(w, lambda x, i: F.call_function("shiftleft", x, bits).bitwiseOR(i.cast("long")))
         )
 
+    def count_pairs(pairs: Column) -> Column:
+        same = lambda x, y: x["hash"] == y["hash"]
+        twice = F.filter(pairs, lambda x, i: same(x, F.get(pairs, i - 1)) | same(x, F.get(pairs, i + 1)))
+        covered = F.flatten(F.transform(twice, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
+        return F.size(F.array_distinct(covered)).cast("long")
+
     def of(w: Column) -> Column:
         bits = F.coalesce(F.length(F.bin(F.size(w).cast("long"))), F.lit(1))
-        return _bind(bits, lambda b: _bind(packed(w, b), lambda p: count(p, b)))
+        short = _bind(bits, lambda b: _bind(packed(w, b), lambda p: count(p, b)))
+        pairs = F.sort_array(F.transform(w, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+        return F.when(F.size(w) > PACKED_WINDOWS, _bind(pairs, count_pairs)).otherwise(short)
 
     return _bind(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _bind(windows(h), of))
 

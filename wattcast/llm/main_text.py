@@ -2,9 +2,9 @@
 
 A page's text is split into blocks, each with the path of tags from the root to it. Per path the
 text length and the punctuation per block are added up, smoothed over neighbouring paths in page
-order and multiplied. The path with the highest value names the content node; all blocks inside
-that node are the article, with those of other paths whose value comes near the best. Elements
-that never hold an article's text (menus, headers, footers, forms, ...) are left out before.
+order and multiplied. The element around all paths whose value comes near the best is the content node,
+unless the page marks its article itself; all blocks inside are the article. Elements that never
+hold an article's text (menus, headers, footers, forms, ...) are left out before.
 
 Nulls and odd rows: a null or empty page has an empty text, unclosed tags end with their parent,
 a page without any tag is one block, repeated rows are read row by row.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,28 +47,37 @@ FURNITURE_WORDS = frozenset(
 CONTENT_TAGS = frozenset(("article", "main"))
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?]")
+MODIFIER = re.compile(r"\b(?:has|with|no|without|elementor)[-_]+[a-z]+")
 NEAR_BEST = 0.5
 
 
-def _is_furniture(tag: str, attrs: str) -> bool:
-    if tag in FURNITURE_TAGS:
-        return True
+class Block(NamedTuple):
+    """A run of text without a block element inside, and the elements around it."""
+
+    path: tuple[str, ...]  # tags from the root
+    elements: tuple[int, ...]  # their numbers on the page
+    named: tuple[int, ...]  # those among them that are named as furniture
+    text: str
+
+
+def _named_furniture(tag: str, attrs: str) -> bool:
+    """Whether an element's class, id or role calls it furniture; ``has-sidebar`` only says what is beside it."""
     if not attrs or tag in ("html", "body"):
         return False
-    words = re.split(r"[^a-z]+", " ".join("".join(m) for m in NAMES.findall(attrs)).lower())
-    return not FURNITURE_WORDS.isdisjoint(words)
+    names = MODIFIER.sub("", " ".join("".join(m) for m in NAMES.findall(attrs)).lower())
+    return not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """``(tag path, text)`` of every block outside page furniture, in page order."""
-    blocks, pieces = [], []
-    stack: list[tuple[str, bool]] = []  # open block elements, and whether each is furniture
+def text_blocks(page: str) -> list[Block]:
+    """Every block of text outside elements that are furniture by their tag, in page order."""
+    blocks, pieces, n_elements = [], [], 0
+    stack: list[tuple[str, int, bool, bool]] = []  # open elements: tag, number, furniture by tag, furniture by name
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not (stack and stack[-1][1]):
-            blocks.append((tuple(t for t, _ in stack), text))
+        if text and not any(by_tag for _, _, by_tag, _ in stack):
+            blocks.append(Block(tuple(t for t, *_ in stack), tuple(n for _, n, *_ in stack), tuple(n for _, n, _, by_name in stack if by_name), text))
 
     at = 0
     for m in TOKEN.finditer(page):
@@ -82,43 +92,78 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         close_block()
         if m["end"]:
-            if any(t == tag for t, _ in stack):
+            if any(t == tag for t, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag not in VOID and not m["attrs"].endswith("/"):
             if stack and stack[-1][0] == "p":  # a paragraph ends where the next block begins
                 stack.pop()
-            furniture = bool(stack) and stack[-1][1]
-            stack.append((tag, furniture or _is_furniture(tag, m["attrs"])))
+            n_elements += 1
+            stack.append((tag, n_elements, tag in FURNITURE_TAGS, _named_furniture(tag, m["attrs"])))
     pieces.append(page[at:])
     close_block()
     return blocks
 
 
-def main_text(page: str | None) -> str:
-    """The page's article: its blocks in page order, one per line."""
-    blocks = text_blocks(page or "")
-    if any(not CONTENT_TAGS.isdisjoint(path) for path, _ in blocks):
-        blocks = [b for b in blocks if not CONTENT_TAGS.isdisjoint(b[0])]
-    if not blocks:
-        return ""
+def _path_values(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+    """How much each tag path looks like an article's: long blocks with much punctuation, and many of them."""
     totals: dict[tuple[str, ...], list[int]] = {}
-    for path, text in blocks:
-        t = totals.setdefault(path, [0, 0, 0])
+    for block in blocks:
+        t = totals.setdefault(block.path, [0, 0, 0])
         t[0] += 1
-        t[1] += len(text)
-        t[2] += len(PUNCTUATION.findall(text))
+        t[1] += len(block.text)
+        t[2] += len(PUNCTUATION.findall(block.text))
     n, length, marks = np.array(list(totals.values()), float).T
 
     def smooth(x: np.ndarray) -> np.ndarray:
         padded = np.pad(x, 1, mode="edge")
         return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
-    ratio = smooth(length / n) * (1 + smooth(marks / n)) * np.sqrt(length)
-    paths = list(totals)
-    node = paths[int(np.argmax(ratio))][:-1]
-    chosen = {p for p, r in zip(paths, ratio, strict=True) if p[: len(node)] == node or r >= NEAR_BEST * ratio.max()}
-    return "\n".join(text for path, text in blocks if path in chosen)
+    return dict(zip(totals, (smooth(length / n) * (1 + smooth(marks / n)) * np.sqrt(length)).tolist(), strict=True))
+
+
+def _outside_furniture(blocks: list[Block]) -> list[Block]:
+    """Blocks in no element that is named as furniture.
+
+    An element around the whole article may have such a name by chance. It counts as furniture only if an
+    article or text of some length is left without it.
+    """
+    def left(spared: set[int]) -> list[Block]:
+        return [b for b in blocks if spared.issuperset(b.named)]
+
+    around = {n for b in blocks for tag, n in zip(b.path, b.elements, strict=True) if tag in CONTENT_TAGS}
+    inner = {n for b in blocks if not around.isdisjoint(b.elements) for n in b.named if n < min(around.intersection(b.elements))}
+    kept = left(inner)
+    size = sum(len(b.text) for b in blocks)
+    while 10 * sum(len(b.text) for b in kept) < size and len(kept) < len(blocks):
+        # Hardly anything is left: the largest of the outermost named elements holds the article.
+        sizes: dict[int, int] = {}
+        for b in blocks:
+            outer = next((n for n in b.named if n not in inner), None)
+            if outer is not None:
+                sizes[outer] = sizes.get(outer, 0) + len(b.text)
+        inner.add(max(sizes, key=lambda n: (sizes[n], -n)))
+        kept = left(inner)
+    return kept
+
+
+def main_text(page: str | None) -> str:
+    """The page's article: its blocks in page order, one per line."""
+    blocks = _outside_furniture(text_blocks(page or ""))
+    if any(not CONTENT_TAGS.isdisjoint(b.path) for b in blocks):
+        blocks = [b for b in blocks if not CONTENT_TAGS.isdisjoint(b.path)]
+    elif blocks:
+        values = _path_values(blocks)
+        best = max(values.values())
+        strong = [b.elements for b in blocks if values[b.path] >= NEAR_BEST * best]
+        # The content node is the innermost element around all strong blocks; a single block's is its parent.
+        shared = 0
+        while shared < min(map(len, strong)) and len({e[shared] for e in strong}) == 1:
+            shared += 1
+        node = strong[0][: min(shared, min(map(len, strong)) - 1) if shared else 0]
+        title = lambda b: b.path[-1:] == ("h1",) and b.elements[:-1] == node[: len(b.elements) - 1]
+        blocks = [b for b in blocks if b.elements[: len(node)] == node or title(b)]
+    return "\n".join(b.text for b in blocks)
 
 
 def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

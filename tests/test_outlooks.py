@@ -139,3 +139,21 @@ def test_corrected_demand_keeps_days_without_effects(spark):
     only = got[(got.n_uncorrected == got.n_days) & got.corrected.notna()]
     assert (only.corrected - only.y).abs().max() < 1e-9 or only.empty
     assert (got.corrected / got.y).dropna().between(0.5, 2).all()
+
+
+def test_changes_compare_equal_dates_and_add_up(spark):
+    days = [dt.date(2023, 2, 27), dt.date(2023, 2, 28), dt.date(2024, 2, 27), dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2025, 2, 28), dt.date(2025, 3, 1)]
+    rows = [("A", "Domestic", d, 10.0 + i, 5.0 + i, 1.0, 2.0 * i, 0.5) for i, d in enumerate(days)]
+    parts = spark.createDataFrame(rows, "area_code string, sector string, ds date, y double, trend double, calendar double, weather double, events double")
+    got = {r.ds: r for r in outlook_jobs.changes_by_driver(parts).collect()}
+    assert {d: (r.n_days, r.y, r.y_before) for d, r in got.items()} == {dt.date(2024, 2, 1): (2, 25.0, 21.0), dt.date(2025, 2, 1): (1, 15.0, 13.0)}
+    first = got[dt.date(2024, 2, 1)]
+    assert (first.trend, first.calendar, first.weather, first.events, first.unexplained) == (4.0, 0.0, 8.0, 0.0, -8.0)
+
+
+def test_drivers_explain_most_of_the_change(spark):
+    got = outlook_jobs.demand_change_drivers(spark, sf_dir("sf0.01")).toPandas()
+    parts = got[["trend", "calendar", "weather", "events", "unexplained"]]
+    assert len(got) and parts.notna().all(axis=None)
+    assert ((parts.sum(axis=1) - (got.y - got.y_before)).abs() < 1e-6).all()
+    assert got.unexplained.abs().sum() < 0.5 * (got.y - got.y_before).abs().sum()

@@ -205,3 +205,35 @@ def short_history_forecast(spark: SparkSession, root: str, days_ahead: int = 365
     ahead = materialize(ahead.join(last, KEYS).where(F.col("ds") > F.col("last")))
     forecast = MD.predict_components(models, ahead, MD.DAILY_SPEC, event_days=events).select(*KEYS, "ds", "yhat")
     return ahead.select(*KEYS, "ds", "n_days").join(forecast, [*KEYS, "ds"], "left")
+
+
+# --- what changed demand ------------------------------------------------------------------
+
+
+def changes_by_driver(parts: DataFrame) -> DataFrame:
+    """Monthly change on the same days of the year before, split by driver.
+
+    ``parts`` has a row per series and day: ``y`` and the fitted ``trend, calendar, weather, events`` in its
+    units. 29 February has no counterpart and never counts.
+    """
+    drivers = ["trend", "calendar", "weather", "events"]
+    days = parts.where(~((F.month("ds") == 2) & (F.day("ds") == 29)))
+    earlier = days.select(*KEYS, F.add_months("ds", 12).alias("ds"), *[F.col(c).alias(f"{c}_before") for c in ("y", *drivers)])
+    months = days.join(earlier, [*KEYS, "ds"]).groupBy(F.trunc("ds", "month").alias("month"), *KEYS).agg(
+        F.count("*").alias("n_days"), F.sum("y").alias("y"), F.sum("y_before").alias("y_before"),
+        *[(F.sum(c) - F.sum(f"{c}_before")).alias(c) for c in drivers])
+    explained = reduce(lambda a, b: a + b, [F.col(c) for c in drivers])
+    return months.select(*KEYS, F.col("month").alias("ds"), "n_days", "y", "y_before", *drivers, (F.col("y") - F.col("y_before") - explained).alias("unexplained"))
+
+
+def demand_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Why each month's demand differs from the year before: trend, calendar, weather, events or none of these."""
+    frame = model_jobs.daily_training_frame(spark, root).unionByName(archived_frame(read_table(spark, root, "demand_history")))
+    frame = materialize(frame.dropna(subset=["y", *MD.WEATHER_REGRESSORS]))
+    events = model_jobs.event_days(spark, root)
+    models = materialize(MD.fit_models(frame, MD.DAILY_SPEC, event_days=events))
+    effects = MD.predict_components(models, frame, MD.DAILY_SPEC, event_days=events)
+    total = lambda *names: F.col("trend") * reduce(lambda a, b: a + b, [F.col(n) for n in names])
+    parts = effects.select(*KEYS, "ds", "trend", total(*MD.DAILY_SPEC.seasonality_names(), "sat_reg", "sun_reg").alias("calendar"),
+                           total("temperature", "hdd", "cdd").alias("weather"), total("holidays").alias("events"))
+    return changes_by_driver(frame.select(*KEYS, "ds", "y").join(parts, [*KEYS, "ds"], "left"))

@@ -136,3 +136,8 @@ def macro_scenario_run(spark: SparkSession, root: str) -> DataFrame:
     result = SR.run_scenarios(variables, [("gdp", "energy_cap")], daily_models, days, monthly_models, months, events)
     result = result.select("scenario_number", *KEYS, "ds", "gdp", "energy_cap", "scenario_yhat")
     return ST.write_partitioned(result, f"{new_run_dir(spark, 'macro_scenarios')}/result", ["sector"]).select(*result.columns)
+
+
+def scenario_demand_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly demand bands over all weather and GDP scenarios, per area and nationally."""
+    return SR.demand_bands(run_all_scenarios(spark, root).withColumnRenamed("granular_ds", "ds"))

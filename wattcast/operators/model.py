@@ -449,8 +449,7 @@ def trend_expr(t: Column) -> Column:
 
 def trend_level(t: Column, ds: Column) -> Column:
     """The trend in units of y; a month's depends on its length."""
-    length = F.when(F.col("_monthly"), F.day(F.last_day(ds)) / F.lit(STANDARD_MONTH)).otherwise(F.lit(1.0))
-    return F.col("y_scale") * trend_expr(t) * length
+    return F.col("y_scale") * trend_expr(t) * (1.0 + F.col("_monthly") * (F.day(F.last_day(ds)) / F.lit(STANDARD_MONTH) - 1.0))
 
 
 def time_index(ds: Column) -> Column:
@@ -471,7 +470,7 @@ def model_inputs(models: DataFrame, group: list[str], spec: ModelSpec | None = N
         return F.map_from_entries(F.transform("terms", lambda x: F.struct(x["feature"], x[field])))
 
     base = fitted.select(
-        *group, "start", "t_scale_days", "y_scale", "k", "m", "sigma_obs", "changepoints", (F.col("grain") == "M").alias("_monthly"),
+        *group, "start", "t_scale_days", "y_scale", "k", "m", "sigma_obs", "changepoints", (F.col("grain") == "M").cast("double").alias("_monthly"),
         as_map("beta").alias("_beta"), as_map("mu").alias("_mu"), as_map("std").alias("_std"),
     )
     if spec is None:

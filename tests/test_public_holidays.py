@@ -23,6 +23,15 @@ def test_published_dates(spark):
     assert {d for h, d in found if h == "new_years_day_observed"} == {dt.date(2022, 1, 3), dt.date(2023, 1, 2)}
 
 
+def test_years_and_excluded_names(spark):
+    years = spark.createDataFrame([(2022,), (2023,), (2022,)], "year int")
+    found = PH.public_holidays(years, excluded=("may_day",)).collect()
+    assert len(found) == len({(r["holiday"], r["ds"]) for r in found}) == 18
+    assert {r["ds"].year for r in found} == {2022, 2023} and "may_day" not in {r["holiday"] for r in found}
+    assert {(r["lower_window"], r["upper_window"]) for r in found} == {(-1, 1)}
+    assert PH.public_holidays(years.limit(0)).count() == 0
+
+
 def test_planted_effect_is_recovered(spark):
     rng = np.random.default_rng(4)
     good_fridays = {dt.date(2020, 4, 10), dt.date(2021, 4, 2), dt.date(2022, 4, 15)}

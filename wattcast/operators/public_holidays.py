@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +51,20 @@ def holiday_dates() -> dict[str, Column]:
     }
 
 
+def public_holidays(years: DataFrame, excluded: Collection[str] = ()) -> DataFrame:
+    """``ds, holiday, lower_window, upper_window`` of the public holidays in ``years`` (a ``year`` column).
+
+    Each reaches from the day before to the day after. Names in ``excluded`` are left out. Christmas, Boxing
+    Day and New Year themselves are events of the festive calendar, so only their substitute days are here.
+    """
+    named = [F.struct(day.alias("ds"), F.lit(name).alias("holiday")) for name, day in holiday_dates().items() if name not in excluded]
+    days = years.select("year").distinct().select(F.inline(F.array(*named))).where("ds is not null")
+    return days.select("ds", "holiday", F.lit(-1).cast("long").alias("lower_window"), F.lit(1).cast("long").alias("upper_window"))
+
+
 def public_holiday_days(spark: SparkSession, first_year: int = 1970, last_year: int = 2100) -> DataFrame:
     """Every public holiday with the day before and after it, in the form the models take events in."""
-    named = [F.struct(day.alias("ds"), F.lit(name).alias("holiday")) for name, day in holiday_dates().items()]
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
-    days = years.select(F.inline(F.array(*named))).where("ds is not null")
-    return event_days(days.select("ds", "holiday", F.lit(-1).alias("lower_window"), F.lit(1).alias("upper_window")))
+    return event_days(public_holidays(spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))))
 
 
 def public_holiday_effects(models: DataFrame, frame: DataFrame, holidays: DataFrame, keys: list[str] = MD.SERIES_KEYS) -> DataFrame:

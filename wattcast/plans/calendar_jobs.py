@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattcast.operators import calendars as C
 from wattcast.operators import frames as FR
+from wattcast.operators import public_holidays as PH
 from wattcast.sources import demand as D
 from wattcast.sources import macro as M
 from wattcast.sources.tables import read_table
@@ -72,14 +73,12 @@ def event_days(spark: SparkSession, root: str) -> DataFrame:
 
 def bank_holidays(spark: SparkSession, root: str) -> DataFrame:
     """Public holidays over the years the demand history spans, and the year after it."""
-    from pyspark.sql import functions as F
-
     demand = D.demand_daily(read_table(spark, root, "area_demand"))
     span = demand.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
     years = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence(F.year("lo"), F.year("hi") + 1)).alias("year")
     )
-    return C.bank_holidays(spark, years=years)
+    return PH.public_holidays(years)
 
 
 def monthly_regressors(spark: SparkSession, root: str) -> DataFrame:

@@ -262,6 +262,15 @@ def test_recurring_templates_go_but_one_copy_stays(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_columns_named_like_the_figures_of_cleaned_lines(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one\ntwo", "x", 5), (2, None, None, None)], "doc_id long, text string, N_lines string, kept_share int")
+    line_templates.drop_recurring_lines(docs).write.parquet(f"{tmp_path}/figures")
+    got = spark.read.parquet(f"{tmp_path}/figures")
+    assert sorted(got.columns) == ["doc_id", "kept_share", "n_dropped_lines", "n_lines", "text"]
+    assert {r.doc_id: (r.n_lines, r.kept_share) for r in got.collect()} == {1: (2, 1.0), 2: (0, 1.0)}
+    assert sorted(line_templates.remove_recurring_lines(docs).collect()) == sorted(docs.collect())
+
+
 def test_long_passages_with_a_few_changed_words_are_templates(spark):
     rng = random.Random(6)
     passage = _sentence(rng, 60).split()
@@ -297,6 +306,61 @@ def test_reworded_questions_are_found(spark, docs, empty):
     assert decontamination.find_questions(empty, benchmark).count() == 0
 
 
+def test_openings_short_items_and_items_full_of_numbers_are_found(spark):
+    tom = "Tom has three more pears than his sister. Tom gives her two of the pears today. Tom wants to know how many he still has"
+    numbers = "12 34 Rome 7 Oslo 9.5 Lima 3 by 77 Paris 8 1 Kyiv 4"
+    phrase = "count all the little green boxes on every shelf and count all the little green boxes on every shelf again"
+    texts = [tom, tom.replace("Tom", "Anna"), f"x {numbers} y", numbers.replace("7", "6"), f"so {phrase} now", "a line\nWho  was Ada?\nb", "so who was Ada? b", phrase[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, tom), (2, numbers), (3, phrase), (4, "who was Ada"), (4, "who was Ada")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.coverage, r.verbatim) for r in decontamination.find_questions(docs, benchmark).collect()}
+    assert found == {(0, 1, 1.0, True), (1, 1, 1.0, False), (2, 2, 1.0, True), (4, 3, 1.0, True), (5, 4, 1.0, True)}
+
+
+def _plain_windows(text: str) -> list[tuple[tuple, tuple, bool]]:
+    """Template, values and whether most words are constant, of every window of eight words."""
+    words = [w.strip(".,?") for w in WORD.findall(text)]
+    kinds = ["#" if re.search("[0-9]", w) else "@" if w[0].isupper() else "" for w in words]
+    kinds = ["~" if w == "km" and before == "#" else k for w, k, before in zip(words, kinds, ["", *kinds], strict=False)]
+    found = []
+    for i in range(len(words) - 7):
+        kind, values = kinds[i : i + 8], tuple(w.lower() for w in words[i : i + 8])
+        mostly = sum(k != "" for k in kind) <= 4
+        found.append((tuple(k or v for k, v in zip(kind, values, strict=True)) if mostly else (None, *values), tuple(zip(kind, values, strict=True)), mostly))
+    return found
+
+
+def _plain_coverage(text: str, item: str) -> float:
+    there, asked = _plain_windows(text), _plain_windows(item)
+    mostly = 2 * sum(w[2] for w in asked) >= len(asked)
+    asked = {i: w for i, w in enumerate(asked) if w[2] or not mostly}
+    covered = set()
+    for place in range(-len(asked) - 20, len(there)):
+        met = [i for i, w in asked.items() if 0 <= place + i < len(there) and there[place + i][0] == w[0]]
+        names = {(a[1], b[1]) for i in met for a, b in zip(asked[i][1], there[place + i][1], strict=True) if a[0] == "@"}
+        if len(names) == len({a for a, _ in names}):
+            covered |= set(met)
+    return len(covered) / len(asked)
+
+
+def test_questions_equal_a_plain_search(spark):
+    rng = random.Random(11)
+    some = lambda n: [rng.choice(["Tom", "Ann", "Bo", "7", "12", "the", "red", "box", "sees", "km", "of"]) for _ in range(n)]
+    items = [some(rng.randint(8, 30)) for _ in range(12)]
+    texts = []
+    for i in range(120):  # made-up copies with changed words, some cut or doubled
+        words = list(items[i % 12])
+        for _ in range(i % 5):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = some(rng.choice([1, 1, 1, 0, 2]))
+        texts.append(" ".join([*some(i % 7), *words, *(words if i % 11 == 0 else []), *some(3)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.coverage for r in decontamination.find_questions(docs, benchmark).collect()}
+    plain = {(d, i): _plain_coverage(t, " ".join(w)) for d, t in enumerate(texts) for i, w in enumerate(items)}
+    assert got == {k: c for k, c in plain.items() if c >= 0.6} and 40 < len(got) < 120
+
+
 def test_trusted_prose_is_told_from_noise(spark, empty):
     rng = random.Random(11)
     common = ["the", "of", "and", "to", "in", "house", "tree", "walks", "green", "old"]

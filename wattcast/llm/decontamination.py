@@ -1,17 +1,19 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
-Both sides are brought to templates: numbers, units after a number and names (capitalised words
-inside a sentence) become typed placeholders. Windows of templates are joined by hash. Windows
+Both sides are brought to templates: numbers, units after a number and capitalised words, which may
+be names, become typed placeholders. Windows of templates are joined by hash; a window with more
+placeholders than other words says too little, so it is joined by its own words. Windows
 of one question at one place of a document must then fill its slots consistently: a name of the
 question always stands for the same name in the document (equal numbers may mean different
 things, so they are free). A document holds a question if
-``min_coverage`` of the question's windows agree.
+``min_coverage`` of the question's windows agree. Where half of them or more have mostly constant
+words, only those count; other questions are found word for word only.
 
 Documents first test their windows against a bit table of the benchmark's hashes, which has a
 fixed size; only windows that may match become rows.
 
-Nulls and odd rows: null texts match nothing, questions of fewer than ``SHORTEST`` words are never
-found, repeated rows of an id are reported once.
+Nulls and odd rows: null texts match nothing, questions of fewer than ``SHORTEST`` words are found
+where they fill whole lines word for word, repeated rows of an id are reported once.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattcast.llm.words import LOWER, batch_slices, mix, span_hashes, text_bytes, window_hashes, word_spans
@@ -36,20 +38,20 @@ UNITS = (
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 _TRIMMED = np.zeros(256, bool)
 _TRIMMED[np.frombuffer(b".,;:!?\"'()[]", np.uint8)] = True
-_STOPS = np.zeros(256, bool)
-_STOPS[np.frombuffer(b".!?:", np.uint8)] = True
 
 
-def canonical_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word and value of every word, and the index of each text's first word."""
+def canonical_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template word and value of every word, whether it begins a line, and the index of each text's first word.
+
+    The second last array has one more entry, so that a line's end can be looked up too.
+    """
     data, offsets = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), first
-    stop = _STOPS[data[ends - 1]]
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.ones(1, bool), first
     breaks = np.concatenate(([0], np.cumsum(data == 10)))[starts]
-    opening = np.concatenate(([True], stop[:-1] | (breaks[1:] != breaks[:-1])))
-    opening[first[:-1][first[:-1] < len(starts)]] = True
+    begins_line = np.concatenate(([True], breaks[1:] != breaks[:-1], [True]))
+    begins_line[first] = True
     for _ in range(3):
         starts = starts + (_TRIMMED[data[starts]] & (ends - starts > 1))
         ends = ends - (_TRIMMED[data[ends - 1]] & (ends - starts > 1))
@@ -61,21 +63,24 @@ def canonical_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     after_number = np.concatenate(([False], number[:-1]))
     initial, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     capital = ((initial >= 65) & (initial <= 90)) | ((initial == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    template = np.where(capital & ~opening, NAME, values)
+    template = np.where(capital, NAME, values)
     template = np.where(after_number & np.isin(values, unit_hashes), UNIT, template)
-    return np.where(number, NUMBER, template), values, first
+    return np.where(number, NUMBER, template), values, begins_line, first
 
 
 def _windows(texts: pa.Array, widths: list[int], whole_only: bool = False):
-    """``(text, position, hash, slots)`` of windows with at least half of their words constant."""
-    template, values, first = canonical_words(texts)
+    """``(width, text, position, hash, place, slots)`` of all windows; ``place`` is that in ``slots``."""
+    template, values, begins_line, first = canonical_words(texts)
     slot = template <= UNIT
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     free = np.concatenate(([0], np.cumsum(slot)))
     for width in widths:
-        hashes = mix(window_hashes(template, width) + np.uint64(width))
-        at = np.arange(len(hashes))
-        keep = (text[at] == text[at + width - 1]) & (2 * (free[at + width] - free[at]) <= width)
+        at = np.arange(max(len(template) - width + 1, 0))
+        exact = (2 * (free[at + width] - free[at]) > width) | (width < SHORTEST)
+        hashes = mix(np.where(exact, ~window_hashes(values, width), window_hashes(template, width)) + np.uint64(width))
+        keep = text[at] == text[at + width - 1]
+        if width < SHORTEST:
+            keep &= begins_line[at] & begins_line[at + width]
         if whole_only:  # texts shorter than a full window are one window; longer ones have full windows
             keep &= np.minimum(np.diff(first), WIDTH)[text[at]] == width
         at = at[keep]
@@ -111,7 +116,11 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns are left out.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").distinct()
-    questions = materialize(_window_rows(items, list(range(SHORTEST, WIDTH + 1))))
+    questions = _window_rows(items, list(range(1, WIDTH + 1)))
+    constant = 2 * F.size(F.filter("slots", lambda s: s != 0)) <= F.size("slots")
+    of_item = Window.partitionBy("id")  # one question's windows
+    questions = questions.withColumn("mostly", 2 * F.count_if(constant).over(of_item) >= F.count("*").over(of_item))
+    questions = materialize(questions.where(constant | ~F.col("mostly")).drop("mostly"))
     widths = sorted(r[0] for r in questions.select(F.size("slots")).distinct().collect())
     table = np.zeros(TABLE_BITS, np.uint8)
     table[questions.select(F.pmod("template", F.lit(TABLE_BITS)).alias("bit")).distinct().toPandas()["bit"]] = 1
@@ -131,7 +140,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     totals = questions.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("windows"))
     covered = consistent.groupBy("id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("covered"),
-        F.min(F.forall("pairs", lambda p: p["item_slots"] == p["slots"])).alias("verbatim"),
+        # Of the place with most windows; others hold repeated phrases.
+        F.max(F.struct(F.size("positions"), F.forall("pairs", lambda p: p["item_slots"] == p["slots"]).alias("same")))["same"].alias("verbatim"),
     )
     share = F.col("covered") / F.col("windows")
     return covered.join(totals, "item_id").where(share >= min_coverage).select(

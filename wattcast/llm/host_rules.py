@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcast.session import broadcast_if_small, materialize
+from wattcast.session import broadcast_if_small, materialize, new_run_dir
 
 SPACES = " \t\n\x0b\f\r"
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -154,6 +154,13 @@ def judge(docs: DataFrame, host_limit: float = 0.6, **columns: str) -> DataFrame
 
 
 def keep_documents(docs: DataFrame, host_limit: float = 0.6, **columns: str) -> DataFrame:
-    """The rows of ``docs`` that pass. Texts are measured again in place rather than shuffled."""
-    measured = materialize(_flagged(docs, columns).drop("row"))
-    return _with_hosts(_flagged(docs, columns), measured, host_limit).where("kept").select("row.*")
+    """The rows of ``docs`` that pass.
+
+    Texts are measured once: rows that fall by their own failures are written without their content.
+    """
+    flagged = _flagged(docs, columns)
+    failed = F.greatest(*[F.col(f"{r}_failed") for r in rules()])
+    path = f"{new_run_dir(docs.sparkSession, 'host-rules')}/measured"
+    flagged.select("host", *[f"{r}_failed" for r in rules()], F.when(~failed, F.col("row")).alias("row")).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    return _with_hosts(measured, measured.drop("row"), host_limit).where("kept").select("row.*")

@@ -10,7 +10,8 @@ everywhere but in the document with the lowest id, so no content leaves the corp
 Only lines of leaves with enough lines are taken apart, each word being a field of its own.
 
 Nulls and odd rows: a null text stays null; lines with fewer than ``min_words`` words are too short
-to be a template and stay; rows with equal texts count as one document and are treated alike.
+to be a template and stay; rows with equal texts count as one document and are treated alike. Other columns
+pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.llm.words import batch_slices, mix, span_hashes, text_bytes, word_spans
@@ -99,10 +100,8 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_words: int, min_con
     return parsed.join(templates, "template").where("text_hash <> keeper").select("text_hash", "line").distinct()
 
 
-def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 5, min_words: int = 5, min_constant: float = 0.7, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The rows of ``docs`` with ``text`` cleaned, plus ``n_lines``, ``n_dropped_lines`` and ``kept_share`` of its characters."""
+def _cleaned(docs: DataFrame, min_documents: int, min_words: int, min_constant: float, id_column: str, text_column: str) -> tuple[DataFrame, list[Column], dict[str, Column]]:
+    """The rows of ``docs`` beside their lines to drop, the cleaned columns of ``docs``, and figures of each row."""
     text = F.col(text_column)
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     dropped = recurring_lines(source, min_documents, min_words, min_constant).groupBy("text_hash").agg(F.collect_list("line").alias("dropped"))
@@ -111,9 +110,28 @@ def drop_recurring_lines(
     found = F.col("__dropped.dropped").isNotNull()
     joined = docs.join(dropped.alias("__dropped"), F.xxhash64(text) == F.col("__dropped.text_hash"), "left")
     cleaned = F.when(found, F.array_join(kept, "\n")).otherwise(text)
-    return joined.select(
-        *[cleaned.alias(c) if c == text_column else docs[c] for c in docs.columns],
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.when(found, F.size("__dropped.dropped")).otherwise(0).alias("n_dropped_lines"),
-        F.when(found, F.length(cleaned) / F.length(text)).otherwise(1.0).alias("kept_share"),
-    )
+    return joined, [cleaned.alias(c) if c == text_column else docs[c] for c in docs.columns], {
+        "n_lines": F.coalesce(F.size(lines), F.lit(0)),
+        "n_dropped_lines": F.when(found, F.size("__dropped.dropped")).otherwise(0),
+        "kept_share": F.when(found, F.length(cleaned) / F.length(text)).otherwise(1.0),
+    }
+
+
+def remove_recurring_lines(
+    docs: DataFrame, min_documents: int = 5, min_words: int = 5, min_constant: float = 0.7, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The rows and columns of ``docs`` with ``text`` cleaned."""
+    rows, columns, _ = _cleaned(docs, min_documents, min_words, min_constant, id_column, text_column)
+    return rows.select(*columns)
+
+
+def drop_recurring_lines(
+    docs: DataFrame, min_documents: int = 5, min_words: int = 5, min_constant: float = 0.7, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` with ``text`` cleaned, plus ``n_lines``, ``n_dropped_lines`` and ``kept_share`` of its characters.
+
+    These three replace columns of ``docs`` with the same name.
+    """
+    rows, columns, figures = _cleaned(docs, min_documents, min_words, min_constant, id_column, text_column)
+    own = [column for name, column in zip(docs.columns, columns, strict=True) if name.lower() not in figures]
+    return rows.select(*own, *[column.alias(name) for name, column in figures.items()])

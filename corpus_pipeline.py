@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without recurring lines; only those left without words go."""
-    cleaned = line_templates.drop_recurring_lines(docs).where(F.col("text").rlike(r"\S"))
+    cleaned = line_templates.remove_recurring_lines(docs).where(F.col("text").rlike(r"\S"))
     return cleaned.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
 
 

@@ -144,3 +144,19 @@ def test_days_without_a_regressor_or_target_are_left_out_of_the_fit(spark):
     gap = F.col("ds") == dt.date(2022, 3, 5)
     frame = frame.withColumn("hdd", F.when(~gap, F.col("hdd"))).withColumn("y", F.when(F.col("ds") != dt.date(2022, 3, 9), F.col("y")))
     assert MD.fit_models(frame.union(frame), SPEC).select("n_obs", "status").first() == (58, "ok")
+
+
+def test_fit_trades_scale_between_trend_and_month_effects_quickly():
+    rng = np.random.default_rng(3)
+    n = 72
+    t = np.linspace(0, 1, n)
+    X = np.eye(12)[np.arange(n) % 12]  # sums to a constant, as month indicators do
+    y = (0.6 + 0.2 * t) * (1 + X @ rng.normal(0, 0.1, 12)) + rng.normal(0, 0.004, n)
+    cp, priors = t[changepoint_rows(n, 0.8)], np.full(12, 10.0)
+    k, m, delta, beta, sigma, f, iterations, converged = fit_map(y, t, X, cp, 0.05, priors)
+    assert converged and iterations <= 100
+    assert (delta == 0).sum() >= 15
+    A = np.maximum(0.0, t[:, None] - cp[None, :])
+    for scale in (0.98, 0.999, 1.001, 1.02):  # the same forecast with another split of the scale
+        other = objective(y, t, X, A, k * scale, m * scale, delta * scale, (1 + beta) / scale - 1, sigma, 0.05, priors)
+        assert other >= f - 1e-6

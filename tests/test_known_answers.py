@@ -10,6 +10,7 @@ from wattcast.operators import calendars as C
 from wattcast.operators import frames as FR
 from wattcast.operators import reports as R
 from wattcast.sources import macro as M
+from wattcast.sources import weather as W
 
 
 def _rows(df):
@@ -75,3 +76,14 @@ def test_cutoff_counts_of_the_logged_histories(spark):
     monthly = spark.createDataFrame(pd.DataFrame({"area_code": "A", "sector": "Domestic", "ds": months, "y": 1.0}))
     assert B.cv_cutoffs(daily, "D").count() == 4
     assert B.cv_cutoffs(monthly, "M").count() == 10
+
+
+def test_station_hours_keep_one_sketch_per_area_and_month(spark):
+    hour = lambda d, h: dt.datetime(2023, 1, d, h)
+    rows = [(s, hour(d, h), "A", 5.0, 1.0, 0.0) for s in (1, 2, 3) for d in (1, 2) for h in (0, 1)]
+    rows += [rows[0], (4, hour(1, 0), "A", -99.9, 1.0, 0.0), (5, dt.datetime(2023, 2, 1, 0), "B", 5.0, 1.0, 0.0)]
+    obs = spark.createDataFrame(rows, "station_id long, date timestamp_ntz, area_code string, temperature double, hdd double, cdd double")
+    out = W.station_hours_approx(obs)
+    assert sorted(tuple(r) for r in out.collect()) == [("A", dt.date(2023, 1, 1), 12, 3), ("B", dt.date(2023, 2, 1), 1, 1)]
+    sketches = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in line]
+    assert sketches and all("station_id" not in line.split("functions=")[0] for line in sketches)

@@ -2,13 +2,17 @@
 
 import datetime as dt
 import math
+import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from wattcast.operators import backtest as B
 from wattcast.operators import model as MD
 from wattcast.operators import registry as RG
+from wattcast.operators.intervals import simulate_bounds
 from wattcast.plans import backtest_jobs as BJ
 
 SPEC = MD.ModelSpec(grain="M", regressors=("gdp",))
@@ -74,3 +78,24 @@ def test_runs_of_different_sessions_share_one_log(spark, tmp_path, monkeypatch):
     assert kinds == {"param", "input", "trial", "metric", "folds", "artifact"}
     forecast = RG.read_run(third, log, first).where("name = 'M.forecast'").first()["text"]
     assert third.read.parquet(forecast).count() == frame.count()
+
+
+def test_bounds_of_a_long_history_cost_less_than_one_plain_percentile_per_day():
+    days = 3000
+    rows = pd.DataFrame({"t": np.linspace(0, 1.2, days), "trend": 100.0, "multiplicative_terms": 0.1})
+    rows.loc[5, "multiplicative_terms"] = np.nan
+    model = pd.Series({"y_scale": 100.0, "sigma_obs": 0.02, "changepoints": [{"t": 0.1 * i, "delta": 0.01 * i} for i in range(8)]})
+    draws = np.random.default_rng(1).normal(0.0, 1.0, (1000, days))
+
+    def seconds(job):
+        start = time.process_time()
+        job()
+        return time.process_time() - start
+
+    plain = min(seconds(lambda: np.nanpercentile(draws, 10, axis=0)) for _ in range(2))
+    assert min(seconds(lambda: simulate_bounds(rows, model, 0.8, 1000, 3)) for _ in range(2)) < plain
+    got = simulate_bounds(rows, model, 0.8, 1000, 3)
+    past = rows["t"] <= 1
+    assert got.loc[5, ["yhat_lower", "yhat_upper"]].isna().all() and got.drop(5).notna().all().all()
+    assert (got.loc[past, "trend_lower"] == 100).all() and got["trend_lower"].iloc[-1] < 100 < got["trend_upper"].iloc[-1]
+    assert got.loc[past, "yhat_lower"].mean() == pytest.approx(110 - 1.2816 * 2, abs=0.1)

@@ -9,7 +9,6 @@ partitioning or on other series.
 
 from __future__ import annotations
 
-import warnings
 import zlib
 
 import numpy as np
@@ -24,6 +23,17 @@ def _group_seed(values, seed: int) -> int:
     return (zlib.crc32("|".join(str(v) for v in values).encode()) + seed * 7919) % (2**32)
 
 
+def _quantiles(draws: np.ndarray, width: float) -> np.ndarray:
+    """Lower and upper bound of each column; null where its draws are."""
+    known = ~np.isnan(draws[0])
+    out = np.full((2, draws.shape[1]), np.nan)
+    if known.any():
+        # A column's draws side by side are found much faster.
+        columns = np.ascontiguousarray(draws.T if known.all() else draws[:, known].T)
+        out[:, known] = np.percentile(columns, [100 * (1 - width) / 2, 100 * (1 + width) / 2], axis=1, overwrite_input=True)
+    return out
+
+
 def simulate_bounds(rows: pd.DataFrame, model: pd.Series, width: float, n_samples: int, seed: int) -> pd.DataFrame:
     t = rows["t"].to_numpy(float)
     trend = rows["trend"].to_numpy(float)
@@ -36,29 +46,28 @@ def simulate_bounds(rows: pd.DataFrame, model: pd.Series, width: float, n_sample
     t_max = float(np.nanmax(t)) if len(t) else 0.0
     lam = float(np.mean(np.abs(deltas))) + 1e-8 if len(deltas) else 1e-8
     rate = len(cp_t)
-    trend_draws = np.repeat(trend[None, :], n_samples, axis=0)
-    if t_max > 1 and rate > 0:
-        future = t > 1
-        tf = t[future]
+    # Only future days have a trend of their own in each draw.
+    future = np.flatnonzero(t > 1) if t_max > 1 and rate > 0 else np.zeros(0, int)
+    tf = t[future]
+    ahead = np.repeat(trend[future][None, :], n_samples, axis=0)
+    if len(future):
         for i in range(n_samples):
             n_new = rng.poisson(rate * (t_max - 1))
             if n_new:
                 c_new = rng.uniform(1.0, t_max, n_new)
                 d_new = rng.laplace(0.0, lam, n_new)
                 extra = (np.maximum(0.0, tf[None, :] - c_new[:, None]) * d_new[:, None]).sum(axis=0)
-                trend_draws[i, future] = trend[future] + y_scale * extra
-    noise = rng.normal(0.0, sigma, size=trend_draws.shape) * y_scale
-    yhat_draws = trend_draws * (1.0 + mult[None, :]) + noise
-    lo, hi = 100 * (1 - width) / 2, 100 * (1 + width) / 2
-    with warnings.catch_warnings():
-        # Days without a prediction (a missing regressor) give all-NaN columns: null bounds.
-        warnings.simplefilter("ignore", RuntimeWarning)
-        return pd.DataFrame({
-            "yhat_lower": np.nanpercentile(yhat_draws, lo, axis=0),
-            "yhat_upper": np.nanpercentile(yhat_draws, hi, axis=0),
-            "trend_lower": np.nanpercentile(trend_draws, lo, axis=0),
-            "trend_upper": np.nanpercentile(trend_draws, hi, axis=0),
-        })
+                ahead[i] += y_scale * extra
+    draws = rng.normal(0.0, sigma, size=(n_samples, len(t)))
+    draws *= y_scale
+    level = trend * (1.0 + mult)
+    level[future] = 0.0
+    draws += level
+    draws[:, future] += ahead * (1.0 + mult[future])
+    yhat_lower, yhat_upper = _quantiles(draws, width)
+    trend_lower, trend_upper = trend.copy(), trend.copy()
+    trend_lower[future], trend_upper[future] = _quantiles(ahead, width)
+    return pd.DataFrame({"yhat_lower": yhat_lower, "yhat_upper": yhat_upper, "trend_lower": trend_lower, "trend_upper": trend_upper})
 
 
 def prediction_intervals(

@@ -80,6 +80,19 @@ def test_runs_of_different_sessions_share_one_log(spark, tmp_path, monkeypatch):
     assert third.read.parquet(forecast).count() == frame.count()
 
 
+def test_trials_of_a_series_are_fitted_from_one_copy_of_its_rows(spark):
+    frame = _frame(spark)
+    keys = ["area_code", "sector"]
+    trials = [("A", s, k, {"changepoint_prior_scale": 0.01 * k, "gdp": 0.5}) for s in ("Domestic", "Non-domestic") for k in (1, 2)]
+    params = spark.createDataFrame(trials, "area_code string, sector string, trial int, params map<string,double>")
+    values = lambda models: [(r.sector, r.params, r.k, r.m, r.objective, r.terms) for r in models.orderBy("sector").collect()]
+    together = MD.fit_models(frame, SPEC, [*keys, "trial"], params=params).cache()
+    assert together.count() == 4
+    for k in (1, 2):
+        alone = MD.fit_models(frame, SPEC, keys, params=params.where(F.col("trial") == k))
+        assert values(together.where(F.col("trial") == k)) == values(alone)
+
+
 def test_bounds_of_a_long_history_cost_less_than_one_plain_percentile_per_day():
     days = 3000
     rows = pd.DataFrame({"t": np.linspace(0, 1.2, days), "trend": 100.0, "multiplicative_terms": 0.1})

@@ -99,7 +99,7 @@ def run_all_scenarios(spark: SparkSession, root: str) -> DataFrame:
     if monthly_models.where(F.col("grain") != "M").limit(1).count():
         raise ValueError("the level model must be monthly")
     wm, gm = _members(spark, root)
-    shape = ST.write_table(_daily_shape(spark, root, daily_models), f"{out}/daily_shape")
+    shape = _daily_shape(spark, root, daily_models)
     level = ST.write_table(_monthly_level(spark, root, monthly_models), f"{out}/monthly_level")
     # Ordered by sector as days, the rows need no sort when they are written by sector.
     result = S.scenario_disaggregate(S.scenario_grid(wm, gm), shape, level, KEYS, order=("sector",))

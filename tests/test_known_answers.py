@@ -87,3 +87,15 @@ def test_station_hours_keep_one_sketch_per_area_and_month(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("A", dt.date(2023, 1, 1), 12, 3), ("B", dt.date(2023, 2, 1), 1, 1)]
     sketches = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in line]
     assert sketches and all("station_id" not in line.split("functions=")[0] for line in sketches)
+
+
+def test_daily_weather_shuffles_its_readings_once(spark):
+    from wattcast.sources import weather as W
+
+    hours = spark.sql("""SELECT s AS station_id, 'A' AS area_code, t AS date, IF(s = 'x', 4D, 8D) AS temperature, 1D AS hdd, 0D AS cdd
+                         FROM (SELECT explode(array('x', 'y')) AS s),
+                              (SELECT explode(sequence(timestamp_ntz'2024-01-01 00:00:00', timestamp_ntz'2024-01-02 23:00:00', interval 1 hour)) AS t)""")
+    daily = W.weather_daily(hours.unionByName(hours.where("station_id = 'x'")))  # every reading of x arrives twice
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the readings, then the days for each area's last one
+    assert [(r["ds"].day, r["temperature"], r["hdd"], r["n_hours"]) for r in daily.collect()] == [(1, 6.0, 24.0, 24)]
